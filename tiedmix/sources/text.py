@@ -95,9 +95,9 @@ class PointFileLoader:
 
     Layout under ``root``: ``points/load=<id>``, ``quarantine/load=<id>`` and
     ``files/load=<id>`` (the files a load took in). A load is committed by its ``files`` entry,
-    written last; readers see committed loads only. A load's id is derived from the files it
+    written last; readers see committed loads only. A load's id is derived from the lines it
     takes in, so re-running after a crash rewrites the same folders instead of adding copies,
-    and files already committed are skipped, however late they are delivered again.
+    and later deliveries of files already committed are skipped, however late they come.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -121,15 +121,16 @@ class PointFileLoader:
                 out.append(name[5:])
         return sorted(out)
 
-    def _read(self, part: str, schema: str) -> DataFrame:
-        loads = self.committed_loads()
+    def _read(self, part: str, schema: str, exclude: str | None = None) -> DataFrame:
+        loads = [x for x in self.committed_loads() if x != exclude]
         if not loads:
             return self.spark.createDataFrame([], schema)
         paths = [f"{self.root}/{part}/load={x}" for x in loads]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def loaded_files(self) -> DataFrame:
-        return self._read("files", "file_name string, received_at timestamp_ntz")
+    def loaded_files(self, exclude: str | None = None) -> DataFrame:
+        """Files taken in by committed loads, other than ``exclude`` (a load being replayed)."""
+        return self._read("files", "file_name string, received_at timestamp_ntz", exclude)
 
     def points(self) -> DataFrame:
         return self._read("points", "pid bigint, points array<double>, file_name string, line_no int, "
@@ -142,12 +143,18 @@ class PointFileLoader:
     def load(self, lines: DataFrame, load_id: str | None = None) -> str | None:
         """Take in every line of files not loaded before; returns the load id, or None if nothing new."""
         firsts = first_delivery(lines)
-        new = firsts.join(self.loaded_files().select("file_name"), "file_name", "left_anti").persist()
+        known = self.loaded_files(exclude=load_id).groupBy("file_name").agg(F.min("received_at").alias("_first"))
+        # Lines of a file's first delivery are taken even when they arrive over several loads;
+        # lines of any later delivery of a file already loaded are dropped.
+        new = (firsts.join(known, "file_name", "left")
+               .where(F.col("_first").isNull() | (F.col("received_at") == F.col("_first")))
+               .drop("_first").persist())
         try:
             files = new.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-            # Order-free digest of the new file names, summed across tasks: nothing is collected.
-            digest = files.agg(F.count(F.lit(1)).alias("n"),
-                               F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("h")).first()
+            # Order-free digest of the lines taken in, summed across tasks: nothing is collected.
+            digest = new.agg(F.count(F.lit(1)).alias("n"),
+                             F.sum(F.xxhash64("file_name", "line_no", "received_at").cast("decimal(38,0)")).alias("h")
+                             ).first()
             if not digest["n"]:
                 return None
             if load_id is None:
