@@ -132,13 +132,15 @@ class PointFileLoader:
         """Files taken in by committed loads, other than ``exclude`` (a load being replayed)."""
         return self._read("files", "file_name string, received_at timestamp_ntz", exclude)
 
-    def points(self) -> DataFrame:
+    def points(self, exclude: str | None = None) -> DataFrame:
+        """The point table: pid, points, file_name, line_no, received_at of the first delivery."""
         return self._read("points", "pid bigint, points array<double>, file_name string, line_no int, "
-                                    "received_at timestamp_ntz")
+                                    "received_at timestamp_ntz", exclude)
 
-    def quarantine(self) -> DataFrame:
+    def quarantine(self, exclude: str | None = None) -> DataFrame:
+        """Rejected lines with their reason."""
         return self._read("quarantine", "file_name string, line_no int, line string, reason string, "
-                                        "received_at timestamp_ntz")
+                                        "received_at timestamp_ntz", exclude)
 
     def load(self, lines: DataFrame, load_id: str | None = None) -> str | None:
         """Take in every line of files not loaded before; returns the load id, or None if nothing new."""
@@ -146,9 +148,15 @@ class PointFileLoader:
         known = self.loaded_files(exclude=load_id).groupBy("file_name").agg(F.min("received_at").alias("_first"))
         # Lines of a file's first delivery are taken even when they arrive over several loads;
         # lines of any later delivery of a file already loaded are dropped.
-        new = (firsts.join(known, "file_name", "left")
-               .where(F.col("_first").isNull() | (F.col("received_at") == F.col("_first")))
-               .drop("_first").persist())
+        joined = firsts.join(known, "file_name", "left")
+        fresh = joined.where(F.col("_first").isNull()).drop("_first")
+        more = joined.where(F.col("received_at") == F.col("_first")).drop("_first")
+        # A continuing delivery may repeat lines already taken in: drop those by line key, checking
+        # only the files concerned.
+        taken = (self.points(exclude=load_id).select("file_name", "line_no")
+                 .unionByName(self.quarantine(exclude=load_id).select("file_name", "line_no"))
+                 .join(more.select("file_name").distinct(), "file_name", "left_semi"))
+        new = fresh.unionByName(more.join(taken, ["file_name", "line_no"], "left_anti")).persist()
         try:
             files = new.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
             # Order-free digest of the lines taken in, summed across tasks: nothing is collected.
