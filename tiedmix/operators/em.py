@@ -2,10 +2,11 @@
 
 Each iteration is one distributed pass over the cached points. Every task computes the
 memberships of its rows in log space and sums, per component j and centred on the current
-means, N_j = sum z, s_j = sum z (x - mu_j) and T_j = sum z (x - mu_j)(x - mu_j)'. Spark adds
-the partial sums (a groupBy over k(1 + d + d(d+1)/2) cells per group), the driver collects that
-small result and derives the new weights, means, covariance and the objective Q without a
-second scan:
+means, N_j = sum z, s_j = sum z (x - mu_j) and T_j = sum z (x - mu_j)(x - mu_j)'. Each task
+emits k(1 + d + d(d+1)/2) cells per group; when tasks x cells is small the driver adds them
+directly, otherwise Spark adds them in a shuffle aggregate and only the summed cells are
+collected. The driver then derives the new weights, means, covariance and the objective Q
+without a second scan:
 
     mu_j' = mu_j + s_j / N_j,   w_j = N_j / N,   C_j = T_j / N_j - delta_j delta_j'
     Q = sum_j N_j (ln w_j + c) - 1/2 sum_j N_j tr(S'^-1 C_j)
@@ -71,17 +72,50 @@ def check_args(max_iterations: int = 20, tolerance: float = 0.01, k: int = 1, re
         raise ValueError(f"pooling must be one of {POOLINGS}")
 
 
-def collect_stats(df: DataFrame, kernel, dims: dict) -> dict[int, GroupStats]:
-    """Run a partial-sum kernel over (g, x[, z]) rows and gather the summed cells per group."""
+# Per-task partial sums are added on the driver when (tasks x cells) is at most this many rows;
+# above it Spark adds them in a shuffle aggregate first.
+DIRECT_SUM_ROWS = 2_000_000
+
+
+def stat_cells(k: int, d: int, with_scatter: bool = True) -> int:
+    """Rows one task emits for one group."""
+    return 4 + k * (1 + d + (d * (d + 1) // 2 if with_scatter else 0))
+
+
+def _sum_partials(partials) -> list[dict]:
+    frame = partials.to_pandas()
+    if frame.empty:
+        return []
+    agg = frame.groupby(["g", "j", "a", "b"], sort=False)["v"].agg(["sum", "min", "max"]).reset_index()
+    agg.columns = ["g", "j", "a", "b", "v", "lo", "hi"]
+    return agg.to_dict("records")
+
+
+def collect_stats(df: DataFrame, kernel, dims: dict, cells: int | None = None,
+                  partitions: int | None = None) -> dict[int, GroupStats]:
+    """Run a partial-sum kernel over (g, x[, z]) rows and gather the summed cells per group.
+
+    ``cells`` bounds the rows one task emits (all groups). When tasks x cells is at most
+    ``DIRECT_SUM_ROWS`` the partial rows are added on the driver (one stage, no shuffle);
+    otherwise Spark adds them by key first and only the summed cells are collected.
+    """
+    partial = df.mapInArrow(kernel, kernels.STATS_SCHEMA)
+    if cells is not None:
+        tasks = partitions if partitions is not None else df.rdd.getNumPartitions()
+        if tasks * cells <= DIRECT_SUM_ROWS:
+            return _assemble(_sum_partials(partial.toArrow()), dims)
     summed = (
-        df.mapInArrow(kernel, kernels.STATS_SCHEMA)
-        .groupBy("g", "j", "a", "b")
+        partial.groupBy("g", "j", "a", "b")
         .agg(F.sum("v").alias("v"), F.min("v").alias("lo"), F.max("v").alias("hi"))
         .collect()
     )
+    return _assemble([r.asDict() for r in summed], dims)
+
+
+def _assemble(summed: list[dict], dims: dict) -> dict[int, GroupStats]:
     by_group: dict[int, list] = {}
     for r in summed:
-        by_group.setdefault(r["g"], []).append(r)
+        by_group.setdefault(int(r["g"]), []).append(r)
     out = {}
     for g, rows in by_group.items():
         d = dims[g]
@@ -93,7 +127,7 @@ def collect_stats(df: DataFrame, kernel, dims: dict) -> dict[int, GroupStats]:
         T = np.zeros((k, d, d))
         has_T = False
         for r in rows:
-            j, a, b, v = r["j"], r["a"], r["b"], r["v"]
+            j, a, b, v = int(r["j"]), int(r["a"]), int(r["b"]), float(r["v"])
             if j < 0:
                 continue
             if a < 0:
@@ -281,12 +315,14 @@ def train_groups(points: DataFrame, models: dict, *, max_iterations: int = 20, t
         except SingularCovarianceError:
             results[g] = TrainResult(None, None, start_t, "singular")
     active = set(specs)
+    tasks = points.rdd.getNumPartitions()
     t = start_t
     while active and t < max_iterations:
         t += 1
         pass_rows = points if len(active) == len(dims) else points.where(F.col("g").isin(sorted(active)))
+        cells = sum(stat_cells(current[g].k, dims[g]) for g in active)
         stats = collect_stats(pass_rows, kernels.em_stats_fn({g: specs[g] for g in active}, formula),
-                              {g: dims[g] for g in active})
+                              {g: dims[g] for g in active}, cells, tasks)
         for g in sorted(active):
             st = stats.get(g)
             if st is None or st.n == 0:
@@ -323,7 +359,8 @@ def train_groups(points: DataFrame, models: dict, *, max_iterations: int = 20, t
             final = collect_stats(points.where(F.col("g").isin(sorted(pending))),
                                   kernels.em_stats_fn({g: r.model.spec() for g, r in pending.items()},
                                                       formula, with_scatter=False),
-                                  {g: dims[g] for g in pending})
+                                  {g: dims[g] for g in pending},
+                                  sum(stat_cells(r.model.k, dims[g], False) for g, r in pending.items()), tasks)
             for g, r in pending.items():
                 r.history[-1].observed_log_likelihood = final[g].obs
     return results

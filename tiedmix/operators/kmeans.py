@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tiedmix.functions import kernels
 from tiedmix.functions.vectors import is_usable, usable_or_null
-from tiedmix.operators.em import collect_stats, prepare_points
+from tiedmix.operators.em import collect_stats, prepare_points, stat_cells
 
 # Centroid sets are shipped to tasks inside the kernel closure; refuse absurdly large ones.
 MAX_CENTROID_CELLS = 50_000_000
@@ -78,7 +78,7 @@ def squared_distances(df: DataFrame, centroids: np.ndarray, points: str = "point
 def _round(cached: DataFrame, current: np.ndarray, previous: np.ndarray | None):
     d = current.shape[1]
     st = collect_stats(cached, kernels.lloyd_stats_fn({0: current}, None if previous is None else {0: previous}),
-                       {0: d}).get(0)
+                       {0: d}, stat_cells(current.shape[0], d, with_scatter=False)).get(0)
     if st is None:
         return None
     counts = st.N
