@@ -272,9 +272,17 @@ class IterationStore:
          .parquet(f"{self.path}/iter={t:06d}"))
 
 
-def fingerprint(df: DataFrame, model: MixtureModel, **args) -> str:
-    """Stable hash of the input plan, the starting model and the arguments."""
-    payload = json.dumps({"plan": df.semanticHash(), "model": model.as_dict(), "args": args}, sort_keys=True)
+def fingerprint(df: DataFrame, model: MixtureModel, input_key: str | None = None, **args) -> str:
+    """Hash of the input, the starting model, the arguments and the library version.
+
+    The input is named by ``input_key`` when the caller gives one (say, a table and a filter),
+    else by its schema and sorted input files; both are stable across sessions.
+    """
+    from tiedmix import __version__
+
+    source = input_key if input_key is not None else [df.schema.simpleString(), sorted(df.inputFiles())]
+    payload = json.dumps({"input": source, "model": model.as_dict(), "args": args, "version": __version__},
+                         sort_keys=True)
     return hashlib.sha256(payload.encode()).hexdigest()
 
 
@@ -369,7 +377,7 @@ def train_groups(points: DataFrame, models: dict, *, max_iterations: int = 20, t
 def train(df: DataFrame, model: MixtureModel, points: str = "points", *, max_iterations: int = 20,
           tolerance: float = 0.01, formula: str = "standard", pooling: str = "balanced", reg: float = 0.0,
           record_history: bool = False, store_path: str | None = None, on_mismatch: str = "fail",
-          on_iteration=None) -> TrainResult:
+          on_iteration=None, input_key: str | None = None) -> TrainResult:
     """Fit one model by EM from ``model`` over the usable rows of ``df[points]``.
 
     Arguments and the starting model are checked before any point is read. Rows that are not
@@ -381,7 +389,7 @@ def train(df: DataFrame, model: MixtureModel, points: str = "points", *, max_ite
     model.spec()
     store = None
     if store_path:
-        fp = fingerprint(df, model, points=points, max_iterations=max_iterations, tolerance=tolerance,
+        fp = fingerprint(df, model, input_key, points=points, max_iterations=max_iterations, tolerance=tolerance,
                          formula=formula, pooling=pooling, reg=reg)
         store = IterationStore(df.sparkSession, store_path, fp, on_mismatch)
     cached = prepare_points(df, points, model.d)

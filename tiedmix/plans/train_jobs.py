@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiedmix import __version__
 from tiedmix.functions.vectors import all_finite, has_no_null, layout_dims
 from tiedmix.model import MixtureModel, ModelError, uniform_start
 from tiedmix.operators import em, scoring
@@ -77,11 +78,13 @@ def gmm_train_restart(spark: SparkSession, root: str, space: str = DEFAULT_SPACE
     """
     em.check_args(max_iterations, tolerance, 1, reg)
     model = named_model(spark, root, model_name)
-    args = {"root": root, "space": space, "model": model_name, "max": max_iterations, "tol": tolerance, "reg": reg}
+    args = {"root": root, "space": space, "model": model_name, "max": max_iterations, "tol": tolerance, "reg": reg,
+            "version": __version__}
     key = hashlib.sha256(json.dumps(args, sort_keys=True).encode()).hexdigest()[:16]
     state = state_dir or f"{shared_dir(spark).rstrip('/')}/tiedmix-train-state/{key}"
     res = em.train(space_points(spark, root, space), model, max_iterations=max_iterations, tolerance=tolerance,
-                   reg=reg, store_path=f"{state}/iterations", on_mismatch=on_mismatch, on_iteration=on_iteration)
+                   reg=reg, store_path=f"{state}/iterations", on_mismatch=on_mismatch, on_iteration=on_iteration,
+                   input_key=f"{root}|samples|space={space}")
     return _store_result(spark, res, output_table or f"{state}/learnt_model", overwrite)
 
 

@@ -50,8 +50,7 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """
     text = F.regexp_replace(F.col(line), BLANKS, "")
     inner = F.regexp_extract(text, LINE_PATTERN, 2)
-    body = F.regexp_replace(inner, BLANKS, "")
-    tokens = F.when(body == "", F.array().cast("array<string>")).otherwise(
+    tokens = F.when(inner == "", F.array().cast("array<string>")).otherwise(
         F.transform(F.split(inner, ","), lambda t: F.regexp_replace(t, BLANKS, ""))
     )
     token_ok = F.forall(tokens, lambda t: t.rlike(NUMBER_PATTERN) | t.rlike(WORD_PATTERN))
