@@ -70,7 +70,7 @@ def squared_distances(df: DataFrame, centroids: np.ndarray, points: str = "point
     """One row per usable row and centroid: cluster_id and squared Euclidean distance."""
     fn = F.arrow_udf(kernels.sq_distance_fn(centroids), "array<double>")
     rows = df.where(is_usable(points, centroids.shape[1])).select(*keep, fn(F.col(points)).alias("_d"))
-    return rows.select(*keep, F.posexplode("_d").alias("cluster_id", "sq_distance")).select(
+    return rows.select(*keep, F.posexplode_outer("_d").alias("cluster_id", "sq_distance")).select(
         *keep, F.col("cluster_id").cast("int"), "sq_distance"
     )
 

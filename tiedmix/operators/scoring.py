@@ -77,7 +77,7 @@ def mahalanobis_distances(df: DataFrame, model: MixtureModel, points: str = "poi
     """One row per usable row and component: squared Mahalanobis distance under the shared covariance."""
     fn = _arrow(kernels.mahalanobis_fn(model.spec()), "array<double>")
     rows = df.where(is_usable(points, model.d)).select(*keep, fn(F.col(points)).alias("_m"))
-    return rows.select(*keep, F.posexplode("_m").alias("component", "mahalanobis_sq")).select(
+    return rows.select(*keep, F.posexplode_outer("_m").alias("component", "mahalanobis_sq")).select(
         *keep, F.col("component").cast("int"), "mahalanobis_sq"
     )
 
@@ -92,7 +92,7 @@ def membership_mass(df: DataFrame, model: MixtureModel, group: str, points: str
     scored = df.where(is_usable(points, model.d)).select(
         group, membership_column(F.col(points), model, formula).alias("_z")
     )
-    cells = scored.select(group, F.posexplode("_z").alias("component", "_zv"))
+    cells = scored.select(group, F.posexplode_outer("_z").alias("component", "_zv"))
     sums = cells.groupBy(group, "component").agg(
         F.count(F.lit(1)).alias("n_points"), F.sum("_zv").alias("membership_sum")
     )
