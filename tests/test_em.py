@@ -162,3 +162,13 @@ def test_far_points_do_not_give_nan(spark):
     assert all(np.isfinite(v).all() for v in z)
     dens = [r["log_density"] for r in scoring.log_density(frame(spark, X), model).collect()]
     assert all(math.isfinite(v) for v in dens)
+
+
+def test_shuffle_and_direct_summation_agree(spark, monkeypatch):
+    X, centres = blobs(13, 150, 3, 3)
+    model = MixtureModel(np.full(3, 1 / 3), centres, np.eye(3))
+    direct = em.train(frame(spark, X), model, max_iterations=4)
+    monkeypatch.setattr(em, "DIRECT_SUM_VALUES", 0)
+    shuffled = em.train(frame(spark, X), model, max_iterations=4)
+    assert np.allclose(direct.model.covariance, shuffled.model.covariance, atol=1e-10)
+    assert direct.log_likelihood == pytest.approx(shuffled.log_likelihood, rel=1e-12)

@@ -210,13 +210,13 @@ def min_sq_distance_fn(centres: np.ndarray):
 
 
 # ---------------------------------------------------------------------------------------------
-# Partial-sum kernels for mapInArrow. Each partition emits long rows (g, j, a, b, v):
-#   j = -1: per-group scalars (a = 0 row count, a = 1 observed log-likelihood, a = 2 k, a = 3 changed)
-#   a = -1, b = -1: N_j ;  a >= 0, b = -1: s_ja ;  a >= 0, b >= a: T_jab (upper triangle)
-# Spark then sums them by (g, j, a, b); the driver rebuilds the small arrays.
+# Partial-sum kernels for mapInArrow. Each task emits, per group g, k + 1 rows (g, j, v):
+#   j = -1: v = [row count, observed log-likelihood, k, rows whose label changed]
+#   j >= 0: v = [N_j, s_j (d values), T_j upper triangle row by row (d(d+1)/2 values, if kept)]
+# The rows are summed element-wise per (g, j) across tasks; the driver rebuilds the arrays.
 # ---------------------------------------------------------------------------------------------
 
-STATS_SCHEMA = "g int, j int, a int, b int, v double"
+STATS_SCHEMA = "g int, j int, v array<double>"
 
 
 class _Acc:
@@ -243,41 +243,58 @@ class _Acc:
             if self.T is not None:
                 self.T[j] += (R * zj[:, None]).T @ R
 
-    def rows(self, g: int):
-        gs, js, as_, bs, vs = [], [], [], [], []
-
-        def put(j, a, b, v):
-            gs.append(g), js.append(j), as_.append(a), bs.append(b), vs.append(float(v))
-
-        put(-1, 0, -1, self.n)
-        put(-1, 1, -1, self.obs)
-        put(-1, 2, -1, self.k)
-        put(-1, 3, -1, self.changed)
-        for j in range(self.k):
-            put(j, -1, -1, self.N[j])
-            for a in range(self.d):
-                put(j, a, -1, self.s[j, a])
+    def vectors(self) -> list[np.ndarray]:
+        """The k + 1 summable vectors of this group (scalars first)."""
+        out = [np.array([self.n, self.obs, float(self.k), self.changed])]
+        parts = [self.N[:, None], self.s]
         if self.T is not None:
             iu, ju = np.triu_indices(self.d)
-            for j in range(self.k):
-                tv = self.T[j][iu, ju]
-                for a, b, v in zip(iu.tolist(), ju.tolist(), tv.tolist()):
-                    put(j, a, b, v)
-        return gs, js, as_, bs, vs
+            parts.append(self.T[:, iu, ju])
+        block = np.hstack(parts)
+        out.extend(block[j] for j in range(self.k))
+        return out
 
 
 def _emit(accs: dict) -> pa.RecordBatch:
-    cols = [[], [], [], [], []]
+    gs, js, vecs = [], [], []
     for g, acc in accs.items():
-        for c, part in zip(cols, acc.rows(g)):
-            c.extend(part)
+        for j, v in enumerate(acc.vectors(), start=-1):
+            gs.append(g)
+            js.append(j)
+            vecs.append(v)
+    lengths = np.array([len(v) for v in vecs], dtype=np.int32)
+    offsets = np.zeros(len(vecs) + 1, dtype=np.int32)
+    np.cumsum(lengths, out=offsets[1:])
+    values = pa.array(np.concatenate(vecs) if vecs else np.zeros(0), type=pa.float64())
     return pa.RecordBatch.from_arrays(
-        [pa.array(cols[0], pa.int32()), pa.array(cols[1], pa.int32()), pa.array(cols[2], pa.int32()),
-         pa.array(cols[3], pa.int32()), pa.array(cols[4], pa.float64())],
-        names=["g", "j", "a", "b", "v"],
+        [pa.array(gs, pa.int32()), pa.array(js, pa.int32()),
+         pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), values)],
+        names=["g", "j", "v"],
     )
 
 
+def unpack_stats(scalars: np.ndarray, comps: dict, d: int):
+    """Rebuild (n, obs, changed, k, N, s, T or None) from summed vectors of one group.
+
+    ``comps`` maps component index to its summed vector.
+    """
+    k = int(round(scalars[2]))
+    N, s = np.zeros(k), np.zeros((k, d))
+    T = None
+    iu, ju = np.triu_indices(d)
+    for j, v in comps.items():
+        if j >= k:
+            continue
+        N[j] = v[0]
+        s[j] = v[1:1 + d]
+        if len(v) > 1 + d:
+            if T is None:
+                T = np.zeros((k, d, d))
+            T[j][iu, ju] = v[1 + d:]
+            T[j][ju, iu] = v[1 + d:]
+    return float(scalars[0]), float(scalars[1]), float(scalars[3]), k, N, s, T
+
+
 def _group_slices(g: np.ndarray):
     """Yield (group, row indexes) for each distinct group code in a batch."""
     if len(g) == 0:

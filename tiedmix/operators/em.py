@@ -72,73 +72,70 @@ def check_args(max_iterations: int = 20, tolerance: float = 0.01, k: int = 1, re
         raise ValueError(f"pooling must be one of {POOLINGS}")
 
 
-# Per-task partial sums are added on the driver when (tasks x cells) is at most this many rows;
-# above it Spark adds them in a shuffle aggregate first.
-DIRECT_SUM_ROWS = 2_000_000
+# Per-task partial vectors are added on the driver when (tasks x values per task) is at most
+# this many doubles; above it Spark adds them in a shuffle aggregate first.
+DIRECT_SUM_VALUES = 4_000_000
 
 
 def stat_cells(k: int, d: int, with_scatter: bool = True) -> int:
-    """Rows one task emits for one group."""
+    """Doubles one task emits for one group."""
     return 4 + k * (1 + d + (d * (d + 1) // 2 if with_scatter else 0))
 
 
-def _sum_partials(partials) -> list[dict]:
-    frame = partials.to_pandas()
-    if frame.empty:
-        return []
-    agg = frame.groupby(["g", "j", "a", "b"], sort=False)["v"].agg(["sum", "min", "max"]).reset_index()
-    agg.columns = ["g", "j", "a", "b", "v", "lo", "hi"]
-    return agg.to_dict("records")
-
-
 def collect_stats(df: DataFrame, kernel, dims: dict, cells: int | None = None,
                   partitions: int | None = None) -> dict[int, GroupStats]:
-    """Run a partial-sum kernel over (g, x[, z]) rows and gather the summed cells per group.
+    """Run a partial-sum kernel over (g, x[, z]) rows and gather the summed statistics per group.
 
-    ``cells`` bounds the rows one task emits (all groups). When tasks x cells is at most
-    ``DIRECT_SUM_ROWS`` the partial rows are added on the driver (one stage, no shuffle);
-    otherwise Spark adds them by key first and only the summed cells are collected.
+    ``cells`` bounds the doubles one task emits (all groups). When tasks x cells is at most
+    ``DIRECT_SUM_VALUES`` the per-task vectors are added on the driver (one stage, no shuffle);
+    otherwise Spark adds them per (group, component) in a shuffle aggregate and only the sums
+    are collected.
     """
     partial = df.mapInArrow(kernel, kernels.STATS_SCHEMA)
+    sums: dict[tuple, np.ndarray] = {}
+    k_range: dict[int, tuple] = {}
+    tasks = None
     if cells is not None:
         tasks = partitions if partitions is not None else df.rdd.getNumPartitions()
-        if tasks * cells <= DIRECT_SUM_ROWS:
-            return _assemble(_sum_partials(partial.toArrow()), dims)
-    summed = (
-        partial.groupBy("g", "j", "a", "b")
-        .agg(F.sum("v").alias("v"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-        .collect()
-    )
-    return _assemble([r.asDict() for r in summed], dims)
-
-
-def _assemble(summed: list[dict], dims: dict) -> dict[int, GroupStats]:
-    by_group: dict[int, list] = {}
-    for r in summed:
-        by_group.setdefault(int(r["g"]), []).append(r)
+    if tasks is not None and tasks * cells <= DIRECT_SUM_VALUES:
+        table = partial.toArrow().combine_chunks()
+        gs = table.column("g").to_numpy()
+        js = table.column("j").to_numpy()
+        lists = table.column("v").chunk(0) if table.num_rows else None
+        offsets = lists.offsets.to_numpy() if lists is not None else np.zeros(1, dtype=np.int64)
+        flat = lists.values.to_numpy() if lists is not None else np.zeros(0)
+        for i, (g, j) in enumerate(zip(gs.tolist(), js.tolist())):
+            arr = flat[offsets[i]:offsets[i + 1]]
+            key = (g, j)
+            sums[key] = arr if key not in sums else sums[key] + arr
+            if j == -1:
+                lo, hi = k_range.get(g, (arr[2], arr[2]))
+                k_range[g] = (min(lo, arr[2]), max(hi, arr[2]))
+    else:
+        from pyspark.ml.functions import array_to_vector
+        from pyspark.ml.stat import Summarizer
+
+        rows = partial.groupBy("g", "j").agg(
+            Summarizer.sum(array_to_vector("v")).alias("v"),
+            F.min(F.col("v")[2]).alias("lo"), F.max(F.col("v")[2]).alias("hi"),
+        ).collect()
+        for r in rows:
+            sums[(r["g"], r["j"])] = r["v"].toArray()
+            if r["j"] == -1:
+                k_range[r["g"]] = (r["lo"], r["hi"])
+    return _assemble(sums, k_range, dims)
+
+
+def _assemble(sums: dict, k_range: dict, dims: dict) -> dict[int, GroupStats]:
     out = {}
-    for g, rows in by_group.items():
-        d = dims[g]
-        scal = {r["a"]: r for r in rows if r["j"] == -1}
-        if scal[2]["lo"] != scal[2]["hi"]:
+    for g, (lo, hi) in k_range.items():
+        if lo != hi:
             raise ValueError("cluster_membership lengths differ within a group")
-        k = int(scal[2]["hi"])
-        N, s = np.zeros(k), np.zeros((k, d))
-        T = np.zeros((k, d, d))
-        has_T = False
-        for r in rows:
-            j, a, b, v = int(r["j"]), int(r["a"]), int(r["b"]), float(r["v"])
-            if j < 0:
-                continue
-            if a < 0:
-                N[j] = v
-            elif b < 0:
-                s[j, a] = v
-            else:
-                has_T = True
-                T[j, a, b] = v
-                T[j, b, a] = v
-        out[g] = GroupStats(scal[0]["v"], scal[1]["v"], scal[3]["v"], N, s, T if has_T else None)
+        scalars = sums[(g, -1)].copy()
+        scalars[2] = hi
+        comps = {j: v for (gg, j), v in sums.items() if gg == g and j >= 0}
+        n, obs, changed, _, N, s_, T = kernels.unpack_stats(scalars, comps, dims[g])
+        out[g] = GroupStats(n, obs, changed, N, s_, T)
     return out
 
 

@@ -26,7 +26,7 @@ from tiedmix.operators.em import GroupStats, objective
 from tiedmix.operators.scoring import membership_column
 from tiedmix.sources.text import PointFileLoader
 
-STATS_AGG_SCHEMA = "g int, j int, a int, b int, v double, lo double, hi double"
+STATS_AGG_SCHEMA = "g int, j int, pos int, v double, lo double, hi double"
 
 
 def read_stream(spark: SparkSession, source: str, schema: StructType | str, files_per_batch: int | None = 1) -> DataFrame:
@@ -111,8 +111,11 @@ def stream_load_point_lines(stream: DataFrame, out: str, once: bool = True) -> D
 
 
 def _stats_stream(stats: DataFrame, out: str, name: str, once: bool):
-    """Keep running sums of kernel cells in the state store; snapshot the whole small table each batch."""
-    agg = stats.groupBy("g", "j", "a", "b").agg(F.sum("v").alias("v"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+    """Keep running sums of the kernel vectors in the state store, one cell per position, and
+    snapshot the whole small table after each micro-batch."""
+    cells = stats.select("g", "j", F.posexplode("v").alias("pos", "val"))
+    agg = cells.groupBy("g", "j", "pos").agg(F.sum("val").alias("v"), F.min("val").alias("lo"),
+                                             F.max("val").alias("hi"))
     path = f"{out}/{name}"
 
     def snapshot(batch: DataFrame, batch_id: int) -> None:
@@ -128,28 +131,21 @@ def _read_stats(spark: SparkSession, path: str, dims: dict) -> dict[int, GroupSt
         rows = spark.read.schema(STATS_AGG_SCHEMA).parquet(path).collect()
     except Exception:
         return {}
-    out: dict[int, GroupStats] = {}
-    by_group: dict[int, list] = {}
+    cells: dict[tuple, dict] = {}
+    k_range: dict[int, tuple] = {}
     for r in rows:
-        by_group.setdefault(r["g"], []).append(r)
-    for g, grp in by_group.items():
-        d = dims[g]
-        scal = {r["a"]: r for r in grp if r["j"] == -1}
-        if scal[2]["lo"] != scal[2]["hi"]:
+        cells.setdefault((r["g"], r["j"]), {})[r["pos"]] = r["v"]
+        if r["j"] == -1 and r["pos"] == 2:
+            k_range[r["g"]] = (r["lo"], r["hi"])
+    out: dict[int, GroupStats] = {}
+    for g, (lo, hi) in k_range.items():
+        if lo != hi:
             raise ValueError("cluster_membership lengths differ within a group")
-        k = int(scal[2]["hi"])
-        N, s, T = np.zeros(k), np.zeros((k, d)), np.zeros((k, d, d))
-        for r in grp:
-            j, a, b, v = r["j"], r["a"], r["b"], r["v"]
-            if j < 0:
-                continue
-            if a < 0:
-                N[j] = v
-            elif b < 0:
-                s[j, a] = v
-            else:
-                T[j, a, b] = T[j, b, a] = v
-        out[g] = GroupStats(scal[0]["v"], scal[1]["v"], scal[3]["v"], N, s, T)
+        vec = {j: np.array([c[i] for i in range(len(c))]) for (gg, j), c in cells.items() if gg == g}
+        scalars = vec.pop(-1)
+        scalars[2] = hi
+        n, obs, changed, _, N, s_, T = kernels.unpack_stats(scalars, vec, dims[g])
+        out[g] = GroupStats(n, obs, changed, N, s_, T)
     return out
 
 
