@@ -221,8 +221,7 @@ def prepare_points(df: DataFrame, points: str, dim_of_group, group: str | None =
     if group is None:
         g = F.lit(0)
     else:
-        lookup = F.create_map(*[x for k, v in codes.items() for x in (F.lit(k), F.lit(v))])
-        g = lookup[F.col(group)]
+        g = code_lookup(codes, group)
     rows = df.select(g.cast("int").alias("g"), F.col(points).cast("array<double>").alias("x"),
                      (F.lit(dim_of_group) if isinstance(dim_of_group, int) else dim_of_group).alias("_d"))
     rows = rows.where(F.col("g").isNotNull() & is_usable("x", "_d")).select("g", "x")
@@ -269,6 +268,23 @@ class IterationStore:
          .parquet(f"{self.path}/iter={t:06d}"))
 
 
+def _sql_string(value: str) -> str:
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def code_lookup(codes: dict, column: str) -> F.Column:
+    """Integer code of each row's group, from a map literal written as one expression."""
+    if not codes:
+        return F.lit(None).cast("int")
+    entries = ", ".join(f"{_sql_string(k)}, {int(v)}" for k, v in codes.items())
+    return F.expr(f"map({entries})")[F.col(column)]
+
+
+def _codes_in(codes) -> F.Column:
+    """Filter on a set of group codes, built as one expression (one call however many codes)."""
+    return F.expr(f"g IN ({', '.join(str(int(c)) for c in sorted(codes))})")
+
+
 def fingerprint(df: DataFrame, model: MixtureModel, input_key: str | None = None, **args) -> str:
     """Hash of the input, the starting model, the arguments and the library version.
 
@@ -324,7 +340,7 @@ def train_groups(points: DataFrame, models: dict, *, max_iterations: int = 20, t
     t = start_t
     while active and t < max_iterations:
         t += 1
-        pass_rows = points if len(active) == len(dims) else points.where(F.col("g").isin(sorted(active)))
+        pass_rows = points if len(active) == len(dims) else points.where(_codes_in(active))
         cells = sum(stat_cells(current[g].k, dims[g]) for g in active)
         stats = collect_stats(pass_rows, kernels.em_stats_fn({g: specs[g] for g in active}, formula),
                               {g: dims[g] for g in active}, cells, tasks)
@@ -361,7 +377,7 @@ def train_groups(points: DataFrame, models: dict, *, max_iterations: int = 20, t
     if record_history:
         pending = {g: r for g, r in results.items() if r.status == "ok" and r.history}
         if pending:
-            final = collect_stats(points.where(F.col("g").isin(sorted(pending))),
+            final = collect_stats(points.where(_codes_in(pending)),
                                   kernels.em_stats_fn({g: r.model.spec() for g, r in pending.items()},
                                                       formula, with_scatter=False),
                                   {g: dims[g] for g in pending},
