@@ -85,3 +85,26 @@ def test_kmeans_pp_converges_to_label_means(spark):
     lab = ((X[:, None, :] - res.centroids[None]) ** 2).sum(-1).argmin(1)
     means = np.array([X[lab == j].mean(0) for j in range(3)])
     assert np.allclose(means, res.centroids, atol=1e-9)
+
+
+def test_kmeans_start_side_tables_obey_the_laws(spark, scratch):
+    from tiedmix.plans.model_jobs import kmeans_start
+
+    rng = np.random.default_rng(4)
+    X = np.vstack([rng.normal(m, 0.7, (50, 2)) for m in (-4, 0, 4)])
+    rows = spark.createDataFrame([(i, [float(v) for v in x] if i % 17 else None) for i, x in enumerate(X)],
+                                 "pid bigint, points array<double>")
+    start, centres = kmeans_start(rows, 3, 2, seed=5, out_dir=scratch)
+    written = np.array([r["centroid"] for r in spark.read.parquet(f"{scratch}/centres").orderBy("cluster_id").collect()])
+    assert np.array_equal(written, centres)
+    labelled = [(r["points"], r["cluster_id"]) for r in spark.read.parquet(f"{scratch}/clustered_points").collect()]
+    assert len(labelled) == len(X)
+    pts = np.array([p for p, c in labelled if p is not None])
+    labels = np.array([c for p, c in labelled if p is not None])
+    assert all(c is None for p, c in labelled if p is None)
+    assert np.array_equal(labels, ((pts[:, None, :] - written[None]) ** 2).sum(-1).argmin(1))
+    model = spark.read.parquet(f"{scratch}/start_model").first()
+    means = np.array([pts[labels == j].mean(0) for j in range(3)])
+    assert np.allclose(model["mean_matrix"], means, atol=1e-12)
+    assert model["weight_vector"] == pytest.approx([1 / 3] * 3)
+    assert np.array_equal(np.array(model["covariance_matrix"]), np.eye(2))

@@ -211,20 +211,22 @@ class TrainResult:
 
 
 def prepare_points(df: DataFrame, points: str, dim_of_group, group: str | None = None,
-                   codes: dict | None = None) -> DataFrame:
+                   codes: dict | None = None, row_hash: bool = False) -> DataFrame:
     """Project usable rows to (g, x) and cache them for the iterations.
 
     ``dim_of_group`` is an int (one group) or a Column giving each row's dim. With ``group``
     and ``codes`` the group column is mapped to small integer codes; rows of other groups are
-    dropped. Inputs with fewer partitions than the cluster's cores are spread once first.
+    dropped. With ``row_hash`` a hash ``h`` of every input column is kept for seeded draws.
+    Inputs with fewer partitions than the cluster's cores are spread once first.
     """
     if group is None:
         g = F.lit(0)
     else:
         g = code_lookup(codes, group)
+    extra = [F.xxhash64(*[F.col(c) for c in df.columns]).alias("h")] if row_hash else []
     rows = df.select(g.cast("int").alias("g"), F.col(points).cast("array<double>").alias("x"),
-                     (F.lit(dim_of_group) if isinstance(dim_of_group, int) else dim_of_group).alias("_d"))
-    rows = rows.where(F.col("g").isNotNull() & is_usable("x", "_d")).select("g", "x")
+                     (F.lit(dim_of_group) if isinstance(dim_of_group, int) else dim_of_group).alias("_d"), *extra)
+    rows = rows.where(F.col("g").isNotNull() & is_usable("x", "_d")).select("g", "x", *(["h"] if row_hash else []))
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < parallelism:
         rows = rows.repartition(parallelism)

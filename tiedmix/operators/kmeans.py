@@ -35,6 +35,8 @@ class KMeansResult:
     centroids: np.ndarray
     n_points: np.ndarray
     rounds: int
+    label_means: np.ndarray | None = None
+    label_counts: np.ndarray | None = None
 
 
 def centroid_matrix(centroids, dim: int | None = None) -> np.ndarray:
@@ -135,17 +137,6 @@ def _uniform(h, seed: int, draw: int):
     return (F.pmod(F.xxhash64(h, F.lit(seed), F.lit(draw)), F.lit(2 ** 53)).cast("double") + 0.5) / F.lit(_TWO53)
 
 
-def _seed_rows(df: DataFrame, points: str, dim: int) -> DataFrame:
-    """Usable rows with a row hash over all columns, spread and cached for the seeding draws."""
-    rows = df.where(is_usable(points, dim)).select(
-        F.xxhash64(*[F.col(c) for c in df.columns]).alias("h"), F.col(points).cast("array<double>").alias("x")
-    )
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        rows = rows.repartition(parallelism)
-    return rows.cache()
-
-
 def _seeds_cached(rows: DataFrame, k: int, seed: int) -> np.ndarray:
     first = rows.agg(F.min_by("x", _uniform(F.col("h"), seed, 0)).alias("x")).collect()[0]["x"]
     if first is None:
@@ -167,7 +158,7 @@ def kmeanspp_seeds(df: DataFrame, k: int, points: str = "points", dim: int | Non
     if k < 1:
         raise ValueError("k must be at least 1")
     dim = dim if dim is not None else len(df.where(F.col(points).isNotNull()).select(points).first()[0])
-    rows = _seed_rows(df, points, dim)
+    rows = prepare_points(df, points, dim, row_hash=True)
     try:
         return _seeds_cached(rows, k, seed)
     finally:
@@ -175,10 +166,26 @@ def kmeanspp_seeds(df: DataFrame, k: int, points: str = "points", dim: int | Non
 
 
 def kmeans_pp(df: DataFrame, k: int, points: str = "points", dim: int | None = None, seed: int = 0,
-              max_rounds: int = 20, threshold: float = 0.001) -> KMeansResult:
-    """k-means++ seeding followed by Lloyd rounds."""
-    seeds = kmeanspp_seeds(df, k, points, dim, seed)
-    return lloyd(df, seeds, points, max_rounds, threshold)
+              max_rounds: int = 20, threshold: float = 0.001, with_label_means: bool = False) -> KMeansResult:
+    """k-means++ seeding followed by Lloyd rounds, over one cached projection of the usable rows.
+
+    With ``with_label_means`` one more pass labels every row by the final centres and returns
+    the mean and count of each label (an empty label keeps its centre) as ``label_means`` and
+    ``label_counts``.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    dim = dim if dim is not None else len(df.where(F.col(points).isNotNull()).select(points).first()[0])
+    cached = prepare_points(df, points, dim, row_hash=True)
+    try:
+        seeds = _seeds_cached(cached, k, seed)
+        res = _lloyd_cached(cached, seeds, max_rounds, threshold)
+        if with_label_means:
+            means, counts, _ = _round(cached, res.centroids, None)
+            res.label_means, res.label_counts = means, counts
+        return res
+    finally:
+        cached.unpersist()
 
 
 def label_means(df: DataFrame, centroids: np.ndarray, points: str = "points"):

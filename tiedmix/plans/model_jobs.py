@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,8 +86,9 @@ def kmeans_start(rows: DataFrame, k: int, dim: int, seed: int = 0, max_rounds: i
     Writes the clustered rows (input columns plus cluster_id), the centres and the start model
     under ``out_dir`` when given. Returns (start model, centres).
     """
-    res = kmeans.kmeans_pp(rows, k, dim=dim, seed=seed, max_rounds=max_rounds, threshold=threshold)
-    means, counts = kmeans.label_means(rows, res.centroids)
+    res = kmeans.kmeans_pp(rows, k, dim=dim, seed=seed, max_rounds=max_rounds, threshold=threshold,
+                           with_label_means=True)
+    means, counts = res.label_means, res.label_counts
     start = uniform_start(means)
     if out_dir:
         spark = rows.sparkSession
@@ -109,6 +109,3 @@ def build_start_model(spark: SparkSession, root: str, space: str = "probe2", k:
     kmeans_start(space_points(spark, root, space), k or lay["components"], lay["dim"], seed, out_dir=out)
     return spark.read.parquet(f"{out}/start_model")
 
-
-def start_from_means(means: np.ndarray, scale: float = 1.0):
-    return uniform_start(means, scale)
