@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,9 +101,15 @@ def read_points(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     """Delivered text lines parsed into (file_name, line_no, pid, points); rejects go to a quarantine table."""
     from tiedmix.sources import text
 
-    good, bad = text.read_points(read(spark, root, "sample_lines"))
-    bad.write.mode("overwrite").parquet(f"{run_dir(spark, 'read_points', out_dir)}/quarantine")
-    return good
+    out = run_dir(spark, "read_points", out_dir)
+    parsed = text.parse_lines(text.first_delivery(read(spark, root, "sample_lines"))).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        text.rejected_lines(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+        text.good_points(parsed).write.mode("overwrite").parquet(f"{out}/points")
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(f"{out}/points")
 
 
 def load_point_files(spark: SparkSession, root: str, out_dir: str | None = None, batches: int = 4) -> DataFrame:

@@ -80,13 +80,21 @@ def first_delivery(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name", "line_no").agg(best.alias("_r")).select("_r.*")
 
 
+def good_points(parsed: DataFrame) -> DataFrame:
+    """Good lines of ``parse_lines`` output as (file_name, line_no, pid, points)."""
+    return parsed.where(~F.col("skip") & F.col("reason").isNull()).select(
+        "file_name", F.col("line_no").cast("int"), "pid", "points")
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """Rejected lines of ``parse_lines`` output with their reason."""
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", F.col("line_no").cast("int"), "line", "reason")
+
+
 def read_points(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Good lines as (file_name, line_no, pid, points), and rejected lines with a reason."""
     parsed = parse_lines(first_delivery(lines))
-    good = parsed.where(~F.col("skip") & F.col("reason").isNull()).select(
-        "file_name", F.col("line_no").cast("int"), "pid", "points")
-    bad = parsed.where(F.col("reason").isNotNull()).select("file_name", F.col("line_no").cast("int"), "line", "reason")
-    return good, bad
+    return good_points(parsed), rejected_lines(parsed)
 
 
 class PointFileLoader:
