@@ -278,3 +278,39 @@ def events_value_mixture(spark: SparkSession, root: str, max_iterations: int = 2
     start = MixtureModel(np.array([0.5, 0.5]), np.array([[m - s], [m + s]]), np.array([[s * s]]))
     res = em.train(pts, start, max_iterations=max_iterations, tolerance=tolerance)
     return spark.createDataFrame([res.as_row()], TRAIN_SCHEMA)
+
+
+def gmm_train_tables(spark: SparkSession, data_table: str, data_column: str, initial_model_table: str,
+                     output_model_table: str, k: int, max_iterations: int = 20, tolerance: float = 0.01,
+                     formula: str = "standard", pooling: str = "balanced", reg: float = 0.0,
+                     overwrite: bool = False) -> DataFrame:
+    """Train from named tables, the way a database user calls a trainer.
+
+    ``data_table`` holds the points in ``data_column``; ``initial_model_table`` holds exactly one
+    row of weight_vector, mean_matrix and covariance_matrix with ``k`` components. Checks run
+    before any job, in this order: iterations, tolerance and k; the data table, the model
+    table, the data column and the model columns exist; the output name is given. The learnt
+    model (all five fields) is written to ``output_model_table`` (a path or catalog name).
+    """
+    from tiedmix.sources import tables
+
+    em.check_args(max_iterations, tolerance, k, reg, formula, pooling)
+    if not tables.table_exists(spark, data_table):
+        raise ValueError(f"data table {data_table!r} does not exist")
+    if not tables.table_exists(spark, initial_model_table):
+        raise ValueError(f"model table {initial_model_table!r} does not exist")
+    data = tables.open_table(spark, data_table)
+    tables.require_columns(data, [data_column], data_table)
+    models = tables.open_table(spark, initial_model_table)
+    tables.require_columns(models, ["weight_vector", "mean_matrix", "covariance_matrix"], initial_model_table)
+    tables.check_output_name(output_model_table)
+    rows = models.select("weight_vector", "mean_matrix", "covariance_matrix").limit(2).collect()
+    if len(rows) != 1:
+        raise ValueError(f"model table {initial_model_table!r} must hold exactly one row, not {len(rows)}")
+    model = MixtureModel.from_row(rows[0])
+    if model.k != k:
+        raise ValueError(f"model has {model.k} components, k is {k}")
+    res = em.train(data, model, data_column, max_iterations=max_iterations, tolerance=tolerance,
+                   formula=formula, pooling=pooling, reg=reg)
+    out = spark.createDataFrame([res.as_row()], TRAIN_SCHEMA).coalesce(1)
+    return tables.write_table(out, output_model_table, overwrite)
