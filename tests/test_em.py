@@ -172,3 +172,21 @@ def test_shuffle_and_direct_summation_agree(spark, monkeypatch):
     shuffled = em.train(frame(spark, X), model, max_iterations=4)
     assert np.allclose(direct.model.covariance, shuffled.model.covariance, atol=1e-10)
     assert direct.log_likelihood == pytest.approx(shuffled.log_likelihood, rel=1e-12)
+
+
+def test_model_selection_scores_match_their_definition(spark, data_dir):
+    import os
+
+    from tiedmix.plans.common import named_model, space_points
+    from tiedmix.plans.train_jobs import gmm_model_selection
+
+    root = os.path.join(data_dir, "sf0.001")
+    rows = {r["model_name"]: r for r in gmm_model_selection(spark, root).collect()}
+    assert "probe2-uniform-identity" in rows and "probe2-asymmetric-cov" not in rows
+    r = rows["probe2-uniform-identity"]
+    fit = em.train(space_points(spark, root, "probe2"), named_model(spark, root, "probe2-uniform-identity"))
+    obs = scoring.observed_log_likelihood(space_points(spark, root, "probe2"), fit.model).first()
+    assert r["observed_log_likelihood"] == pytest.approx(obs["log_likelihood"], rel=1e-9)
+    assert r["n_points"] == obs["n_points"]
+    assert r["n_parameters"] == 2 + 3 * 2 + 3
+    assert r["bic"] == pytest.approx(-2 * obs["log_likelihood"] + 11 * math.log(obs["n_points"]), rel=1e-9)

@@ -44,6 +44,7 @@ BATCH_QUERIES = {
     "gmm_update_covariance_weighted": mixture_jobs.gmm_update_covariance_weighted,
     "gmm_log_likelihood": mixture_jobs.gmm_log_likelihood,
     "gmm_log_likelihood_as_written": mixture_jobs.gmm_log_likelihood_as_written,
+    "log_density_by_source_day": mixture_jobs.log_density_by_source_day,
 }
 
 TABLES = ["spaces", "samples", "labelled_samples", "memberships", "matrix_cells", "start_models",

@@ -147,3 +147,23 @@ def embedding_label_membership(spark: SparkSession, root: str) -> DataFrame:
     first_two = F.when(F.size("embedding") >= 2, F.slice(F.col("embedding").cast("array<double>"), 1, 2))
     rows = emb.select("label", first_two.alias("points"))
     return scoring.membership_mass(rows, EMBEDDING_MODEL, "label")
+
+
+def log_density_by_source_day(spark: SparkSession, root: str, space: str = DEFAULT_SPACE,
+                              model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """Per sending source and measurement day: usable rows and their mean and lowest log density.
+
+    A source whose points stop fitting a stored model shows a falling mean log density; rows
+    with no measurement time fall in a NULL day. Row-level scores are summed where they sit and
+    only (source, day) partial aggregates are shuffled.
+    """
+    model, rows = _scored_input(spark, root, space, model_name)
+    from tiedmix.functions.vectors import is_usable
+
+    scored = scoring.log_density(rows.where(is_usable("points", model.d)).select(
+        "source", F.to_date("measured_at").alias("day"), "points"), model)
+    return scored.groupBy("source", "day").agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.avg("log_density").alias("mean_log_density"),
+        F.min("log_density").alias("min_log_density"),
+    )

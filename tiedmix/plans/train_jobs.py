@@ -314,3 +314,44 @@ def gmm_train_tables(spark: SparkSession, data_table: str, data_column: str, ini
                    formula=formula, pooling=pooling, reg=reg)
     out = spark.createDataFrame([res.as_row()], TRAIN_SCHEMA).coalesce(1)
     return tables.write_table(out, output_model_table, overwrite)
+
+
+def gmm_model_selection(spark: SparkSession, root: str, space: str = DEFAULT_SPACE, max_iterations: int = 20,
+                        tolerance: float = 0.01, reg: float = 0.0) -> DataFrame:
+    """Train from every valid saved model of a layout and compare the fits by BIC.
+
+    For each start model: its component count k, the learnt model's objective Q, the
+    observed-data log-likelihood L of the usable rows under the learnt model, the number of
+    free parameters p = (k - 1) + k d + d (d + 1) / 2 and BIC = -2 L + p ln N (lower is better).
+    Models that fail validation are skipped; a fit whose covariance turns singular gets status
+    'singular' and NULL scores.
+    """
+    from tiedmix.sources.models import model_status
+
+    em.check_args(max_iterations, tolerance, 1, reg)
+    spaces = read(spark, root, "spaces")
+    dim = layout(spark, root, space)["dim"]
+    checked = model_status(read(spark, root, "start_models").where(F.col("space") == space), spaces)
+    valid = checked.where(F.col("status") == "ok").collect()
+    rows = space_points(spark, root, space)
+    cached = em.prepare_points(rows, "points", dim)
+    out = []
+    try:
+        n = int(cached.count())
+        for r in sorted(valid, key=lambda x: x["model_name"]):
+            start = MixtureModel.from_row(r, dim)
+            res = em.train_groups(cached, {0: start}, max_iterations=max_iterations, tolerance=tolerance,
+                                  reg=reg, record_history=True).get(0)
+            row = {"model_name": r["model_name"], "k": start.k, "status": res.status if res else "no_rows",
+                   "log_likelihood": None, "observed_log_likelihood": None, "n_points": None,
+                   "n_parameters": None, "bic": None}
+            if res is not None and res.status == "ok":
+                p = (start.k - 1) + start.k * dim + dim * (dim + 1) // 2
+                obs = res.history[-1].observed_log_likelihood
+                row.update(log_likelihood=float(res.log_likelihood), observed_log_likelihood=float(obs),
+                           n_points=n, n_parameters=p, bic=float(-2.0 * obs + p * np.log(n)))
+            out.append(row)
+    finally:
+        cached.unpersist()
+    return spark.createDataFrame(out, "model_name string, k int, status string, log_likelihood double, "
+                                      "observed_log_likelihood double, n_points bigint, n_parameters int, bic double")
