@@ -72,8 +72,10 @@ def cluster_means(labelled: DataFrame, spaces: DataFrame, label: str = "cluster_
 def cluster_summary(labelled: DataFrame, spaces: DataFrame, label: str = "cluster_id") -> DataFrame:
     """Size and within-group squared error per (space, label), plus a NULL-label total per space.
 
-    The group means are computed first (a groups x dim result), then joined back to the rows
-    by key; the means table is small, so the join is planned as a broadcast by AQE.
+    The group means are computed first (one row per group), then joined back to the rows by
+    key. Adaptive execution sees the materialised size of the means before planning the join:
+    under the broadcast threshold they are broadcast, so a label holding most rows never lands
+    in one join task; above it the skew-join split applies. No extra pass counts them first.
     """
     rows = usable_points(labelled.where(F.col(label).isNotNull()), spaces)
     means = cluster_means(labelled, spaces, label).select("space", label, "cluster_avg")
