@@ -201,13 +201,16 @@ def load_point_files(lines: DataFrame, root: str, batch_by: str | None = "receiv
         return loader
     order = F.unix_micros(F.col(batch_by).cast("timestamp"))
     bounds = lines.select(F.percentile_approx(order, [i / batches for i in range(1, batches)]).alias("q")).first()["q"]
+    # Slices compare the column itself with typed literals, so the bounds reach the parquet scan
+    # and row groups outside a slice are skipped.
+    edges = [F.timestamp_micros(F.lit(int(b))).cast(lines.schema[batch_by].dataType) for b in sorted(set(bounds))]
     lo = None
-    for hi in list(bounds) + [None]:
+    for hi in edges + [None]:
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (order > lo)
+            cond = cond & (F.col(batch_by) > lo)
         if hi is not None:
-            cond = cond & (order <= hi)
+            cond = cond & (F.col(batch_by) <= hi)
         loader.load(lines.where(cond))
         lo = hi
     return loader
