@@ -190,3 +190,33 @@ def test_model_selection_scores_match_their_definition(spark, data_dir):
     assert r["n_points"] == obs["n_points"]
     assert r["n_parameters"] == 2 + 3 * 2 + 3
     assert r["bic"] == pytest.approx(-2 * obs["log_likelihood"] + 11 * math.log(obs["n_points"]), rel=1e-9)
+
+
+def test_per_group_training_is_the_same_with_clustered_rows(spark, monkeypatch):
+    rng = np.random.default_rng(17)
+    rows = []
+    for g in range(6):
+        n = 400 if g == 0 else 40
+        X = np.vstack([rng.normal(m + g, 1.0, (n // 2, 2)) for m in (-3, 3)])
+        rows += [(f"s{g}", [float(v) for v in x]) for x in X]
+    df = spark.createDataFrame(rows, "source string, points array<double>")
+    model = MixtureModel(np.array([0.5, 0.5]), np.array([[-2.0, -2.0], [2.0, 2.0]]), np.eye(2))
+    codes = {f"s{g}": g for g in range(6)}
+
+    def fit():
+        cached = em.prepare_points(df, "points", 2, group="source", codes=codes)
+        try:
+            return cached.rdd.getNumPartitions(), em.train_groups(cached, {g: model for g in range(6)},
+                                                                   max_iterations=5)
+        finally:
+            cached.unpersist()
+
+    _, plain = fit()
+    monkeypatch.setattr(em, "CLUSTER_GROUPS_ABOVE", 2)
+    _, clustered = fit()
+    for g in range(6):
+        alone = em.train(df.where(F.col("source") == f"s{g}"), model, max_iterations=5)
+        for res in (plain[g], clustered[g]):
+            assert res.num_iterations == alone.num_iterations
+            assert np.allclose(res.model.covariance, alone.model.covariance, atol=1e-10)
+            assert res.log_likelihood == pytest.approx(alone.log_likelihood, rel=1e-10)

@@ -228,11 +228,39 @@ def prepare_points(df: DataFrame, points: str, dim_of_group, group: str | None =
                      (F.lit(dim_of_group) if isinstance(dim_of_group, int) else dim_of_group).alias("_d"), *extra)
     rows = rows.where(F.col("g").isNotNull() & is_usable("x", "_d")).select("g", "x", *(["h"] if row_hash else []))
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
+    tasks = rows.rdd.getNumPartitions()
+    if codes is not None and len(codes) > CLUSTER_GROUPS_ABOVE:
+        rows = cluster_by_group(rows, max(tasks, parallelism))
+    elif tasks < parallelism:
         rows = rows.repartition(parallelism)
     return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+# With more groups than this, cached rows are clustered by group before iterating.
+CLUSTER_GROUPS_ABOVE = 32
+
+
+def cluster_by_group(rows: DataFrame, tasks: int) -> DataFrame:
+    """Spread rows over ``tasks`` partitions so that each holds few groups.
+
+    Each group is cut into salt buckets in proportion to its share of the rows (a group with a
+    third of the rows gets about a third of the buckets), and rows are hash-partitioned by
+    (group, bucket). Every task then emits statistics for one or two groups instead of all of
+    them, and no group, however large, lands in a single task. Costs one count by group and one
+    shuffle of the projected (g, x) rows.
+    """
+    counts = {r["g"]: r["n"] for r in rows.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(counts.values())
+    if total == 0:
+        return rows
+    per_task = max(1, math.ceil(total / tasks))
+    salts = {g: max(1, math.ceil(n / per_task)) for g, n in counts.items()}
+    entries = ", ".join(f"{int(g)}, {int(b)}" for g, b in salts.items())
+    buckets = F.expr(f"map({entries})")[F.col("g")]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("x"), buckets))
+    return salted.repartition(tasks, "g", "_salt").drop("_salt")
+
+
 class IterationStore:
     """Per-iteration training state in a folder on shared storage, so a stopped run can resume.
 
