@@ -108,3 +108,16 @@ def test_kmeans_start_side_tables_obey_the_laws(spark, scratch):
     assert np.allclose(model["mean_matrix"], means, atol=1e-12)
     assert model["weight_vector"] == pytest.approx([1 / 3] * 3)
     assert np.array_equal(np.array(model["covariance_matrix"]), np.eye(2))
+
+
+def test_cost_by_k_matches_brute_force(spark):
+    rng = np.random.default_rng(8)
+    X = np.vstack([rng.normal(m, 0.5, (40, 2)) for m in (-5, 0, 5)])
+    results = kmeans.cost_by_k(frame(spark, X), [1, 2, 3])
+    for k, res in zip([1, 2, 3], results):
+        d2 = ((X[:, None, :] - res.centroids[None]) ** 2).sum(-1).min(1)
+        assert res.cost == pytest.approx(d2.sum(), rel=1e-9)
+        assert int(res.label_counts.sum()) == len(X)
+    assert results[0].cost > results[1].cost > results[2].cost
+    few = kmeans.cost_by_k(frame(spark, np.array([[1.0, 1.0]] * 4 + [[2.0, 2.0]] * 4)), [2, 3])
+    assert few[0] is not None and few[1] is None

@@ -388,6 +388,9 @@ def given_z_stats_fn(dims: dict, centres: dict | None = None, with_scatter: bool
 def lloyd_stats_fn(current: dict, previous: dict | None = None):
     """One k-means round: counts and centred sums per nearest centroid, plus label changes.
 
+    The scalar slot otherwise used for the observed log-likelihood holds the summed squared
+    distance of every row to its nearest centroid (the k-means cost of ``current``).
+
     ``current`` maps a group to its (k, d) centroids. With ``previous``, rows whose nearest
     previous centroid differs from their nearest current one are counted as changed, so no
     per-row label has to be stored between rounds.
@@ -408,7 +411,9 @@ def lloyd_stats_fn(current: dict, previous: dict | None = None):
                 acc = accs.get(code)
                 if acc is None:
                     acc = accs[code] = _Acc(k, d, False)
-                label = sq_distances(X, C).argmin(axis=1)
+                dist = sq_distances(X, C)
+                label = dist.argmin(axis=1)
+                acc.obs += float(dist[np.arange(X.shape[0]), label].sum())
                 if previous is not None and previous.get(code) is not None:
                     before = sq_distances(X, previous[code]).argmin(axis=1)
                     acc.changed += float((before != label).sum())

@@ -37,6 +37,7 @@ class KMeansResult:
     rounds: int
     label_means: np.ndarray | None = None
     label_counts: np.ndarray | None = None
+    cost: float | None = None
 
 
 def centroid_matrix(centroids, dim: int | None = None) -> np.ndarray:
@@ -181,8 +182,8 @@ def kmeans_pp(df: DataFrame, k: int, points: str = "points", dim: int | None = N
         seeds = _seeds_cached(cached, k, seed)
         res = _lloyd_cached(cached, seeds, max_rounds, threshold)
         if with_label_means:
-            means, counts, _ = _round(cached, res.centroids, None)
-            res.label_means, res.label_counts = means, counts
+            means, counts, st = _round(cached, res.centroids, None)
+            res.label_means, res.label_counts, res.cost = means, counts, st.obs
         return res
     finally:
         cached.unpersist()
@@ -198,3 +199,29 @@ def label_means(df: DataFrame, centroids: np.ndarray, points: str = "points"):
     if out is None:
         raise ValueError("no usable rows")
     return out[0], out[1]
+
+
+def cost_by_k(df: DataFrame, ks, points: str = "points", dim: int | None = None, seed: int = 0,
+              max_rounds: int = 20, threshold: float = 0.001) -> list[KMeansResult | None]:
+    """k-means++ and Lloyd rounds for every k in ``ks`` over one cached projection, each result
+    with its final cost: the summed squared distance of every row to its nearest final centre.
+    A k with fewer distinct usable points than k gives None."""
+    if any(k < 1 for k in ks):
+        raise ValueError("k must be at least 1")
+    dim = dim if dim is not None else len(df.where(F.col(points).isNotNull()).select(points).first()[0])
+    cached = prepare_points(df, points, dim, row_hash=True)
+    out = []
+    try:
+        for k in ks:
+            try:
+                seeds = _seeds_cached(cached, k, seed)
+            except ValueError:
+                out.append(None)
+                continue
+            res = _lloyd_cached(cached, seeds, max_rounds, threshold)
+            res.label_means, res.label_counts, st = _round(cached, res.centroids, None)
+            res.cost = st.obs
+            out.append(res)
+    finally:
+        cached.unpersist()
+    return out

@@ -70,3 +70,18 @@ def kmeans_pp_seeds(spark: SparkSession, root: str, space: str = DEFAULT_SPACE,
     k = k or lay["components"]
     seeds = kmeans.kmeanspp_seeds(space_points(spark, root, space), k, dim=lay["dim"], seed=seed)
     return spark.createDataFrame(_centroid_rows(spark, seeds), "cluster_id int, centroid array<double>")
+
+
+def kmeans_cost_by_k(spark: SparkSession, root: str, space: str = DEFAULT_SPACE, max_k: int | None = None,
+                     seed: int = 0, max_rounds: int = 20, threshold: float = 0.001) -> DataFrame:
+    """Within-cluster squared error of k-means for k = 1 .. max_k (default: the layout's usual
+    component count plus two), to choose a component count where the error stops falling fast.
+    A k larger than the number of distinct usable points is reported with NULL cost."""
+    lay = layout(spark, root, space)
+    max_k = max_k or lay["components"] + 2
+    ks = list(range(1, max_k + 1))
+    results = kmeans.cost_by_k(space_points(spark, root, space), ks, dim=lay["dim"], seed=seed,
+                               max_rounds=max_rounds, threshold=threshold)
+    rows = [(k, None, None, None) if res is None else (k, float(res.cost), res.rounds, int(sum(res.label_counts)))
+            for k, res in zip(ks, results)]
+    return spark.createDataFrame(rows, "k int, cost double, rounds int, n_points bigint")
