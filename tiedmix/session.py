@@ -37,11 +37,14 @@ def build_session(app_name: str = "tiedmix", master: str | None = None, partitio
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only when the
-    session names none, as in local runs, is a fresh folder made and registered.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only a
+    local-mode session that names none gets a fresh folder of its own; on a cluster a missing
+    setting is an error, since a machine-local folder is not visible to the executors.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         path = tempfile.mkdtemp(prefix="tiedmix-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
