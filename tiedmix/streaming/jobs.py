@@ -126,11 +126,16 @@ def _stats_stream(stats: DataFrame, out: str, name: str, once: bool):
     return path
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _read_stats(spark: SparkSession, path: str, dims: dict) -> dict[int, GroupStats]:
-    try:
-        rows = spark.read.schema(STATS_AGG_SCHEMA).parquet(path).collect()
-    except Exception:
+    if not _exists(spark, path):
         return {}
+    rows = spark.read.schema(STATS_AGG_SCHEMA).parquet(path).collect()
     cells: dict[tuple, dict] = {}
     k_range: dict[int, tuple] = {}
     for r in rows:
@@ -207,6 +212,8 @@ def stream_cluster_means(stream: DataFrame, dims: dict, out: str, once: bool = T
 
     _run([_start(agg.writeStream.outputMode("complete").foreachBatch(snapshot), f"{out}/_checkpoints/means", once)],
          once)
+    if not _exists(spark, path):
+        return spark.createDataFrame([], "space string, cluster_id int, n_points bigint, cluster_avg array<double>")
     snap = spark.read.parquet(path)
     return snap.groupBy("space", "cluster_id").agg(
         F.max("n").cast("bigint").alias("n_points"),
