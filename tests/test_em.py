@@ -220,3 +220,17 @@ def test_per_group_training_is_the_same_with_clustered_rows(spark, monkeypatch):
             assert res.num_iterations == alone.num_iterations
             assert np.allclose(res.model.covariance, alone.model.covariance, atol=1e-10)
             assert res.log_likelihood == pytest.approx(alone.log_likelihood, rel=1e-10)
+
+
+def test_fit_without_a_start_model_uses_kmeans(spark):
+    from tiedmix.plans.model_jobs import kmeans_start
+    from tiedmix.plans.train_jobs import fit
+
+    X, _ = blobs(31, 120, 2, 3)
+    df = frame(spark, X)
+    res = fit(df, k=3, seed=4, max_iterations=5)
+    start, _ = kmeans_start(df, 3, 2, seed=4)
+    direct = em.train(df, start, max_iterations=5)
+    assert np.allclose(res.model.covariance, direct.model.covariance, atol=1e-12)
+    with pytest.raises(ValueError):
+        fit(df)

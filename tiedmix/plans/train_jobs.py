@@ -355,3 +355,26 @@ def gmm_model_selection(spark: SparkSession, root: str, space: str = DEFAULT_SPA
         cached.unpersist()
     return spark.createDataFrame(out, "model_name string, k int, status string, log_likelihood double, "
                                       "observed_log_likelihood double, n_points bigint, n_parameters int, bic double")
+
+
+def fit(df: DataFrame, points: str = "points", initial_model: MixtureModel | None = None, k: int | None = None,
+        seed: int = 0, max_iterations: int = 20, tolerance: float = 0.01, formula: str = "standard",
+        pooling: str = "balanced", reg: float = 0.0) -> em.TrainResult:
+    """Fit a shared-covariance mixture to ``df[points]``, from ``initial_model`` or, without one,
+    from k-means++ over the usable rows (weights 1/k, label means, identity covariance).
+
+    The vector length is the model's, or the most common length among the rows.
+    """
+    if initial_model is not None:
+        return em.train(df, initial_model, points, max_iterations=max_iterations, tolerance=tolerance,
+                        formula=formula, pooling=pooling, reg=reg)
+    if k is None or k < 1:
+        raise ValueError("k is needed when no starting model is given")
+    em.check_args(max_iterations, tolerance, k, reg, formula, pooling)
+    common = (df.where(F.col(points).isNotNull()).groupBy(F.size(points).alias("n")).count()
+              .orderBy(F.desc("count"), "n").first())
+    if common is None:
+        raise ValueError("no usable rows")
+    start, _ = kmeans_start(df, k, int(common["n"]), seed)
+    return em.train(df, start, points, max_iterations=max_iterations, tolerance=tolerance, formula=formula,
+                    pooling=pooling, reg=reg)
