@@ -2,7 +2,7 @@
 covariance fitted by expectation-maximisation, k-means starting models, and the table
 operators around them (point checks, matrix assembly, model tables, text loading, streams)."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 from tiedmix.model import MixtureModel, ModelError, SingularCovarianceError
 from tiedmix.session import build_session, shared_dir
