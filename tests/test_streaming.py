@@ -49,8 +49,9 @@ def test_valid_points_stream_restarts_without_loss_or_duplicates(spark, scratch)
     spaces = spark.createDataFrame([(k, v) for k, v in DIMS.items()], "space string, dim int")
     expect = points.usable_points(spark.createDataFrame(first + second, SAMPLES), spaces)
     assert sorted(r["pid"] for r in got.collect()) == sorted(r["pid"] for r in expect.collect())
-    bad = spark.read.parquet(f"{out}/quarantine")
+    bad = jobs.read_output(spark, out, "quarantine", "pid bigint, space string, loaded_at timestamp_ntz, status string")
     assert got.count() + bad.count() == 80
+    assert sorted([r["pid"] for r in got.collect()] + [r["pid"] for r in bad.collect()]) == list(range(80))
 
 
 def test_membership_stream_equals_batch_scoring(spark, scratch):

@@ -1,7 +1,8 @@
 """Structured Streaming jobs over arriving point, line and membership files.
 
-Stateless jobs (scoring, labelling, splitting usable from bad rows) append to parquet file
-sinks, whose commit log makes them exactly-once across restarts. Stateful jobs keep small
+Stateless jobs append to parquet file sinks, whose commit log makes them exactly-once across
+restarts; jobs with two outputs read each micro-batch once and write both to per-batch folders
+with overwrite, so a replayed batch replaces its own output. Stateful jobs keep small
 sufficient statistics in Spark's state store (a streaming groupBy over the same per-batch
 partial sums the batch jobs use) and write the whole, small aggregate after every micro-batch,
 replacing the previous snapshot, so a replayed batch rewrites rather than adds. Nothing is
@@ -56,21 +57,52 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, once: bool):
     return _start(df.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, once)
 
 
+def _split_sink(stream: DataFrame, outputs: dict, out: str, name: str, once: bool):
+    """One streaming query writing several outputs of each micro-batch.
+
+    ``outputs`` maps an output name to a function of the batch DataFrame. The batch is read
+    once (kept for the writes), and every output goes to ``out/<output>/batch-<id>`` with
+    overwrite, so a batch replayed after a failure replaces its own folders: exactly once.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for label, fn in outputs.items():
+                fn(batch).write.mode("overwrite").parquet(f"{out}/{label}/batch-{batch_id:09d}")
+        finally:
+            batch.unpersist()
+
+    q = _start(stream.writeStream.foreachBatch(write), f"{out}/_checkpoints/{name}", once)
+    return _run([q], once)
+
+
+def read_output(spark: SparkSession, out: str, label: str, schema) -> DataFrame:
+    """All batches of one output of a split sink."""
+    if not _exists(spark, f"{out}/{label}"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out}/{label}/batch-*")
+
+
 def stream_memberships(stream: DataFrame, model: MixtureModel, space: str, dim: int, out: str,
                        once: bool = True) -> DataFrame:
     """Score arriving rows of one layout with a fixed model.
 
-    Usable rows are appended to ``out/memberships`` (pid, cluster_membership); the others go to
-    ``out/quarantine`` with their status.
+    Usable rows go to ``out/memberships`` (pid, cluster_membership); the others go to
+    ``out/quarantine`` with their status. Each arriving batch is read once for both.
     """
+
+    def scored(batch: DataFrame) -> DataFrame:
+        return batch.where(is_usable("points", dim)).select(
+            "pid", membership_column(F.col("points"), model).alias("cluster_membership"))
+
+    def bad(batch: DataFrame) -> DataFrame:
+        return batch.select("pid", "space", "loaded_at", point_status("points", dim).alias("status")).where(
+            F.col("status") != "ok")
+
     rows = stream.where(F.col("space") == space)
-    scored = rows.where(is_usable("points", dim)).select(
-        "pid", membership_column(F.col("points"), model).alias("cluster_membership"))
-    bad = rows.select("pid", "space", "loaded_at", point_status("points", dim).alias("status")).where(
-        F.col("status") != "ok")
-    _run([_file_sink(scored, f"{out}/memberships", f"{out}/_checkpoints/memberships", once),
-          _file_sink(bad, f"{out}/quarantine", f"{out}/_checkpoints/quarantine", once)], once)
-    return stream.sparkSession.read.parquet(f"{out}/memberships")
+    _split_sink(rows, {"memberships": scored, "quarantine": bad}, out, "memberships", once)
+    return read_output(stream.sparkSession, out, "memberships", "pid bigint, cluster_membership array<double>")
 
 
 def stream_nearest_centroid(stream: DataFrame, centroids: np.ndarray, space: str, dim: int, out: str,
@@ -83,14 +115,25 @@ def stream_nearest_centroid(stream: DataFrame, centroids: np.ndarray, space: str
 
 
 def stream_valid_points(stream: DataFrame, dims: dict, out: str, once: bool = True) -> DataFrame:
-    """Split arriving rows: usable rows unchanged to ``out/points``, the rest with status to ``out/quarantine``."""
+    """Split arriving rows: usable rows unchanged to ``out/points``, the rest with status to ``out/quarantine``.
+
+    Each arriving batch is read once for both outputs.
+    """
     lookup = F.create_map(*[x for k, v in dims.items() for x in (F.lit(k), F.lit(v))])
-    tagged = stream.withColumn("_status", point_status("points", lookup[F.col("space")]))
-    good = tagged.where(F.col("_status") == "ok").drop("_status")
-    bad = tagged.where(F.col("_status") != "ok").select("pid", "space", "loaded_at", F.col("_status").alias("status"))
-    _run([_file_sink(good, f"{out}/points", f"{out}/_checkpoints/points", once),
-          _file_sink(bad, f"{out}/quarantine", f"{out}/_checkpoints/quarantine", once)], once)
-    return stream.sparkSession.read.parquet(f"{out}/points")
+    columns = stream.columns
+
+    def tagged(batch: DataFrame) -> DataFrame:
+        return batch.withColumn("_status", point_status("points", lookup[F.col("space")]))
+
+    def good(batch: DataFrame) -> DataFrame:
+        return tagged(batch).where(F.col("_status") == "ok").select(*columns)
+
+    def bad(batch: DataFrame) -> DataFrame:
+        return tagged(batch).where(F.col("_status") != "ok").select(
+            "pid", "space", "loaded_at", F.col("_status").alias("status"))
+
+    _split_sink(stream, {"points": good, "quarantine": bad}, out, "split", once)
+    return read_output(stream.sparkSession, out, "points", stream.schema)
 
 
 def stream_load_point_lines(stream: DataFrame, out: str, once: bool = True) -> DataFrame:
