@@ -81,3 +81,17 @@ def test_per_source_statuses(spark, folder):
         alone = em.train(space_points(spark, folder, "a").where(F.col("source") == src), model)
         assert got[src]["status"] == "ok"
         assert got[src]["log_likelihood"] == pytest.approx(alone.log_likelihood, rel=1e-10)
+
+
+def test_kmeans_started_training_equals_training_from_the_written_start(spark, folder, scratch):
+    out = f"{scratch}/run"
+    result = train_jobs.gmm_kmeans_init_train(spark, folder, space="a", k=2, seed=3, out_dir=out).first()
+    start = spark.read.parquet(f"{out}/start_model").first()
+    model = MixtureModel.from_row(start, 2)
+    again = em.train(space_points(spark, folder, "a"), model)
+    assert result["num_iterations"] == again.num_iterations
+    assert result["log_likelihood"] == pytest.approx(again.log_likelihood, rel=1e-10)
+    labelled = spark.read.parquet(f"{out}/clustered_points").where("cluster_id IS NOT NULL").collect()
+    X = np.array([r["points"] for r in labelled])
+    lab = np.array([r["cluster_id"] for r in labelled])
+    assert np.allclose(np.array(start["mean_matrix"]), [X[lab == j].mean(0) for j in range(2)], atol=1e-12)
