@@ -95,3 +95,25 @@ def test_kmeans_started_training_equals_training_from_the_written_start(spark, f
     X = np.array([r["points"] for r in labelled])
     lab = np.array([r["cluster_id"] for r in labelled])
     assert np.allclose(np.array(start["mean_matrix"]), [X[lab == j].mean(0) for j in range(2)], atol=1e-12)
+
+
+def test_text_to_model_equals_training_from_its_written_tables(spark, data_dir, scratch):
+    import os
+
+    from tiedmix.operators.points import usable_points
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = f"{scratch}/text"
+    result = train_jobs.gmm_train_from_text(spark, root, out_dir=out).first()
+    loaded = spark.read.parquet(f"{out}/loaded/points/load=*")
+    assert loaded.groupBy("file_name", "line_no").count().where("count > 1").count() == 0
+    from pyspark.sql import functions as F
+
+    spaces = spark.read.parquet(os.path.join(root, "spaces.parquet"))
+    usable = usable_points(loaded.withColumn("space", F.lit("assay13")), spaces)
+    start = MixtureModel.from_row(spark.read.parquet(f"{out}/start_model").first(), 13)
+    again = em.train(usable, start)
+    assert result["num_iterations"] == again.num_iterations
+    assert result["log_likelihood"] == pytest.approx(again.log_likelihood, rel=1e-9)
+    unusable = spark.read.parquet(f"{out}/unusable_points").count()
+    assert unusable + usable.count() == loaded.count()
