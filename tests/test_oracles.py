@@ -47,6 +47,7 @@ BATCH_QUERIES = {
     "log_density_by_source_day": mixture_jobs.log_density_by_source_day,
     "read_points": point_jobs.read_points,
     "load_point_files": point_jobs.load_point_files,
+    "membership_entropy_by_source": mixture_jobs.membership_entropy_by_source,
 }
 
 TABLES = ["spaces", "samples", "labelled_samples", "memberships", "matrix_cells", "start_models",

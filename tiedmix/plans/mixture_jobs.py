@@ -167,3 +167,23 @@ def log_density_by_source_day(spark: SparkSession, root: str, space: str = DEFAU
         F.avg("log_density").alias("mean_log_density"),
         F.min("log_density").alias("min_log_density"),
     )
+
+
+def membership_entropy_by_source(spark: SparkSession, root: str, space: str = DEFAULT_SPACE,
+                                 model_name: str = DEFAULT_MODEL) -> DataFrame:
+    """Per sending source: usable rows and the mean and largest entropy of their memberships.
+
+    Entropy is -sum_j z_ij ln z_ij (0 ln 0 = 0), between 0 (a point wholly in one component) and
+    ln k (equally shared). A source with high mean entropy sends points that sit between
+    clusters. The entropy is a Spark expression over each row's membership array; sources are
+    aggregated partially before the shuffle.
+    """
+    model, rows = _scored_input(spark, root, space, model_name)
+    from tiedmix.functions.vectors import is_usable
+
+    scored = rows.where(is_usable("points", model.d)).select(
+        "source", scoring.membership_column(F.col("points"), model).alias("_z"))
+    entropy = F.aggregate(F.transform("_z", lambda v: F.when(v > 0, -v * F.log(v)).otherwise(F.lit(0.0))),
+                          F.lit(0.0), lambda acc, v: acc + v)
+    return scored.select("source", entropy.alias("_h")).groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_points"), F.avg("_h").alias("mean_entropy"), F.max("_h").alias("max_entropy"))
