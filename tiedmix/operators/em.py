@@ -17,8 +17,9 @@ or 'as_written' (weight inside the membership exponent, c = -(d/2) ln(2pi det S)
 (sum_j w_j C_j, the maximum-likelihood update); ``reg`` a ridge added to the diagonal.
 
 Several independent models (one per group code) train in the same passes; a group that
-converges or fails drops out of later passes. Rows are never shuffled by group, so a group
-holding a large share of rows is summed where its rows already sit.
+converges or fails drops out of later passes. No group is ever gathered into one task: with few
+groups the rows stay where they are read, and with many they are spread once by (group, salt
+bucket), buckets in proportion to each group's rows (see ``cluster_by_group``).
 """
 
 from __future__ import annotations

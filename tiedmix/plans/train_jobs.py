@@ -167,8 +167,9 @@ def gmm_train_per_group(spark: SparkSession, root: str, space: str = DEFAULT_SPA
                         max_iterations: int = 20, tolerance: float = 0.01, reg: float = 0.0) -> DataFrame:
     """One mixture per sending source of the layout, all from the same saved model, in shared passes.
 
-    Rows stay where they are read; every pass sums each source's statistics per task, so the
-    source holding a large share of rows costs no more than its rows and is never gathered.
+    Every pass sums each source's statistics per task. With many sources the cached rows are
+    spread once by (source, salt bucket), buckets in proportion to each source's rows, so the
+    source holding a large share of rows is split over many tasks and never gathered in one.
     """
     em.check_args(max_iterations, tolerance, 1, reg)
     model = named_model(spark, root, model_name)
