@@ -130,3 +130,19 @@ def test_cluster_mean_stream(spark, scratch):
            jobs.stream_cluster_means(jobs.read_stream(spark, land, schema), {"p": 2}, f"{scratch}/m").collect()}
     assert got[0][0] == 3 and np.allclose(got[0][1], [5 / 3, 8 / 3])
     assert got[1] == (1, [2.0, 2.0])
+
+
+def test_nearest_centroid_stream_restarts_and_equals_batch(spark, scratch):
+    from tiedmix.operators import kmeans
+
+    land, out = f"{scratch}/landing", f"{scratch}/out"
+    rows = sample_rows(0, 50, 6)
+    C = np.array([[0.0, 0.0], [3.0, 3.0], [0.0, 0.0]])
+    deliver(spark, land, rows[:25])
+    jobs.stream_nearest_centroid(jobs.read_stream(spark, land, SAMPLES), C, "p", 2, out)
+    deliver(spark, land, rows[25:])
+    got = jobs.stream_nearest_centroid(jobs.read_stream(spark, land, SAMPLES), C, "p", 2, out)
+    batch = kmeans.nearest_centroid(spark.createDataFrame(rows, SAMPLES).where("space = 'p'"), C, dim=2)
+    as_pairs = lambda df: sorted((r["pid"], r["cluster_id"]) for r in df.collect())
+    assert as_pairs(got) == as_pairs(batch)
+    assert 2 not in {c for _, c in as_pairs(got)}
