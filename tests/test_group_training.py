@@ -105,7 +105,9 @@ def test_text_to_model_equals_training_from_its_written_tables(spark, data_dir,
     root = os.path.join(data_dir, "sf0.001")
     out = f"{scratch}/text"
     result = train_jobs.gmm_train_from_text(spark, root, out_dir=out).first()
-    loaded = spark.read.parquet(f"{out}/loaded/points/load=*")
+    from tiedmix.sources.text import PointFileLoader
+
+    loaded = PointFileLoader(spark, f"{out}/loaded").points()
     assert loaded.groupBy("file_name", "line_no").count().where("count > 1").count() == 0
     from pyspark.sql import functions as F
 

@@ -265,38 +265,38 @@ def cluster_by_group(rows: DataFrame, tasks: int) -> DataFrame:
 class IterationStore:
     """Per-iteration training state in a folder on shared storage, so a stopped run can resume.
 
-    Each completed iteration is one small parquet folder ``iter=<t>`` written with overwrite,
-    so re-running an iteration after a failure replaces rather than duplicates it. A
-    fingerprint of the inputs and arguments guards against resuming someone else's run.
+    Each completed iteration is one small parquet folder ``iter-<t>.<attempt>``, written once;
+    an iteration stored twice (a replay after a failure) is read once. A fingerprint of the
+    inputs and arguments guards against resuming someone else's run. Nothing is deleted.
     """
 
     def __init__(self, spark, path: str, fingerprint: str, on_mismatch: str = "fail"):
         self.spark, self.path, self.fingerprint, self.on_mismatch = spark, path.rstrip("/"), fingerprint, on_mismatch
 
-    def _jvm_path(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), p
-
     def load(self) -> list[dict]:
-        fs, p = self._jvm_path()
-        if not fs.exists(p):
+        from tiedmix.sources.tables import committed_children
+
+        done = committed_children(self.spark, self.path, prefix="iter-")
+        if not done:
             return []
-        rows = [r.asDict(recursive=True) for r in self.spark.read.parquet(self.path).collect()]
+        paths = [f"{self.path}/{name}" for name in done.values()]
+        rows = [r.asDict(recursive=True) for r in self.spark.read.parquet(*paths).collect()]
         if any(r["fingerprint"] != self.fingerprint for r in rows):
             if self.on_mismatch == "restart":
-                return [r for r in rows if r["fingerprint"] == self.fingerprint]
-            raise ValueError("stored training state belongs to other inputs or arguments")
+                rows = [r for r in rows if r["fingerprint"] == self.fingerprint]
+            else:
+                raise ValueError("stored training state belongs to other inputs or arguments")
         return sorted(rows, key=lambda r: r["t"])
 
     def save(self, t: int, model: MixtureModel, q: float, finished: bool) -> None:
+        from tiedmix.sources.tables import new_attempt
+
         row = dict(model.as_dict(), t=int(t), log_likelihood=float(q), finished=bool(finished),
                    fingerprint=self.fingerprint)
         schema = ("weight_vector array<double>, mean_matrix array<array<double>>, covariance_matrix "
                   "array<array<double>>, t int, log_likelihood double, finished boolean, fingerprint string")
-        (self.spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite")
-         .parquet(f"{self.path}/iter={t:06d}"))
+        (self.spark.createDataFrame([row], schema).coalesce(1).write.mode("errorifexists")
+         .parquet(f"{self.path}/iter-{t:06d}.{new_attempt()}"))
 
 
 def _sql_string(value: str) -> str:

@@ -31,7 +31,7 @@ def quarantine_points(df: DataFrame, spaces: DataFrame, quarantine_path: str | N
     """pid, space, loaded_at and status of every row; rows not 'ok' are written to a quarantine table."""
     out = classify_points(df, spaces).select("pid", "space", "loaded_at", "status")
     if quarantine_path:
-        out.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine_path)
+        out.where(F.col("status") != "ok").write.mode("errorifexists").parquet(quarantine_path)
     return out
 
 

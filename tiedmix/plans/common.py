@@ -59,7 +59,8 @@ def write_rows(spark: SparkSession, rows: list[dict], schema: str, path: str, ov
     """Write a few driver-side result rows as a table; an existing table is replaced only on request."""
     if path_exists(spark, path) and not overwrite:
         raise ValueError(f"output table {path} exists; pass overwrite=True to replace it")
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+    mode = "overwrite" if overwrite else "errorifexists"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode(mode).parquet(path)
     return spark.read.parquet(path)
 
 

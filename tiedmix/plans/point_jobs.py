@@ -78,7 +78,7 @@ def matrix_densify(spark: SparkSession, root: str, out_dir: str | None = None) -
     """Zero-filled dense rows of every good sparse matrix; bad ones go to a side table."""
     dense, bad = matrix.densify(_valid_cells(spark, root))
     out = run_dir(spark, "matrix_densify", out_dir)
-    bad.write.mode("overwrite").parquet(f"{out}/bad_matrices")
+    bad.write.mode("errorifexists").parquet(f"{out}/bad_matrices")
     return dense
 
 
@@ -86,7 +86,7 @@ def stack_matrix(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """Each good sparse matrix as one dense 2-D value; bad ones are reported with a reason."""
     dense, bad = matrix.densify(_valid_cells(spark, root))
     out = run_dir(spark, "stack_matrix", out_dir)
-    bad.write.mode("overwrite").parquet(f"{out}/bad_matrices")
+    bad.write.mode("errorifexists").parquet(f"{out}/bad_matrices")
     return matrix.stack_rows(dense, ["matrix_name"], "row_idx", "val", out="matrix")
 
 
@@ -105,8 +105,8 @@ def read_points(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     parsed = text.parse_lines(text.first_delivery(read(spark, root, "sample_lines"))).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        text.rejected_lines(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
-        text.good_points(parsed).write.mode("overwrite").parquet(f"{out}/points")
+        text.rejected_lines(parsed).write.mode("errorifexists").parquet(f"{out}/quarantine")
+        text.good_points(parsed).write.mode("errorifexists").parquet(f"{out}/points")
     finally:
         parsed.unpersist()
     return spark.read.parquet(f"{out}/points")

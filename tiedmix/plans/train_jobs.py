@@ -70,7 +70,7 @@ def gmm_train_regularized(spark: SparkSession, root: str, space: str = "assay13"
 def gmm_train_restart(spark: SparkSession, root: str, space: str = DEFAULT_SPACE, model_name: str = DEFAULT_MODEL,
                       max_iterations: int = 20, tolerance: float = 0.01, reg: float = 0.0,
                       state_dir: str | None = None, on_mismatch: str = "fail", on_iteration=None,
-                      output_table: str | None = None, overwrite: bool = True) -> DataFrame:
+                      output_table: str | None = None, overwrite: bool = False) -> DataFrame:
     """gmm_train that stores every iteration and resumes a stopped run where it left off.
 
     The state folder defaults to one derived from the arguments under the shared folder, so the
@@ -85,7 +85,8 @@ def gmm_train_restart(spark: SparkSession, root: str, space: str = DEFAULT_SPACE
     res = em.train(space_points(spark, root, space), model, max_iterations=max_iterations, tolerance=tolerance,
                    reg=reg, store_path=f"{state}/iterations", on_mismatch=on_mismatch, on_iteration=on_iteration,
                    input_key=f"{root}|samples|space={space}")
-    return _store_result(spark, res, output_table or f"{state}/learnt_model", overwrite)
+    return _store_result(spark, res, output_table or f"{run_dir(spark, 'gmm_train_restart', None)}/learnt_model",
+                         overwrite)
 
 
 def gmm_train_history(spark: SparkSession, root: str, space: str = DEFAULT_SPACE, model_name: str = DEFAULT_MODEL,

@@ -78,8 +78,9 @@ def save_model(spark: SparkSession, table_path: str, model_name: str, space: str
     """Store a model under a name in the model table at ``table_path`` and return the new table.
 
     A new name is appended. An existing name fails unless ``overwrite``, which replaces every
-    row of that name by the one new row. The new table version is written next to the old one
-    and then named current, so a failed save leaves the previous table readable.
+    row of that name by the one new row. The new table version is written as a new folder next
+    to the old ones and counts once complete, so a failed save leaves the previous table
+    readable and no earlier version is deleted.
     """
     current = read_model_table(spark, table_path)
     exists = current is not None and current.where(F.col("model_name") == model_name).limit(1).count() > 0
@@ -93,7 +94,7 @@ def save_model(spark: SparkSession, table_path: str, model_name: str, space: str
     kept = current.where(F.col("model_name") != model_name) if current is not None else None
     table = new if kept is None else kept.unionByName(new)
     version = _next_version(spark, table_path)
-    table.write.mode("overwrite").parquet(f"{table_path}/v={version:06d}")
+    table.write.mode("errorifexists").parquet(f"{table_path}/v={version:06d}")
     return read_model_table(spark, table_path)
 
 
@@ -101,11 +102,11 @@ def write_model_table(models: DataFrame, table_path: str) -> DataFrame:
     """Write a whole model table as a new version and return it as read back."""
     spark = models.sparkSession
     version = _next_version(spark, table_path)
-    as_model_table(models).write.mode("overwrite").parquet(f"{table_path}/v={version:06d}")
+    as_model_table(models).write.mode("errorifexists").parquet(f"{table_path}/v={version:06d}")
     return read_model_table(spark, table_path)
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
+def _versions(spark: SparkSession, table_path: str, committed_only: bool = True) -> list[int]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(table_path)
@@ -115,13 +116,15 @@ def _versions(spark: SparkSession, table_path: str) -> list[int]:
     out = []
     for st in fs.listStatus(path):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        if name.startswith("v=") and (not committed_only
+                                      or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
             out.append(int(name[2:]))
     return sorted(out)
 
 
 def _next_version(spark: SparkSession, table_path: str) -> int:
-    v = _versions(spark, table_path)
+    """A version number no folder uses yet, so a failed earlier save is never overwritten."""
+    v = _versions(spark, table_path, committed_only=False)
     return (v[-1] + 1) if v else 1
 
 

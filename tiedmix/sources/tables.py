@@ -53,3 +53,35 @@ def write_table(df: DataFrame, name: str, overwrite: bool = False) -> DataFrame:
         return spark.read.parquet(name)
     writer.saveAsTable(name)
     return spark.table(name)
+
+
+def new_attempt() -> str:
+    """A fresh tag for one write attempt; attempts never overwrite each other."""
+    import uuid
+
+    return uuid.uuid4().hex[:12]
+
+
+def committed_children(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, str]:
+    """Completed write attempts under ``folder``: key -> child name.
+
+    Children are named ``<prefix><key>.<attempt>`` and count once their ``_SUCCESS`` marker
+    exists. When a key was written more than once (a replay after a failure), the smallest
+    attempt is chosen, so every reader sees the same single copy and nothing is deleted.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return {}
+    chosen: dict[str, str] = {}
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if not name.startswith(prefix) or "." not in name[len(prefix):]:
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        key = name[len(prefix):].rsplit(".", 1)[0]
+        if key not in chosen or name < chosen[key]:
+            chosen[key] = name
+    return chosen

@@ -21,6 +21,8 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiedmix.sources.tables import committed_children, new_attempt
+
 # Regular expressions of the line format.
 LINE_PATTERN = r"^(-?[0-9]+)[ \t]*\|[ \t]*\{(.*)\}$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -100,40 +102,30 @@ def read_points(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 class PointFileLoader:
     """Loads delivered lines into a point table exactly once and survives restarts.
 
-    Layout under ``root``: ``points/load=<id>``, ``quarantine/load=<id>`` and
-    ``files/load=<id>`` (the files a load took in). A load is committed by its ``files`` entry,
-    written last; readers see committed loads only. A load's id is derived from the lines it
-    takes in, so re-running after a crash rewrites the same folders instead of adding copies,
-    and later deliveries of files already committed are skipped, however late they come.
+    Every load writes ``points/``, ``quarantine/`` and, last, ``files/`` (the files it took in)
+    under ``root``, each in a folder ``load-<id>.<attempt>`` that is written once and never
+    replaced. A load counts once its ``files`` folder is complete; readers take one committed
+    attempt per load id. A load's id is derived from the lines it takes in (or given, such as a
+    stream's batch id), so a load replayed after a crash either finds itself committed and stops,
+    or writes a fresh attempt; later deliveries of files already loaded are skipped, however
+    late they come. Nothing is ever deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, p.getFileSystem(conf)
+    def _committed(self) -> dict[str, str]:
+        return committed_children(self.spark, f"{self.root}/files", prefix="load-")
 
     def committed_loads(self) -> list[str]:
-        jvm, fs = self._fs()
-        files = jvm.org.apache.hadoop.fs.Path(f"{self.root}/files")
-        if not fs.exists(files):
-            return []
-        out = []
-        for st in fs.listStatus(files):
-            name = st.getPath().getName()
-            if name.startswith("load=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(name[5:])
-        return sorted(out)
+        """Ids of the loads that completed."""
+        return sorted(self._committed())
 
     def _read(self, part: str, schema: str, exclude: str | None = None) -> DataFrame:
-        loads = [x for x in self.committed_loads() if x != exclude]
-        if not loads:
+        folders = [name for load_id, name in sorted(self._committed().items()) if load_id != exclude]
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.root}/{part}/load={x}" for x in loads]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{part}/{name}" for name in folders])
 
     def loaded_files(self, exclude: str | None = None) -> DataFrame:
         """Files taken in by committed loads, other than ``exclude`` (a load being replayed)."""
@@ -151,6 +143,8 @@ class PointFileLoader:
 
     def load(self, lines: DataFrame, load_id: str | None = None) -> str | None:
         """Take in every line of files not loaded before; returns the load id, or None if nothing new."""
+        if load_id is not None and load_id in self._committed():
+            return load_id
         firsts = first_delivery(lines)
         known = self.loaded_files(exclude=load_id).groupBy("file_name").agg(F.min("received_at").alias("_first"))
         # Lines of a file's first delivery are taken even when they arrive over several loads;
@@ -174,15 +168,18 @@ class PointFileLoader:
                 return None
             if load_id is None:
                 load_id = hashlib.sha256(f"{digest['n']}:{digest['h']}".encode()).hexdigest()[:16]
+                if load_id in self._committed():
+                    return load_id
+            folder = f"load-{load_id}.{new_attempt()}"
             parsed = parse_lines(new)
             parsed.where(~F.col("skip") & F.col("reason").isNull()).select(
                 "pid", "points", "file_name", F.col("line_no").cast("int"), F.col("received_at").cast("timestamp_ntz")
-            ).write.mode("overwrite").parquet(f"{self.root}/points/load={load_id}")
+            ).write.mode("errorifexists").parquet(f"{self.root}/points/{folder}")
             parsed.where(F.col("reason").isNotNull()).select(
                 "file_name", F.col("line_no").cast("int"), "line", "reason", F.col("received_at").cast("timestamp_ntz")
-            ).write.mode("overwrite").parquet(f"{self.root}/quarantine/load={load_id}")
-            files.select("file_name", F.col("received_at").cast("timestamp_ntz")).write.mode("overwrite").parquet(
-                f"{self.root}/files/load={load_id}")
+            ).write.mode("errorifexists").parquet(f"{self.root}/quarantine/{folder}")
+            files.select("file_name", F.col("received_at").cast("timestamp_ntz")).write.mode("errorifexists").parquet(
+                f"{self.root}/files/{folder}")
             return load_id
         finally:
             new.unpersist()

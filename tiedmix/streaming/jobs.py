@@ -1,11 +1,11 @@
 """Structured Streaming jobs over arriving point, line and membership files.
 
 Stateless jobs append to parquet file sinks, whose commit log makes them exactly-once across
-restarts; jobs with two outputs read each micro-batch once and write both to per-batch folders
-with overwrite, so a replayed batch replaces its own output. Stateful jobs keep small
+restarts; jobs with two outputs read each micro-batch once and write both to write-once
+per-batch folders committed by a marker, so a replayed batch is counted once. Stateful jobs keep small
 sufficient statistics in Spark's state store (a streaming groupBy over the same per-batch
-partial sums the batch jobs use) and write the whole, small aggregate after every micro-batch,
-replacing the previous snapshot, so a replayed batch rewrites rather than adds. Nothing is
+partial sums the batch jobs use) and write the whole, small aggregate after every micro-batch
+to a new snapshot folder; the latest committed snapshot is the result. Nothing is deleted. Nothing is
 dropped for lateness: no job uses a watermark, because every row must count.
 
 Every job takes a streaming source folder, the source schema, and a folder for its sinks and
@@ -25,6 +25,7 @@ from tiedmix.functions.vectors import has_no_null, is_usable, point_status, usab
 from tiedmix.model import MixtureModel
 from tiedmix.operators.em import GroupStats, objective
 from tiedmix.operators.scoring import membership_column
+from tiedmix.sources.tables import committed_children, new_attempt
 from tiedmix.sources.text import PointFileLoader
 
 STATS_AGG_SCHEMA = "g int, j int, pos int, v double, lo double, hi double"
@@ -61,27 +62,48 @@ def _split_sink(stream: DataFrame, outputs: dict, out: str, name: str, once: boo
     """One streaming query writing several outputs of each micro-batch.
 
     ``outputs`` maps an output name to a function of the batch DataFrame. The batch is read
-    once (kept for the writes), and every output goes to ``out/<output>/batch-<id>`` with
-    overwrite, so a batch replayed after a failure replaces its own folders: exactly once.
+    once (kept for the writes); every output goes to ``out/<output>/batch-<id>.<attempt>``,
+    written once, and ``out/_commits/<name>/batch-<id>.<attempt>`` is written last. A batch
+    found committed is skipped when replayed; readers take one committed attempt per batch, so
+    each row counts exactly once and nothing is deleted.
     """
+    spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        key = f"{batch_id:09d}"
+        if key in committed_children(spark, f"{out}/_commits/{name}", prefix="batch-"):
+            return
+        folder = f"batch-{key}.{new_attempt()}"
         batch = batch.persist()
         try:
             for label, fn in outputs.items():
-                fn(batch).write.mode("overwrite").parquet(f"{out}/{label}/batch-{batch_id:09d}")
+                fn(batch).write.mode("errorifexists").parquet(f"{out}/{label}/{folder}")
         finally:
             batch.unpersist()
+        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("errorifexists").parquet(
+            f"{out}/_commits/{name}/{folder}")
 
     q = _start(stream.writeStream.foreachBatch(write), f"{out}/_checkpoints/{name}", once)
     return _run([q], once)
 
 
-def read_output(spark: SparkSession, out: str, label: str, schema) -> DataFrame:
-    """All batches of one output of a split sink."""
-    if not _exists(spark, f"{out}/{label}"):
+def read_output(spark: SparkSession, out: str, label: str, schema, name: str | None = None) -> DataFrame:
+    """All committed batches of one output of a split sink (``name`` defaults to the sink's only name)."""
+    commits = f"{out}/_commits"
+    names = [name] if name else (_child_names(spark, commits) if _exists(spark, commits) else [])
+    folders = []
+    for n in names:
+        folders += sorted(committed_children(spark, f"{commits}/{n}", prefix="batch-").values())
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{out}/{label}/batch-*")
+    return spark.read.schema(schema).parquet(*[f"{out}/{label}/{f}" for f in folders])
+
+
+def _child_names(spark: SparkSession, folder: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
 
 
 def stream_memberships(stream: DataFrame, model: MixtureModel, space: str, dim: int, out: str,
@@ -155,18 +177,30 @@ def stream_load_point_lines(stream: DataFrame, out: str, once: bool = True) -> D
 
 def _stats_stream(stats: DataFrame, out: str, name: str, once: bool):
     """Keep running sums of the kernel vectors in the state store, one cell per position, and
-    snapshot the whole small table after each micro-batch."""
+    write the whole small table after each micro-batch to its own write-once folder; the latest
+    committed snapshot is the result."""
     cells = stats.select("g", "j", F.posexplode("v").alias("pos", "val"))
     agg = cells.groupBy("g", "j", "pos").agg(F.sum("val").alias("v"), F.min("val").alias("lo"),
                                              F.max("val").alias("hi"))
     path = f"{out}/{name}"
+    _snapshots(agg, path, f"{out}/_checkpoints/{name}", once)
+    return path
+
 
+def _snapshots(agg: DataFrame, path: str, checkpoint: str, once: bool) -> None:
     def snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        key = f"{batch_id:09d}"
+        if key in committed_children(batch.sparkSession, path, prefix="snapshot-"):
+            return
+        batch.write.mode("errorifexists").parquet(f"{path}/snapshot-{key}.{new_attempt()}")
 
-    q = _start(agg.writeStream.outputMode("complete").foreachBatch(snapshot), f"{out}/_checkpoints/{name}", once)
+    q = _start(agg.writeStream.outputMode("complete").foreachBatch(snapshot), checkpoint, once)
     _run([q], once)
-    return path
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> str | None:
+    done = committed_children(spark, path, prefix="snapshot-")
+    return f"{path}/{done[max(done)]}" if done else None
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -176,9 +210,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _read_stats(spark: SparkSession, path: str, dims: dict) -> dict[int, GroupStats]:
-    if not _exists(spark, path):
+    latest = _latest_snapshot(spark, path)
+    if latest is None:
         return {}
-    rows = spark.read.schema(STATS_AGG_SCHEMA).parquet(path).collect()
+    rows = spark.read.schema(STATS_AGG_SCHEMA).parquet(latest).collect()
     cells: dict[tuple, dict] = {}
     k_range: dict[int, tuple] = {}
     for r in rows:
@@ -249,15 +284,11 @@ def stream_cluster_means(stream: DataFrame, dims: dict, out: str, once: bool = T
     cells = rows.select("space", "cluster_id", F.posexplode("points").alias("pos", "val"))
     agg = cells.groupBy("space", "cluster_id", "pos").agg(F.sum("val").alias("total"), F.count(F.lit(1)).alias("n"))
     path = f"{out}/mean_cells"
-
-    def snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    _run([_start(agg.writeStream.outputMode("complete").foreachBatch(snapshot), f"{out}/_checkpoints/means", once)],
-         once)
-    if not _exists(spark, path):
+    _snapshots(agg, path, f"{out}/_checkpoints/means", once)
+    latest = _latest_snapshot(spark, path)
+    if latest is None:
         return spark.createDataFrame([], "space string, cluster_id int, n_points bigint, cluster_avg array<double>")
-    snap = spark.read.parquet(path)
+    snap = spark.read.parquet(latest)
     return snap.groupBy("space", "cluster_id").agg(
         F.max("n").cast("bigint").alias("n_points"),
         F.transform(F.array_sort(F.collect_list(F.struct("pos", (F.col("total") / F.col("n")).alias("m")))),
