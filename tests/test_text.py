@@ -77,3 +77,25 @@ def test_split_delivery_over_two_loads_keeps_all_lines(spark, scratch):
     loader.load(frame(spark, [("a", 1, "1 | {1}", T0)]))
     loader.load(frame(spark, [("a", 2, "2 | {2}", T0), ("a", 1, "1 | {1}", T1)], first_id=5))
     assert sorted(r["line_no"] for r in loader.points().collect()) == [1, 2]
+
+
+def test_formatted_points_read_back_exactly(spark):
+    import random
+
+    rng = random.Random(11)
+    blanks = ["", " ", "  ", "\t", " \t "]
+    rows, expected = [], {}
+    for n in range(1, 301):
+        pid = rng.randint(-10**15, 10**15)
+        values = [rng.choice([0.0, 1.0, -2.5, 1e-7, 123456.789, -0.001]) * rng.random() * 10 ** rng.randint(-3, 6)
+                  for _ in range(rng.randint(0, 6))]
+        tokens = [rng.choice([repr(v), f"{v:.17e}", f"{v:.17g}"]) for v in values]
+        sep = rng.choice(blanks)
+        line = (rng.choice(blanks) + str(pid) + rng.choice(blanks) + "|" + rng.choice(blanks) + "{"
+                + ("," + sep).join(sep + t for t in tokens) + rng.choice(blanks) * bool(tokens) + "}" + rng.choice(blanks))
+        rows.append(("roundtrip.txt", n, line, T0))
+        expected[n] = (pid, values)
+    good, bad = text.read_points(frame(spark, rows))
+    assert bad.count() == 0
+    got = {r["line_no"]: (r["pid"], r["points"]) for r in good.collect()}
+    assert got == expected
