@@ -75,3 +75,20 @@ def test_long_form(table):
     ragged_means = [r for r in rows if r["model_name"] == "ragged" and r["parameter"] == "mean"]
     assert len(ragged_means) == 3
     assert not [r for r in rows if r["model_name"] == "nullcov" and r["parameter"] == "covariance"]
+
+
+def test_score_points_writes_unique_row_ids(spark, data_dir, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tiedmix.plans import mixture_jobs
+    from tiedmix.plans.common import space_points
+
+    root = os.path.join(data_dir, "sf0.001")
+    table = mixture_jobs.score_points(spark, root, out_dir=scratch)
+    n = space_points(spark, root, "probe2").count()
+    assert table.count() == n == table.select("row_id").distinct().count()
+    scored = {r["pid"]: r["cluster_membership"] for r in mixture_jobs.gmm_memberships(spark, root).collect()}
+    for r in table.where(F.col("cluster_membership").isNotNull()).collect():
+        assert r["cluster_membership"] == scored[r["pid"]]
