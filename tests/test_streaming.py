@@ -146,3 +146,22 @@ def test_nearest_centroid_stream_restarts_and_equals_batch(spark, scratch):
     as_pairs = lambda df: sorted((r["pid"], r["cluster_id"]) for r in df.collect())
     assert as_pairs(got) == as_pairs(batch)
     assert 2 not in {c for _, c in as_pairs(got)}
+
+
+def test_daily_density_stream_equals_batch_across_a_restart(spark, scratch):
+    from pyspark.sql import functions as F
+
+    land, out = f"{scratch}/landing", f"{scratch}/out"
+    rows = [(i, "p", f"s{i % 3}", [float(i % 5), float(i % 7)], T + dt.timedelta(days=i % 4), T) for i in range(60)]
+    deliver(spark, land, rows[:30])
+    jobs.stream_log_density_by_source_day(jobs.read_stream(spark, land, SAMPLES), MODEL, "p", 2, out)
+    deliver(spark, land, rows[30:])
+    got = jobs.stream_log_density_by_source_day(jobs.read_stream(spark, land, SAMPLES), MODEL, "p", 2, out)
+    batch = scoring.log_density(spark.createDataFrame(rows, SAMPLES), MODEL).groupBy(
+        "source", F.to_date("measured_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("log_density").alias("m"), F.min("log_density").alias("lo"))
+    want = {(r["source"], r["day"]): (r["n"], r["m"], r["lo"]) for r in batch.collect()}
+    have = {(r["source"], r["day"]): (r["n_points"], r["mean_log_density"], r["min_log_density"]) for r in got.collect()}
+    assert want.keys() == have.keys()
+    for key, (n, m, lo) in want.items():
+        assert have[key][0] == n and have[key][1] == pytest.approx(m) and have[key][2] == pytest.approx(lo)

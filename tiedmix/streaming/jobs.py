@@ -294,3 +294,29 @@ def stream_cluster_means(stream: DataFrame, dims: dict, out: str, once: bool = T
         F.transform(F.array_sort(F.collect_list(F.struct("pos", (F.col("total") / F.col("n")).alias("m")))),
                     lambda e: e["m"]).alias("cluster_avg"),
     ).select("space", F.col("cluster_id").cast("int"), "n_points", "cluster_avg")
+
+
+def stream_log_density_by_source_day(stream: DataFrame, model: MixtureModel, space: str, dim: int, out: str,
+                                     once: bool = True) -> DataFrame:
+    """Keep the per-source, per-day log-density report of a fixed model over arriving samples.
+
+    The state store holds, per (source, measurement day), the usable row count, the summed and
+    the lowest log density; the result is the latest committed snapshot with the mean.
+    """
+    from tiedmix.operators.scoring import log_density
+
+    spark = stream.sparkSession
+    rows = stream.where((F.col("space") == space) & is_usable("points", dim)).select(
+        "source", F.to_date("measured_at").alias("day"), "points")
+    agg = log_density(rows, model).groupBy("source", "day").agg(
+        F.count(F.lit(1)).alias("n_points"), F.sum("log_density").alias("total"),
+        F.min("log_density").alias("min_log_density"))
+    path = f"{out}/density_by_day"
+    _snapshots(agg, path, f"{out}/_checkpoints/density_by_day", once)
+    latest = _latest_snapshot(spark, path)
+    schema = "source string, day date, n_points bigint, mean_log_density double, min_log_density double"
+    if latest is None:
+        return spark.createDataFrame([], schema)
+    snap = spark.read.parquet(latest)
+    return snap.select("source", "day", "n_points", (F.col("total") / F.col("n_points")).alias("mean_log_density"),
+                       "min_log_density")
