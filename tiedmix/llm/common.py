@@ -16,6 +16,9 @@ from tiedmix.session import new_run_dir
 SPACE = " \t\n\x0b\x0c\r"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 
+#: Rows of a few numbers, about 60 bytes each in memory, up to which a side of a join is sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
@@ -43,6 +46,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame) -> DataFrame:
+    """The rows, marked for broadcast if they are few; otherwise Spark shuffles both sides of a join."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def batches(rows: Iterator[tuple], schema: pa.Schema, size: int = 5000, max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     """Pack row tuples into record batches bounded in rows and, roughly, in bytes."""
     held, weight = [], 0

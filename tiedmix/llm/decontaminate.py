@@ -15,15 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiedmix.llm.common import stored, table, word_array
+from tiedmix.llm.common import small, stored, table, word_array
 
 #: Places of a ten-word window that each mask compares.
 MASKS = ((0, 1, 2, 4, 7, 9), (0, 2, 3, 5, 6, 9), (0, 1, 4, 5, 8, 9))
 SPAN = 10
 STRIDE = 4
 MIN_SHARE = 0.5
-#: Rows of numbers, about 60 bytes each in memory, up to which a side of a join is sent to every executor.
-BROADCAST_ROWS = 1_000_000
 
 
 def _words(text: Column) -> Column:
@@ -45,11 +43,6 @@ def _hashed(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """The rows, marked for broadcast if they are few; otherwise Spark shuffles both sides."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def benchmark_overlaps(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
     """One row per text and item it contains: ``doc``, ``content`` (hash of the text), ``item_id``, item length, matched words and place.
 
@@ -60,10 +53,10 @@ def benchmark_overlaps(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
     items = benchmark.select("item_id", _hashed(_words(F.col("text"))).alias("item")).distinct()
 
     seeds = _seeds(items, "item", 1).withColumnRenamed("start", "item_start")
-    seeds = _small(seeds)
+    seeds = small(seeds)
     hits = _seeds(texts.select("doc", "content", _hashed(_words(F.col("text"))).alias("w")), "w", STRIDE).join(seeds, "seed")
     aligned = hits.select(F.col("doc").alias("hit_doc"), F.col("content").alias("hit_content"), "item_id", (F.col("start") - F.col("item_start")).alias("shift")).distinct()
-    aligned = _small(stored(aligned, "benchmark-hits"))
+    aligned = small(stored(aligned, "benchmark-hits"))
 
     words = F.col("w")
     places = F.filter(F.transform("item", lambda h, i: F.when(F.get(words, i + F.col("shift")) == h, i)), lambda i: i.isNotNull())
@@ -85,7 +78,7 @@ def benchmark_overlaps(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
 def without_benchmark(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input's rows, less those whose text contains a benchmark item."""
     found = benchmark_overlaps(df, benchmark, id_col, text_col).select(F.col("doc").alias("_doc"), F.col("content").alias("_content")).distinct()
-    found = _small(stored(found, "benchmark-found"))
+    found = small(stored(found, "benchmark-found"))
     same_text = F.col("_doc").eqNullSafe(F.col(id_col).cast("long")) & (F.col("_content") == F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
     return df.join(found, same_text, "left_anti")
 

@@ -151,6 +151,13 @@ def drop_repeated_lines(
     )
 
 
+def with_lines_removed(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
+    """The input's rows and columns with shared lines taken out of the text and its length, if there is one, counted anew."""
+    kept = drop_repeated_lines(df, id_col, text_col)
+    new = {text_col: F.col("kept_text"), length_col: F.length("kept_text").cast("long")}
+    return kept.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in df.columns])
+
+
 def document_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Line counts and the digest of what stays of every document."""
     kept = drop_repeated_lines(table(spark, sf_dir, "documents").select("doc_id", "text"))

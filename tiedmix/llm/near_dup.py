@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiedmix.llm.common import batches, stored, table
+from tiedmix.llm.common import batches, small, stored, table
 from tiedmix.llm.components import connected_components
 
 WIDTH = 5
@@ -198,6 +198,12 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
 
+def without_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The input's rows, with only the smallest id of each group of near duplicates."""
+    dropped = near_duplicates(df, id_col, text_col).filter("doc > component").select(F.col("doc").alias("_dropped")).distinct()
+    return df.join(small(stored(dropped, "near-dup")), F.col(id_col) == F.col("_dropped"), "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shingle count, component and whether it stays, for every document."""
     found = near_duplicates(table(spark, sf_dir, "documents"))

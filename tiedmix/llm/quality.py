@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiedmix.llm.common import SPACE, SPACE_PATTERN, table, word_array
+from tiedmix.llm.common import SPACE, SPACE_PATTERN, stored, table, word_array
 
 SYMBOLS = r"[#*$%&|<>]"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -116,9 +116,10 @@ def ablation(ledger: DataFrame, policy: str) -> DataFrame:
 
 
 def filter_by_policy(df: DataFrame, policy: str = "v1", text_col: str = "text") -> DataFrame:
-    """Rows whose text passes the policy, with the input's own columns."""
+    """Rows whose text passes the policy, with the input's own columns; reads them from a stored ledger."""
     row = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row")
     ledger = rule_ledger(df.select(row, F.col(text_col).alias("_text")), "_text")
+    ledger = stored(ledger.select("_row", "failed_rules"), "quality-ledger")
     return ledger.filter(passes(policy)).select("_row.*")
 
 
