@@ -36,7 +36,7 @@ def _seeds(df: DataFrame, hashes: str, stride: int) -> DataFrame:
     # The outer form: Spark would otherwise compute the array once more to filter out empty ones.
     windows = df.select(*[c for c in df.columns if c != hashes], F.posexplode_outer(slices).alias("no", "window"))
     masked = [F.xxhash64(F.lit(no), *[F.get("window", F.lit(p)) for p in places]) for no, places in enumerate(MASKS)]
-    return windows.withColumn("start", F.col("no") * stride).withColumn("seed", F.explode(F.array(*masked))).drop("no", "window")
+    return windows.withColumn("start", F.col("no") * stride).withColumn("seed", F.explode_outer(F.when(F.col("window").isNotNull(), F.array(*masked)))).drop("no", "window")
 
 
 def _hashed(words: Column) -> Column:
