@@ -58,3 +58,14 @@ def test_changed_arguments_do_not_reuse_state(spark, data, scratch):
         em.train(pts, start, max_iterations=2, reg=1e-3, store_path=state, input_key="k")
     fresh = em.train(pts, start, max_iterations=2, reg=1e-3, store_path=state, input_key="k", on_mismatch="restart")
     assert fresh.num_iterations == 2
+
+
+def test_replaced_input_file_does_not_reuse_state(spark, data, scratch):
+    from tiedmix.sources.tables import table_state
+
+    pts, _ = data
+    pts.write.parquet(f"{scratch}/samples")
+    before = table_state(spark.read.parquet(f"{scratch}/samples"))
+    assert table_state(spark.read.parquet(f"{scratch}/samples")) == before
+    pts.limit(5).write.mode("overwrite").parquet(f"{scratch}/samples")
+    assert table_state(spark.read.parquet(f"{scratch}/samples")) != before

@@ -99,3 +99,9 @@ def test_formatted_points_read_back_exactly(spark):
     assert bad.count() == 0
     got = {r["line_no"]: (r["pid"], r["points"]) for r in good.collect()}
     assert got == expected
+
+
+def test_carriage_returns_and_signed_infinity_are_rejected(spark):
+    lines = spark.createDataFrame([("1 | {1.0}\r",), ("2 | {+Infinity}",), ("3 | {-Infinity, Infinity}",)], "line string")
+    reasons = [r.reason for r in text.parse_lines(lines).orderBy("line").collect()]
+    assert reasons == ["bad_layout", "bad_token", None]

@@ -116,9 +116,10 @@ def collect_stats(df: DataFrame, kernel, dims: dict, cells: int | None = None,
         from pyspark.ml.functions import array_to_vector
         from pyspark.ml.stat import Summarizer
 
+        clusters = F.when(F.col("j") == -1, F.get("v", F.lit(2)))
         rows = partial.groupBy("g", "j").agg(
             Summarizer.sum(array_to_vector("v")).alias("v"),
-            F.min(F.col("v")[2]).alias("lo"), F.max(F.col("v")[2]).alias("hi"),
+            F.min(clusters).alias("lo"), F.max(clusters).alias("hi"),
         ).collect()
         for r in rows:
             sums[(r["g"], r["j"])] = r["v"].toArray()
@@ -128,14 +129,17 @@ def collect_stats(df: DataFrame, kernel, dims: dict, cells: int | None = None,
 
 
 def _assemble(sums: dict, k_range: dict, dims: dict) -> dict[int, GroupStats]:
+    by_group: dict[int, dict] = {}
+    for (g, j), v in sums.items():
+        if j >= 0:
+            by_group.setdefault(g, {})[j] = v
     out = {}
     for g, (lo, hi) in k_range.items():
         if lo != hi:
             raise ValueError("cluster_membership lengths differ within a group")
         scalars = sums[(g, -1)].copy()
         scalars[2] = hi
-        comps = {j: v for (gg, j), v in sums.items() if gg == g and j >= 0}
-        n, obs, changed, _, N, s_, T = kernels.unpack_stats(scalars, comps, dims[g])
+        n, obs, changed, _, N, s_, T = kernels.unpack_stats(scalars, by_group.get(g, {}), dims[g])
         out[g] = GroupStats(n, obs, changed, N, s_, T)
     return out
 

@@ -17,8 +17,9 @@ from tiedmix.operators.points import usable_points
 from tiedmix.plans.common import (TRAIN_SCHEMA, START_SCHEMA, layout, named_model, read, run_dir,
                                   space_points, write_rows)
 from tiedmix.plans.model_jobs import init_models_from_labels, kmeans_start
-from tiedmix.session import shared_dir
+from tiedmix.session import shared_dir, table_path
 from tiedmix.sources.models import load_model
+from tiedmix.sources.tables import table_state
 from tiedmix.sources.text import PointFileLoader
 
 DEFAULT_SPACE = "probe2"
@@ -84,7 +85,7 @@ def gmm_train_restart(spark: SparkSession, root: str, space: str = DEFAULT_SPACE
     state = state_dir or f"{shared_dir(spark).rstrip('/')}/tiedmix-train-state/{key}"
     res = em.train(space_points(spark, root, space), model, max_iterations=max_iterations, tolerance=tolerance,
                    reg=reg, store_path=f"{state}/iterations", on_mismatch=on_mismatch, on_iteration=on_iteration,
-                   input_key=f"{root}|samples|space={space}")
+                   input_key=f"{root}|samples|space={space}|{table_state(spark.read.parquet(table_path(root, 'samples')))}")
     return _store_result(spark, res, output_table or f"{run_dir(spark, 'gmm_train_restart', None)}/learnt_model",
                          overwrite)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -85,3 +86,10 @@ def committed_children(spark: SparkSession, folder: str, prefix: str = "") -> di
         if key not in chosen or name < chosen[key]:
             chosen[key] = name
     return chosen
+
+
+def table_state(df: DataFrame) -> str:
+    """A digest of a table's files by name, size and time of change, to notice that its data changed."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    count, digest = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{count}:{digest}"

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from tiedmix.sources.tables import committed_children, new_attempt
 
 # Regular expressions of the line format.
-LINE_PATTERN = r"^(-?[0-9]+)[ \t]*\|[ \t]*\{(.*)\}$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-WORD_PATTERN = r"(?i)^(null|nan|[+-]?infinity)$"
-BLANKS = r"^[ \t]+|[ \t]+$"
+LINE_PATTERN = r"^(-?[0-9]+)[ \t]*\|[ \t]*\{(.*)\}\z"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+WORD_PATTERN = r"(?i)^(null|nan|-?infinity)\z"
+BLANKS = r"^[ \t]+|[ \t]+\z"
 
 REJECT_REASONS = ("non_ascii", "bad_layout", "bad_id", "bad_token")
 
@@ -39,7 +39,7 @@ def _token_value(t: Column) -> Column:
     return (
         F.when(u == "NULL", F.lit(None).cast("double"))
         .when(u == "NAN", F.lit(float("nan")))
-        .when(u.isin("INFINITY", "+INFINITY"), F.lit(float("inf")))
+        .when(u == "INFINITY", F.lit(float("inf")))
         .when(u == "-INFINITY", F.lit(float("-inf")))
         .otherwise(t.cast("double"))
     )
