@@ -32,7 +32,7 @@ BATCH = 4096
 RATE = 0.1
 FIRST_SQUARES = 1e-6  # keeps the first steps short
 #: Most frequent words whose counts every task holds; counts of the others are joined.
-HELD_WORDS = 1 << 18
+HELD_WORDS = 1 << 17
 SMOOTHING = 0.1
 END = b""
 
