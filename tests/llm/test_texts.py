@@ -38,6 +38,9 @@ def test_tokens_equal_those_of_the_whole_text(spark):
 
 def test_repeated_bytes(spark):
     rows = documents(5, 30)
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows += [(100 + i, f"{i} {passage[i:]} {i}") for i in range(12)]
+    rows += [(120, "ab" * 200), (121, f"{passage}{passage}"), (122, "x" + "ab" * 60), (123, "é" * 70)]
     seen, expected = set(), {}
     for doc, text in rows:
         data = (text or "").encode()
@@ -48,6 +51,9 @@ def test_repeated_bytes(spark):
             seen.add(data[i : i + 100])
         expected[doc] = bytes(b for i, b in enumerate(data) if i not in gone)
     assert {r.id: bytes(r.kept) for r in repeats.remove_repeats(frame(spark, rows)).collect()} == expected
+    own = "".join(chr(200 + i) for i in range(150))
+    again = repeats.remove_repeats(frame(spark, [(1, own), (1, own), (None, own)])).collect()
+    assert [(r.id, r.n_removed) for r in sorted(again, key=lambda r: r.n_removed)] == [(1, 0), (1, 0), (None, 300)]
 
 
 def test_language_model_learns_word_order(spark):

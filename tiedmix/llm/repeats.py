@@ -4,13 +4,19 @@ Suffixes are ordered by names, as in the difference-cover construction of suffix
 three bytes, then for three names, and so on, until two names cover 100 bytes. Names are 64-bit
 fingerprints, so each task can recurse on its own texts and equal strings have equal names everywhere.
 
-Most suffixes begin no repeat and are never shuffled. Of all names of 27 bytes inside 100 bytes the smallest is
-sampled; equal strings sample the same name. Only suffixes around samples that occur twice in the corpus are
-sorted by name, and next to each other all but the earliest of equal ones are marked. Later copies of whole texts
-are settled before that.
+Few suffixes are shuffled one by one. Of all names of 54 bytes inside 100 bytes the smallest is sampled; equal
+strings sample the same name. Neighbouring suffixes with the same sample form a run, and only runs whose sample
+occurs twice in the corpus are compared:
+
+1. A run that equals an earlier one in full is a repeat from end to end.
+2. Where a sample has different runs, as at the edges of a shared passage, the suffixes of the first run of each kind
+   are compared by name. Later runs of a kind are settled by step 1, so no repeat is missed.
+
+Each task settles the repeats among its own rows and shuffles only the earliest row of each name, so a passage that
+a third of all texts share puts no more rows into one task than there are tasks. Later copies of whole texts are settled before that.
 
 Null and empty texts have no bytes. Documents come in the order of their ids, rows without an id last; rows of
-equal id come in the order of a hash of their text. Strings are judged on the input, not on what is left.
+equal id come in the order of a hash of their text, and rows equal in both count as one document. Strings are judged on the input, not on what is left.
 """
 
 from __future__ import annotations
@@ -25,13 +31,14 @@ from pyspark.sql import functions as F
 from tiedmix.llm.common import batches, small, stored, table
 
 LENGTH = 100
-SAMPLED = 27
-#: Bits of the map of repeated samples that every task holds; more samples than that cost time, not results.
+SAMPLED = 54
+#: Bits of each map of keys that every task holds; more keys than that cost time, not results.
 SLOTS = 1 << 27
 CHUNK = 1 << 19
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
-_SUFFIXES = "name long, doc long, content long, start int"
+_ORDER = ("name", "doc", "content", "start")
+_PLACES = "doc long, content long, start int, length int"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -40,14 +47,14 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def suffix_names(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Names of the 27 and of the 100 bytes that begin at each place of a text of at least 100 bytes."""
+    """Names of the 54 and of the 100 bytes that begin at each place of a text of at least 100 bytes."""
     names, width, sampled = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), 1, None
     while width < 81:
         size = len(names) - 2 * width
         names = _mixed(names[:size] * _FACTORS[0] + names[width : width + size] * _FACTORS[1] + names[2 * width :] * _FACTORS[2])
         width *= 3
-        if width == SAMPLED:
-            sampled = names
+        if 2 * width == SAMPLED:
+            sampled = _mixed(names[:-width] * _FACTORS[0] + names[width:] * _FACTORS[1])
     size = len(text) - LENGTH + 1
     return sampled, _mixed(names[:size] * _FACTORS[0] + names[LENGTH - 81 :][:size])
 
@@ -81,58 +88,132 @@ def _sample(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["sample"])
 
 
-def _slots(names: np.ndarray) -> np.ndarray:
-    return (_mixed(names) & np.uint64(SLOTS - 1)).astype(np.int64)
+def runs_of(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Names of all suffixes of a text, and the first suffix, length, sample and name of each run of them.
+
+    A run has at most 100 suffixes, so the names of its first and last one stand for all its bytes.
+    """
+    sampled, names = suffix_names(text)
+    smallest = _smallest_inside(sampled)
+    changes = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
+    since = np.arange(len(names)) - np.repeat(changes, np.diff(changes, append=len(names)))
+    starts = np.flatnonzero(since % LENGTH == 0)
+    lengths = np.diff(starts, append=len(names))
+    run_names = _mixed(names[starts] * _FACTORS[0] + names[starts + lengths - 1] * _FACTORS[1] + lengths.astype(np.uint64))
+    return names, starts, lengths, smallest[starts], run_names
+
+
+def _repeats_inside(names: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Runs with a suffix that occurs again among the given ones, perhaps in the same run."""
+    ordered = np.sort(names)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    return np.logical_or.reduceat(np.isin(names, twice), np.cumsum(lengths) - lengths) if len(twice) else np.zeros(len(lengths), bool)
+
+
+def _slots(*key: np.ndarray | int) -> np.ndarray:
+    parts = (np.atleast_1d(k).astype(np.uint64) * factor for k, factor in zip(key, _FACTORS, strict=False))
+    return (_mixed(sum(parts)) & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
 def _bit_map(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bits = np.zeros(SLOTS // 8, np.uint8)
     for batch in parts:
-        at = _slots(batch.column(0).to_numpy().view(np.uint64))
+        at = _slots(*(column.to_numpy() for column in batch.columns))
         np.bitwise_or.at(bits, at >> 3, (128 >> (at & 7)).astype(np.uint8))
     chunks = bits.reshape(-1, CHUNK)
     yield from batches(((i, c.tobytes()) for i, c in enumerate(chunks) if c.any()), pa.schema([("chunk", pa.int32()), ("bits", pa.binary())]), size=8)
 
 
-def _suffixes(shared):
+def _shared_map(keys: DataFrame):
+    """A broadcast map of ``SLOTS`` bits that has every key, a row of up to three integers, and few others."""
+    merged = bytearray(SLOTS // 8)
+    for row in keys.coalesce(6).mapInArrow(_bit_map, "chunk int, bits binary").toLocalIterator():
+        at = slice(row.chunk * CHUNK, (row.chunk + 1) * CHUNK)
+        merged[at] = (np.frombuffer(merged[at], np.uint8) | np.frombuffer(row.bits, np.uint8)).tobytes()
+    return keys.sparkSession.sparkContext.broadcast(bytes(merged))
+
+
+def _has(shared, *key: np.ndarray | int) -> np.ndarray:
+    at = _slots(*key)
+    return (np.frombuffer(shared.value, np.uint8)[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+
+
+def _long_texts(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
+    for batch in parts:
+        for doc, content, text in zip(*(batch.column(c).to_pylist() for c in ("doc", "content")), batch.column("text").cast(pa.binary()), strict=True):
+            text = text.as_py()
+            if len(text) >= LENGTH:
+                yield doc, content, text
+
+
+def _rows(doc: int, content: int, **columns: np.ndarray) -> pa.RecordBatch:
+    size = len(columns["start"])
+    arrays = {"doc": np.full(size, doc, np.int64), "content": np.full(size, content, np.int64)} | columns
+    types = {"start": np.int32, "length": np.int32, "inside": bool}
+    return pa.RecordBatch.from_pydict({k: pa.array(v.astype(types.get(k, np.int64))) for k, v in arrays.items()})
+
+
+def _runs(repeated_samples):
+    def runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc, content, text in _long_texts(parts):
+            names, starts, lengths, samples, run_names = runs_of(text)
+            at = _has(repeated_samples, samples)
+            if at.any():
+                inside = _repeats_inside(names[np.repeat(at, lengths)], lengths[at])
+                yield _rows(doc, content, start=starts[at], length=lengths[at], name=run_names[at], sample=samples[at], inside=inside)
+
+    return runs
+
+
+def _suffixes(open_runs):
     def suffixes(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeated = np.frombuffer(shared.value, np.uint8)
-        for batch in parts:
-            for doc, content, text in zip(batch.column("doc").to_pylist(), batch.column("content").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
-                if len(text) < LENGTH:
-                    continue
-                sampled, names = suffix_names(text)
-                at = _slots(_smallest_inside(sampled))
-                starts = np.flatnonzero((repeated[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1)
-                if len(starts):
-                    same = [pa.array(np.full(len(starts), v, np.int64)) for v in (doc, content)]
-                    yield pa.RecordBatch.from_arrays([pa.array(names[starts].view(np.int64)), *same, pa.array(starts.astype(np.int32))], names=["name", "doc", "content", "start"])
+        for doc, content, text in _long_texts(parts):
+            names, starts, lengths, _, run_names = runs_of(text)
+            at = np.flatnonzero(np.repeat(_has(open_runs, run_names, doc, starts), lengths))
+            if len(at):
+                yield _rows(doc, content, start=at, length=np.ones(len(at)), name=names[at])
 
     return suffixes
 
 
-def _later_ones(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by name and place, those whose name equals the one before."""
-    last = None
+def _mark_later(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark rows, sorted by name and place, whose name an earlier place has; the same place given twice is one."""
+    first = None
     for batch in parts:
-        names = batch.column("name").to_numpy()
-        if len(names):
-            later = np.concatenate([[names[0] == last], names[1:] == names[:-1]])
-            last = names[-1]
-            yield batch.filter(pa.array(later)).select(["doc", "content", "start"])
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in _ORDER])
+        if first is not None:
+            keys = np.concatenate([first, keys], axis=1)
+        begins = np.concatenate([[True], keys[0, 1:] != keys[0, :-1]])
+        firsts = keys[:, np.flatnonzero(begins)[np.cumsum(begins) - 1]]
+        later = (keys != firsts).any(axis=0)[-batch.num_rows :]
+        first = firsts[:, -1:]
+        yield batch.set_column(batch.schema.get_field_index("later"), "later", pa.array(later))
+
+
+def _with_later(places: DataFrame, job: str) -> DataFrame:
+    """Places with ``later`` set where an earlier one has the same name."""
+    schema = places.withColumn("later", F.lit(False)).schema
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("later", F.lit(False)).sortWithinPartitions(*_ORDER).mapInArrow(_mark_later, schema)
+
+    own = stored(marked(places), job)
+    return own.filter("later").unionByName(marked(own.filter("not later").repartition("name")))
 
 
 def _cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         for batch in parts:
-            columns = (batch.column(c).to_pylist() for c in ("id", "is_copy", "starts"))
-            for key, is_copy, starts, text in zip(*columns, batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
+            columns = (batch.column(c).to_pylist() for c in ("id", "is_copy", "runs"))
+            for key, is_copy, runs, text in zip(*columns, batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
                 steps = np.zeros(len(text) + 1, np.int32)
                 if is_copy and len(text) >= LENGTH:
-                    starts = range(len(text) - LENGTH + 1)
-                at = np.unique(np.array(starts if starts is not None else [], np.int64))
-                steps[at] += 1
-                steps[at + LENGTH] -= 1
+                    runs = [0, len(text) - LENGTH + 1]
+                starts, lengths = np.array(runs or [], np.int64).reshape(-1, 2).T
+                np.add.at(steps, starts, 1)
+                np.add.at(steps, starts + lengths + LENGTH - 1, -1)
                 removed = np.cumsum(steps[:-1]) > 0
                 spans = int(np.count_nonzero(np.diff(removed, prepend=False) & removed))
                 yield key, len(text), int(removed.sum()), spans, np.frombuffer(text, np.uint8)[~removed].tobytes()
@@ -143,7 +224,6 @@ def _cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: ``id``, byte counts, number of removed runs and the bytes ``kept``."""
-    spark = df.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     own = F.col(id_col).cast("long")
     texts = df.select(own.alias("id"), F.coalesce(own, F.lit((1 << 63) - 1)).alias("doc"), F.xxhash64(text).alias("content"), text.alias("text"))
@@ -152,17 +232,18 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     singles = texts.filter("not is_copy")
 
     samples = singles.select("text").mapInArrow(_sample, "sample long").groupBy("sample").count().filter("count > 1").select("sample")
-    merged = bytearray(SLOTS // 8)
-    for row in samples.coalesce(6).mapInArrow(_bit_map, "chunk int, bits binary").toLocalIterator():
-        at = slice(row.chunk * CHUNK, (row.chunk + 1) * CHUNK)
-        merged[at] = (np.frombuffer(merged[at], np.uint8) | np.frombuffer(row.bits, np.uint8)).tobytes()
-    shared = spark.sparkContext.broadcast(bytes(merged))
-
-    suffixes = singles.select("doc", "content", "text").mapInArrow(_suffixes(shared), _SUFFIXES)
-    ordered = suffixes.repartition("name").sortWithinPartitions("name", "doc", "content", "start")
-    later = ordered.mapInArrow(_later_ones, "doc long, content long, start int")
-    starts = later.groupBy("doc", "content").agg(F.collect_list("start").alias("starts"))
-    return texts.join(starts, ["doc", "content"], "left").select("id", "is_copy", "starts", "text").mapInArrow(
+    located = singles.select("doc", "content", "text")
+    runs = located.mapInArrow(_runs(_shared_map(samples)), f"{_PLACES}, name long, sample long, inside boolean")
+    runs = stored(_with_later(runs, "repeated-runs"), "kinds-of-runs")
+
+    kinds = runs.filter("not later")
+    mixed = kinds.groupBy("sample").agg(F.count(F.lit(1)).alias("n"), F.max("inside").alias("inside")).filter("n > 1 or inside")
+    open_runs = kinds.join(mixed.select("sample"), "sample", "left_semi").select("name", "doc", F.col("start").cast("long").alias("start"))
+    suffixes = _with_later(located.mapInArrow(_suffixes(_shared_map(open_runs)), f"{_PLACES}, name long"), "suffixes")
+
+    later = runs.select(suffixes.columns).unionByName(suffixes).filter("later")
+    later = later.groupBy("doc", "content").agg(F.flatten(F.collect_list(F.array("start", "length"))).alias("runs"))
+    return texts.join(later, ["doc", "content"], "left").select("id", "is_copy", "runs", "text").mapInArrow(
         _cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
