@@ -5,7 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from tiedmix.model import MixtureModel, SingularCovarianceError
+from tiedmix.operators import em
 from tiedmix.plans.train_jobs import gmm_train_tables
+from tiedmix.sources.tables import open_table
 
 
 @pytest.fixture
@@ -29,7 +32,22 @@ def test_trains_and_stores_all_fields(spark, tables):
     assert row["num_iterations"] >= 2 and sum(row["weight_vector"]) == pytest.approx(1.0)
     with pytest.raises(ValueError, match="exists"):
         gmm_train_tables(spark, f"{tables}/points", "points", f"{tables}/model", f"{tables}/learnt", 2)
-    gmm_train_tables(spark, f"{tables}/points", "points", f"{tables}/model", f"{tables}/learnt", 2, overwrite=True)
+    again = gmm_train_tables(spark, f"{tables}/points", "points", f"{tables}/model", f"{tables}/learnt", 2, max_iterations=1, overwrite=True)
+    assert again.first()["num_iterations"] == open_table(spark, f"{tables}/learnt").first()["num_iterations"] == 1
+
+
+def test_existing_output_is_refused_before_training(spark, tables, monkeypatch):
+    monkeypatch.setattr(em, "train", lambda *a, **kw: pytest.fail("points were read"))
+    with pytest.raises(ValueError, match="exists"):
+        gmm_train_tables(spark, f"{tables}/points", "points", f"{tables}/model", f"{tables}/two_models", 2)
+
+
+def test_one_step_on_too_few_rows_fails(spark):
+    model = MixtureModel(np.array([0.5, 0.5]), np.array([[0.0, 0.0], [1.0, 1.0]]), np.eye(2))
+    for seed in range(3):
+        rows = [([float(v) for v in x],) for x in np.random.default_rng(seed).normal(size=(2, 2))]
+        with pytest.raises(SingularCovarianceError):
+            em.em_step(spark.createDataFrame(rows, "points array<double>"), model)
 
 
 @pytest.mark.parametrize("args,message", [

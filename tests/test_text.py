@@ -105,3 +105,12 @@ def test_carriage_returns_and_signed_infinity_are_rejected(spark):
     lines = spark.createDataFrame([("1 | {1.0}\r",), ("2 | {+Infinity}",), ("3 | {-Infinity, Infinity}",)], "line string")
     reasons = [r.reason for r in text.parse_lines(lines).orderBy("line").collect()]
     assert reasons == ["bad_layout", "bad_token", None]
+
+
+def test_longer_second_delivery_adds_nothing(spark, scratch):
+    # Lines made up for this test: the second delivery of a file has one more line.
+    rows = [(i, "f", i, f"{i} | {{1}}", T0) for i in (1, 2)] + [(10 + i, "f", i, f"{i} | {{2}}", T1) for i in (1, 2, 3)]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no int, line string, received_at timestamp")
+    for batches in (1, 2):
+        loaded = text.load_point_files(lines, f"{scratch}/{batches}", batches=batches).points()
+        assert sorted((r.pid, r.points) for r in loaded.collect()) == [(1, [1.0]), (2, [1.0])]

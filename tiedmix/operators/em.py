@@ -42,9 +42,6 @@ POOLINGS = ("balanced", "weighted")
 FORMULAS = ("standard", "as_written")
 LOG_2PI = math.log(2.0 * math.pi)
 
-# Partial sums are k * d^2 doubles per task and group; refuse models beyond this many cells.
-MAX_STAT_CELLS = 20_000_000
-
 
 @dataclass
 class GroupStats:
@@ -346,8 +343,6 @@ def train_groups(points: DataFrame, models: dict, *, max_iterations: int = 20, t
     """
     for m in models.values():
         check_args(max_iterations, tolerance, m.k, reg, formula, pooling)
-        if m.k * m.d * m.d > MAX_STAT_CELLS:
-            raise ValueError("model too large for one-pass sufficient statistics")
     dims = {g: m.d for g, m in models.items()}
     current = dict(models)
     prev_q: dict[int, float | None] = {g: None for g in models}
@@ -388,7 +383,8 @@ def train_groups(points: DataFrame, models: dict, *, max_iterations: int = 20, t
             if record_history and history[g]:
                 history[g][-1].observed_log_likelihood = st.obs
             new, N, C = m_step(st, current[g], pooling, reg)
-            if is_singular(new.covariance):
+            # Up to d points lie in a plane; rounding can hide that from the eigenvalues.
+            if (reg == 0 and st.n <= dims[g]) or is_singular(new.covariance):
                 results[g] = TrainResult(None, None, t, "singular")
                 active.discard(g)
                 continue

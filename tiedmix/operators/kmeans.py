@@ -24,9 +24,6 @@ from tiedmix.functions import kernels
 from tiedmix.functions.vectors import is_usable, usable_or_null
 from tiedmix.operators.em import collect_stats, prepare_points, stat_cells
 
-# Centroid sets are shipped to tasks inside the kernel closure; refuse absurdly large ones.
-MAX_CENTROID_CELLS = 50_000_000
-
 _TWO53 = float(2 ** 53)
 
 
@@ -55,8 +52,6 @@ def centroid_matrix(centroids, dim: int | None = None) -> np.ndarray:
         raise ValueError(f"centroids are {C.shape[1]} wide, expected {dim}")
     if not np.isfinite(C).all():
         raise ValueError("centroid set holds NaN or infinity")
-    if C.size > MAX_CENTROID_CELLS:
-        raise ValueError("centroid set too large")
     return C
 
 

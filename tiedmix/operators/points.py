@@ -72,19 +72,14 @@ def cluster_means(labelled: DataFrame, spaces: DataFrame, label: str = "cluster_
 def cluster_summary(labelled: DataFrame, spaces: DataFrame, label: str = "cluster_id") -> DataFrame:
     """Size and within-group squared error per (space, label), plus a NULL-label total per space.
 
-    The group means are computed first (one row per group), then joined back to the rows by
-    key. Adaptive execution sees the materialised size of the means before planning the join:
-    under the broadcast threshold they are broadcast, so a label holding most rows never lands
-    in one join task; above it the skew-join split applies. No extra pass counts them first.
+    A group's squared error is the sum over dimensions of its row count times their variance, so
+    one aggregate over (group, dimension) gives it and no row is joined to its group's mean.
     """
     rows = usable_points(labelled.where(F.col(label).isNotNull()), spaces)
-    means = cluster_means(labelled, spaces, label).select("space", label, "cluster_avg")
-    err = rows.join(means, ["space", label]).select(
-        "space", label,
-        F.aggregate(F.zip_with("points", "cluster_avg", lambda x, m: (x - m) * (x - m)), F.lit(0.0),
-                    lambda s, v: s + v).alias("sq"),
-    )
-    per_group = err.groupBy("space", label).agg(F.count(F.lit(1)).alias("n_points"), F.sum("sq").alias("sse"))
+    cells = rows.select("space", label, F.posexplode("points").alias("dim_idx", "value"))
+    per_dim = cells.groupBy("space", label, "dim_idx").agg(
+        F.count(F.lit(1)).alias("n"), (F.count(F.lit(1)) * F.var_pop("value")).alias("sq"))
+    per_group = per_dim.groupBy("space", label).agg(F.max("n").alias("n_points"), F.sum("sq").alias("sse"))
     totals = per_group.groupBy("space").agg(F.sum("n_points").alias("n_points"), F.sum("sse").alias("sse"))
     return per_group.select("space", F.col(label).cast("int"), F.col("n_points").cast("bigint"), "sse").unionByName(
         totals.select("space", F.lit(None).cast("int").alias(label), F.col("n_points").cast("bigint"), "sse")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tiedmix.model import MixtureModel
 from tiedmix.session import new_run_dir, table_path
 from tiedmix.sources.models import load_model
+from tiedmix.sources.tables import write_table
 
 TRAIN_SCHEMA = ("weight_vector array<double>, mean_matrix array<array<double>>, "
                 "covariance_matrix array<array<double>>, log_likelihood double, num_iterations int")
@@ -49,19 +50,9 @@ def named_centroids(spark: SparkSession, root: str, space: str, set_name: str, d
     return centroid_matrix(rows[0]["centroids"], dim)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def write_rows(spark: SparkSession, rows: list[dict], schema: str, path: str, overwrite: bool = False) -> DataFrame:
     """Write a few driver-side result rows as a table; an existing table is replaced only on request."""
-    if path_exists(spark, path) and not overwrite:
-        raise ValueError(f"output table {path} exists; pass overwrite=True to replace it")
-    mode = "overwrite" if overwrite else "errorifexists"
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode(mode).parquet(path)
-    return spark.read.parquet(path)
+    return write_table(spark.createDataFrame(rows, schema).coalesce(1), path, overwrite)
 
 
 def run_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:

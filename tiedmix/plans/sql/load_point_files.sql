@@ -1,7 +1,8 @@
 -- The point table after loading every delivery: one row per good line, from its first delivery.
 WITH firsts AS (
   SELECT * FROM sample_lines
-  QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY received_at, line_id) = 1),
+  QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY received_at, line_id) = 1
+    AND received_at = min(received_at) OVER (PARTITION BY file_name)),
 t AS (SELECT file_name, line_no, received_at, regexp_replace(line, '^[ \t]+|[ \t]+$', '', 'g') AS txt FROM firsts),
 g AS (SELECT file_name, line_no, received_at,
              regexp_extract(txt, '^(-?[0-9]+)[ \t]*\|[ \t]*\{(.*)\}$', 1) AS id_s,

@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiedmix import __version__
-from tiedmix.functions.vectors import all_finite, has_no_null, layout_dims
+from tiedmix.functions.vectors import all_finite, has_no_null, is_usable, layout_dims
 from tiedmix.model import MixtureModel, ModelError, uniform_start
 from tiedmix.operators import em, scoring
-from tiedmix.operators.points import usable_points
 from tiedmix.plans.common import (TRAIN_SCHEMA, START_SCHEMA, layout, named_model, read, run_dir,
                                   space_points, write_rows)
 from tiedmix.plans.model_jobs import init_models_from_labels, kmeans_start
 from tiedmix.session import shared_dir, table_path
 from tiedmix.sources.models import load_model
 from tiedmix.sources.tables import table_state
+from tiedmix.sources.tables import require_free
 from tiedmix.sources.text import PointFileLoader
 
 DEFAULT_SPACE = "probe2"
@@ -47,6 +47,7 @@ def gmm_train(spark: SparkSession, root: str, space: str = DEFAULT_SPACE, model_
         raise ModelError(f"model {model_name!r} does not fit layout {space!r}")
     model.spec()
     path = output_table or f"{run_dir(spark, 'gmm_train', None)}/learnt_model"
+    require_free(spark, path, overwrite)
     res = em.train(space_points(spark, root, space), model, max_iterations=max_iterations, tolerance=tolerance,
                    formula=formula, pooling=pooling, reg=reg)
     return _store_result(spark, res, path, overwrite)
@@ -143,9 +144,8 @@ def gmm_train_from_text(spark: SparkSession, root: str, space: str = "assay13",
     loader = PointFileLoader(spark, f"{out}/loaded")
     loader.load(lines)
     pts = loader.points().withColumn("space", F.lit(space))
-    usable = usable_points(pts, read(spark, root, "spaces"))
-    pts.join(usable.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti").write.mode(
-        "errorifexists").parquet(f"{out}/unusable_points")
+    pts.where(~is_usable("points", lay["dim"])).write.mode("errorifexists").parquet(f"{out}/unusable_points")
+    usable = pts.where(is_usable("points", lay["dim"]))
     start, _ = kmeans_start(usable, k or lay["components"], lay["dim"], seed, out_dir=out)
     res = em.train(usable, start, max_iterations=max_iterations, tolerance=tolerance, reg=reg)
     return _store_result(spark, res, f"{out}/learnt_model", False)
@@ -307,6 +307,7 @@ def gmm_train_tables(spark: SparkSession, data_table: str, data_column: str, ini
     models = tables.open_table(spark, initial_model_table)
     tables.require_columns(models, ["weight_vector", "mean_matrix", "covariance_matrix"], initial_model_table)
     tables.check_output_name(output_model_table)
+    tables.require_free(spark, output_model_table, overwrite)
     rows = models.select("weight_vector", "mean_matrix", "covariance_matrix").limit(2).collect()
     if len(rows) != 1:
         raise ValueError(f"model table {initial_model_table!r} must hold exactly one row, not {len(rows)}")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tiedmix.functions import kernels
 from tiedmix.functions.vectors import with_dim
 from tiedmix.model import MixtureModel, ModelError
+from tiedmix.sources.tables import next_version, versions
 
 MODEL_TABLE_SCHEMA = (
     "model_name string, space string, weight_vector array<double>, mean_matrix array<array<double>>, "
@@ -93,7 +94,7 @@ def save_model(spark: SparkSession, table_path: str, model_name: str, space: str
     new = spark.createDataFrame([row], MODEL_TABLE_SCHEMA)
     kept = current.where(F.col("model_name") != model_name) if current is not None else None
     table = new if kept is None else kept.unionByName(new)
-    version = _next_version(spark, table_path)
+    version = next_version(spark, table_path)
     table.write.mode("errorifexists").parquet(f"{table_path}/v={version:06d}")
     return read_model_table(spark, table_path)
 
@@ -101,36 +102,14 @@ def save_model(spark: SparkSession, table_path: str, model_name: str, space: str
 def write_model_table(models: DataFrame, table_path: str) -> DataFrame:
     """Write a whole model table as a new version and return it as read back."""
     spark = models.sparkSession
-    version = _next_version(spark, table_path)
+    version = next_version(spark, table_path)
     as_model_table(models).write.mode("errorifexists").parquet(f"{table_path}/v={version:06d}")
     return read_model_table(spark, table_path)
 
 
-def _versions(spark: SparkSession, table_path: str, committed_only: bool = True) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and (not committed_only
-                                      or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def _next_version(spark: SparkSession, table_path: str) -> int:
-    """A version number no folder uses yet, so a failed earlier save is never overwritten."""
-    v = _versions(spark, table_path, committed_only=False)
-    return (v[-1] + 1) if v else 1
-
-
 def read_model_table(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The latest complete version of a model table, or None when none was written."""
-    v = _versions(spark, table_path)
+    v = versions(spark, table_path)
     if not v:
         return None
     return spark.read.schema(MODEL_TABLE_SCHEMA).parquet(f"{table_path}/v={v[-1]:06d}")

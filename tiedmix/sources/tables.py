@@ -28,7 +28,10 @@ def open_table(spark: SparkSession, name: str) -> DataFrame:
     """A catalog table, or a parquet folder when the name is a path; ``ValueError`` if missing."""
     if not table_exists(spark, name):
         raise ValueError(f"table {name!r} does not exist")
-    return spark.read.parquet(name) if is_path(name) else spark.table(name)
+    if not is_path(name):
+        return spark.table(name)
+    replaced = versions(spark, name)
+    return spark.read.parquet(f"{name}/v={replaced[-1]:06d}" if replaced else name)
 
 
 def require_columns(df: DataFrame, columns, table: str) -> None:
@@ -43,17 +46,52 @@ def check_output_name(name) -> None:
         raise ValueError("output table name must be given")
 
 
+def require_free(spark: SparkSession, name: str, overwrite: bool = False) -> None:
+    """Fail if a result may not be written under ``name``; call it before the work that makes the result."""
+    if not table_exists(spark, name):
+        return
+    if not overwrite:
+        raise ValueError(f"table {name!r} exists; pass overwrite=True to replace it")
+    if not is_path(name):
+        raise ValueError(f"catalog table {name!r} exists; drop or rename it first")
+
+
 def write_table(df: DataFrame, name: str, overwrite: bool = False) -> DataFrame:
-    """Write ``df`` under a path or catalog name; an existing table is replaced only on request."""
+    """Write ``df`` under a path or catalog name; an existing folder is replaced only on request.
+
+    Nothing is deleted: a replacement is written as a new version inside the folder, and
+    ``open_table`` reads the newest complete one.
+    """
     spark = df.sparkSession
-    if table_exists(spark, name) and not overwrite:
-        raise ValueError(f"table {name!r} exists; pass overwrite=True to replace it")
-    writer = df.write.mode("overwrite")
+    require_free(spark, name, overwrite)
+    writer = df.write.mode("errorifexists")
     if is_path(name):
-        writer.parquet(name)
-        return spark.read.parquet(name)
-    writer.saveAsTable(name)
-    return spark.table(name)
+        writer.parquet(f"{name}/v={next_version(spark, name):06d}" if table_exists(spark, name) else name)
+    else:
+        writer.saveAsTable(name)
+    return open_table(spark, name)
+
+
+def versions(spark: SparkSession, table_path: str, committed_only: bool = True) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if name.startswith("v=") and (not committed_only
+                                      or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def next_version(spark: SparkSession, table_path: str) -> int:
+    """A version number no folder uses yet, so a failed earlier save is never overwritten."""
+    v = versions(spark, table_path, committed_only=False)
+    return (v[-1] + 1) if v else 1
 
 
 def new_attempt() -> str:

@@ -10,8 +10,8 @@ Parsing is done with Spark's regular-expression and array functions (no Python p
 * anything else is rejected with a reason: non-ASCII characters (Unicode minus, no-break space),
   a malformed layout, an id out of range, or a bad or empty token.
 
-A file delivered more than once is read once: for every (file_name, line_no) only the delivery
-with the earliest received_at, then lowest line_id, counts.
+A file delivered more than once is read once: only the delivery with the earliest received_at
+counts, and of a line repeated within it the one with the lowest line_id.
 """
 
 from __future__ import annotations
@@ -74,10 +74,13 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def first_delivery(lines: DataFrame) -> DataFrame:
-    """Keep, for every (file_name, line_no), only the earliest delivery (then lowest line_id).
+    """Keep only each file's earliest delivery, and of a line repeated within it the lowest line_id.
 
-    A per-key min_by: partial aggregation first, so repeated deliveries never pile up in a task.
+    Lines that only a later delivery of the file has are left out, whether or not both are in ``lines``.
     """
+    firsts = lines.groupBy("file_name").agg(F.min("received_at").alias("_first")).withColumnRenamed("file_name", "_file")
+    same = F.col("file_name").eqNullSafe(F.col("_file")) & F.col("received_at").eqNullSafe(F.col("_first"))
+    lines = lines.join(firsts, same, "left_semi")
     best = F.min_by(F.struct(*[F.col(c) for c in lines.columns]), F.struct("received_at", "line_id"))
     return lines.groupBy("file_name", "line_no").agg(best.alias("_r")).select("_r.*")
 
