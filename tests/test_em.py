@@ -164,14 +164,13 @@ def test_far_points_do_not_give_nan(spark):
     assert all(math.isfinite(v) for v in dens)
 
 
-def test_shuffle_and_direct_summation_agree(spark, monkeypatch):
+def test_sums_do_not_depend_on_the_number_of_tasks(spark):
     X, centres = blobs(13, 150, 3, 3)
     model = MixtureModel(np.full(3, 1 / 3), centres, np.eye(3))
-    direct = em.train(frame(spark, X), model, max_iterations=4)
-    monkeypatch.setattr(em, "DIRECT_SUM_VALUES", 0)
-    shuffled = em.train(frame(spark, X), model, max_iterations=4)
-    assert np.allclose(direct.model.covariance, shuffled.model.covariance, atol=1e-10)
-    assert direct.log_likelihood == pytest.approx(shuffled.log_likelihood, rel=1e-12)
+    few = em.train(frame(spark, X).repartition(2), model, max_iterations=4)
+    many = em.train(frame(spark, X).repartition(40), model, max_iterations=4)
+    assert np.allclose(few.model.covariance, many.model.covariance, atol=1e-10)
+    assert few.log_likelihood == pytest.approx(many.log_likelihood, rel=1e-12)
 
 
 def test_model_selection_scores_match_their_definition(spark, data_dir):
@@ -192,7 +191,7 @@ def test_model_selection_scores_match_their_definition(spark, data_dir):
     assert r["bic"] == pytest.approx(-2 * obs["log_likelihood"] + 11 * math.log(obs["n_points"]), rel=1e-9)
 
 
-def test_per_group_training_is_the_same_with_clustered_rows(spark, monkeypatch):
+def test_groups_trained_together_equal_each_alone(spark):
     rng = np.random.default_rng(17)
     rows = []
     for g in range(6):
@@ -203,23 +202,17 @@ def test_per_group_training_is_the_same_with_clustered_rows(spark, monkeypatch):
     model = MixtureModel(np.array([0.5, 0.5]), np.array([[-2.0, -2.0], [2.0, 2.0]]), np.eye(2))
     codes = {f"s{g}": g for g in range(6)}
 
-    def fit():
-        cached = em.prepare_points(df, "points", 2, group="source", codes=codes)
-        try:
-            return cached.rdd.getNumPartitions(), em.train_groups(cached, {g: model for g in range(6)},
-                                                                   max_iterations=5)
-        finally:
-            cached.unpersist()
-
-    _, plain = fit()
-    monkeypatch.setattr(em, "CLUSTER_GROUPS_ABOVE", 2)
-    _, clustered = fit()
+    same = spark.createDataFrame([("s0", [1.0, 2.0])] * 300, df.schema)
+    cached = em.prepare_points(df.union(same), "points", 2, group="source", codes=codes)
+    spread = cached.where("g = 0 AND x = array(1D, 2D)").select(F.spark_partition_id()).distinct().count()
+    together = em.train_groups(cached, {g: model for g in range(6)}, max_iterations=5)
+    cached.unpersist()
+    assert spread > 1
     for g in range(6):
-        alone = em.train(df.where(F.col("source") == f"s{g}"), model, max_iterations=5)
-        for res in (plain[g], clustered[g]):
-            assert res.num_iterations == alone.num_iterations
-            assert np.allclose(res.model.covariance, alone.model.covariance, atol=1e-10)
-            assert res.log_likelihood == pytest.approx(alone.log_likelihood, rel=1e-10)
+        alone = em.train(df.union(same).where(F.col("source") == f"s{g}"), model, max_iterations=5)
+        assert together[g].num_iterations == alone.num_iterations
+        assert np.allclose(together[g].model.covariance, alone.model.covariance, atol=1e-10)
+        assert together[g].log_likelihood == pytest.approx(alone.log_likelihood, rel=1e-10)
 
 
 def test_fit_without_a_start_model_uses_kmeans(spark):

@@ -88,6 +88,30 @@ def sq_distances(X: np.ndarray, C: np.ndarray) -> np.ndarray:
     return out
 
 
+def _by_difference(X: np.ndarray, C: np.ndarray, measure) -> np.ndarray:
+    out = np.empty((X.shape[0], C.shape[0]))
+    for lo, hi in _blocks(X.shape[0], C.size):
+        out[lo:hi] = measure(X[lo:hi, None, :] - C[None, :, :])
+    return out
+
+
+def _angles(X: np.ndarray, C: np.ndarray) -> np.ndarray:
+    """Angles in radians, from half the chord so that small ones stay exact."""
+    U = X / np.linalg.norm(X, axis=1, keepdims=True)
+    V = C / np.linalg.norm(C, axis=1, keepdims=True)
+    length = lambda diff: np.sqrt(np.einsum("nkd,nkd->nk", diff, diff))
+    return 2.0 * np.arctan2(_by_difference(U, V, length), _by_difference(U, -V, length))
+
+
+# Distances (n, k) between rows and centroids, by name.
+DISTANCES = {
+    "squared_euclidean": sq_distances,
+    "euclidean": lambda X, C: np.sqrt(sq_distances(X, C)),
+    "manhattan": lambda X, C: _by_difference(X, C, lambda diff: np.abs(diff).sum(axis=2)),
+    "angle": _angles,
+}
+
+
 def mahalanobis(X: np.ndarray, spec: dict) -> np.ndarray:
     """m_ij = (x_i - mu_j)' S^-1 (x_i - mu_j) = |W (x_i - mu_j)|^2 with W = inverse Cholesky factor."""
     W = spec["W"]
@@ -118,6 +142,34 @@ def log_norm_const(spec: dict) -> float:
     return -0.5 * spec["d"] * LOG_2PI - 0.5 * spec["logdet"]
 
 
+def ranked_log_density(X: np.ndarray, spec: dict) -> np.ndarray:
+    """Log mixture density for ranking rows: equal rows get the same value, in whatever batch they lie.
+
+    Matrix products may round a row differently by its place in a batch, so each value is summed
+    in one fixed order here. Values beyond the range of a double become the lowest finite one.
+    """
+    W = spec["W"]
+    centre = spec["means"].mean(axis=0)
+    columns = np.ascontiguousarray((X - centre).T)
+    means = (spec["means"] - centre) @ W.T
+    distances = np.zeros((spec["k"], len(X)))
+    with np.errstate(all="ignore"):
+        for i in range(spec["d"]):
+            whitened = np.zeros(len(X))
+            for a in range(i + 1):
+                whitened += W[i, a] * columns[a]
+            for j in range(spec["k"]):
+                distances[j] += (whitened - means[j, i]) ** 2
+        logits = spec["logw"][:, None] - 0.5 * distances
+        top = logits.max(axis=0)
+        total = np.zeros(len(X))
+        for row in logits:
+            total += np.exp(row - top)
+        out = top + np.log(total) + log_norm_const(spec)
+    lowest = np.finfo(float).min
+    return np.nan_to_num(out, nan=lowest, neginf=lowest)
+
+
 # ---------------------------------------------------------------------------------------------
 # Scalar Arrow UDF bodies: one output value per input row, NULL for a NULL point.
 # ---------------------------------------------------------------------------------------------
@@ -165,6 +217,52 @@ def log_density_fn(spec: dict):
     return run
 
 
+def ranked_log_density_fn(spec: dict):
+    """``ranked_log_density`` per row."""
+
+    def run(points: pa.Array) -> pa.Array:
+        valid, X = list_matrix(points, spec["d"])
+        return _scatter(ranked_log_density(X, spec) if len(X) else np.zeros(0), valid, np.float64)
+
+    return run
+
+
+def expected_values_fn(weights: np.ndarray, means: np.ndarray, covariance: np.ndarray):
+    """Vectors with each missing value replaced by what the mixture expects given the present ones.
+
+    Every component predicts the missing values by regression on the present ones; the predictions
+    count by the component's probability given the present values. Rows are worked out one by
+    one, so equal ones are filled equally.
+    """
+    parts = {}
+    with np.errstate(divide="ignore"):
+        log_weights = np.log(weights)
+
+    def split(missing: tuple):
+        if missing not in parts:
+            m = list(missing)
+            o = [i for i in range(len(covariance)) if i not in missing]
+            whiten = np.linalg.inv(np.linalg.cholesky(covariance[np.ix_(o, o)]))
+            parts[missing] = m, o, whiten, covariance[np.ix_(m, o)] @ whiten.T @ whiten
+        return parts[missing]
+
+    def fill(x: list) -> list:
+        missing = tuple(i for i, v in enumerate(x) if v is None)
+        if len(missing) == len(x):
+            return [float(v) for v in weights @ means]
+        m, o, whiten, slopes = split(missing)
+        diff = np.array([x[i] for i in o]) - means[:, o]
+        logits = log_weights - 0.5 * ((diff @ whiten.T) ** 2).sum(axis=1)
+        expected = softmax_rows(logits[None, :])[0] @ (means[:, m] + diff @ slopes.T)
+        found = dict(zip(m, expected.tolist()))
+        return [found.get(i, v) for i, v in enumerate(x)]
+
+    def run(points: pa.Array) -> pa.Array:
+        return pa.array([None if x is None else fill(x) for x in points.to_pylist()], pa.list_(pa.float64()))
+
+    return run
+
+
 def mahalanobis_fn(spec: dict):
     """Squared Mahalanobis distance to every component mean, as list<double>."""
 
@@ -198,17 +296,31 @@ def nearest_fn(centroids: np.ndarray):
     return run
 
 
-def min_sq_distance_fn(centres: np.ndarray):
-    """Squared distance to the nearest of the chosen centres (k-means++ seeding weight)."""
+def min_distance_fn(centres: np.ndarray, distance: str = "squared_euclidean"):
+    """Distance to the nearest of the chosen centres (k-means++ seeding weight)."""
 
     def run(points: pa.Array) -> pa.Array:
         valid, X = list_matrix(points, centres.shape[1])
-        dist = sq_distances(X, centres).min(axis=1) if len(X) else np.zeros(0)
+        dist = DISTANCES[distance](X, centres).min(axis=1) if len(X) else np.zeros(0)
         return _scatter(dist, valid, np.float64)
 
     return run
 
 
+def nearest_with_distance_fn(centroids: np.ndarray, distance: str):
+    """Index of the nearest centroid (ties to the lowest) and the distance to it, as a struct."""
+
+    def run(points: pa.Array) -> pa.Array:
+        valid, X = list_matrix(points, centroids.shape[1])
+        dist = DISTANCES[distance](X, centroids) if len(X) else np.zeros((0, len(centroids)))
+        best = dist.argmin(axis=1)
+        return pa.StructArray.from_arrays(
+            [_scatter(best.astype(np.int32), valid, np.int32), _scatter(dist[np.arange(len(best)), best], valid, np.float64)],
+            names=["cluster_id", "distance"])
+
+    return run
+
+
 # ---------------------------------------------------------------------------------------------
 # Partial-sum kernels for mapInArrow. Each task emits, per group g, k + 1 rows (g, j, v):
 #   j = -1: v = [row count, observed log-likelihood, k, rows whose label changed]
@@ -310,14 +422,15 @@ def _group_slices(g: np.ndarray):
         yield int(g[part[0]]), part
 
 
-def em_stats_fn(specs: dict, formula: str = "standard", with_scatter: bool = True):
+def em_stats_fn(specs: dict, formula: str = "standard", with_scatter: bool = True, cuts: dict | None = None):
     """E-step plus sufficient statistics for every group's current model.
 
     Input batches hold ``g`` (group code) and ``x`` (usable points only). For each row the
     memberships under the group's model are computed in log space (no underflow), then
     N_j = sum z, s_j = sum z (x - mu_j) and T_j = sum z (x - mu_j)(x - mu_j)' are accumulated,
     centred on the current means to limit cancellation, together with the observed-data
-    log-likelihood of the current model.
+    log-likelihood of the current model. ``cuts`` maps a group to the log density below which its
+    rows are left out.
     """
 
     def run(batches):
@@ -331,6 +444,10 @@ def em_stats_fn(specs: dict, formula: str = "standard", with_scatter: bool = Tru
                 spec = specs[code]
                 part = xs if isinstance(rows, slice) else xs.take(pa.array(rows))
                 _, X = list_matrix(part, spec["d"])
+                if cuts is not None:
+                    X = X[ranked_log_density(X, spec) >= cuts[code]]
+                    if not len(X):
+                        continue
                 acc = accs.get(code)
                 if acc is None:
                     acc = accs[code] = _Acc(spec["k"], spec["d"], with_scatter)
@@ -385,10 +502,10 @@ def given_z_stats_fn(dims: dict, centres: dict | None = None, with_scatter: bool
     return run
 
 
-def lloyd_stats_fn(current: dict, previous: dict | None = None):
+def lloyd_stats_fn(current: dict, previous: dict | None = None, distance: str = "squared_euclidean"):
     """One k-means round: counts and centred sums per nearest centroid, plus label changes.
 
-    The scalar slot otherwise used for the observed log-likelihood holds the summed squared
+    The scalar slot otherwise used for the observed log-likelihood holds the summed
     distance of every row to its nearest centroid (the k-means cost of ``current``).
 
     ``current`` maps a group to its (k, d) centroids. With ``previous``, rows whose nearest
@@ -411,11 +528,11 @@ def lloyd_stats_fn(current: dict, previous: dict | None = None):
                 acc = accs.get(code)
                 if acc is None:
                     acc = accs[code] = _Acc(k, d, False)
-                dist = sq_distances(X, C)
+                dist = DISTANCES[distance](X, C)
                 label = dist.argmin(axis=1)
                 acc.obs += float(dist[np.arange(X.shape[0]), label].sum())
                 if previous is not None and previous.get(code) is not None:
-                    before = sq_distances(X, previous[code]).argmin(axis=1)
+                    before = DISTANCES[distance](X, previous[code]).argmin(axis=1)
                     acc.changed += float((before != label).sum())
                 z = np.zeros((X.shape[0], k))
                 z[np.arange(X.shape[0]), label] = 1.0

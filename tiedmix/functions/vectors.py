@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 # Status of a point row, in the order the checks apply.
 POINT_STATUSES = ("null_points", "null_element", "wrong_length", "not_finite", "ok")
 
-# A layout table is turned into a literal map when it has at most this many rows.
-SMALL_TABLE_ROWS = 100_000
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -55,25 +52,13 @@ def usable_or_null(points, dim) -> Column:
     return F.when(is_usable(points, dim), _col(points))
 
 
-def layout_dims(spaces: DataFrame) -> dict | None:
-    """space -> dim of a layout table, or None when the table is too large to inline."""
-    rows = spaces.select("space", "dim").limit(SMALL_TABLE_ROWS + 1).collect()
-    if len(rows) > SMALL_TABLE_ROWS:
-        return None
-    return {r["space"]: r["dim"] for r in rows}
+def layout_dims(spaces: DataFrame) -> dict:
+    """space -> dim of a layout table, for jobs that hold one model or result per layout."""
+    return {r["space"]: r["dim"] for r in spaces.select("space", "dim").collect()}
 
 
 def with_dim(df: DataFrame, spaces: DataFrame, name: str = "_dim", space_col: str = "space") -> DataFrame:
-    """Attach each row's layout length.
-
-    A small layout table becomes a literal map (no join, no shuffle); a large one is joined.
-    """
-    dims = layout_dims(spaces)
-    if dims is not None:
-        if not dims:
-            return df.withColumn(name, F.lit(None).cast("int"))
-        lookup = F.create_map(*[x for k, v in dims.items() for x in (F.lit(k), F.lit(v))])
-        return df.withColumn(name, lookup[F.col(space_col)].cast("int"))
+    """Attach each row's layout length; NULL for an unknown layout."""
     right = spaces.select(F.col("space").alias("_space_key"), F.col("dim").cast("int").alias(name))
     return df.join(right, F.col(space_col) == F.col("_space_key"), "left").drop("_space_key")
 

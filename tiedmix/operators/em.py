@@ -3,8 +3,7 @@
 Each iteration is one distributed pass over the cached points. Every task computes the
 memberships of its rows in log space and sums, per component j and centred on the current
 means, N_j = sum z, s_j = sum z (x - mu_j) and T_j = sum z (x - mu_j)(x - mu_j)'. Each task
-emits k(1 + d + d(d+1)/2) cells per group; when tasks x cells is small the driver adds them
-directly, otherwise Spark adds them in a shuffle aggregate and only the summed cells are
+emits k(1 + d + d(d+1)/2) cells per group, which Spark adds cell by cell; only the sums are
 collected. The driver then derives the new weights, means, covariance and the objective Q
 without a second scan:
 
@@ -17,9 +16,12 @@ or 'as_written' (weight inside the membership exponent, c = -(d/2) ln(2pi det S)
 (sum_j w_j C_j, the maximum-likelihood update); ``reg`` a ridge added to the diagonal.
 
 Several independent models (one per group code) train in the same passes; a group that
-converges or fails drops out of later passes. No group is ever gathered into one task: with few
-groups the rows stay where they are read, and with many they are spread once by (group, salt
-bucket), buckets in proportion to each group's rows (see ``cluster_by_group``).
+converges or fails drops out of later passes. No group is ever gathered into one task: rows are
+spread once by (group, salt bucket), buckets in proportion to each group's rows (see
+``cluster_by_group``).
+
+With ``share`` above 0 the training is trimmed: every iteration leaves out the share of points that
+are least likely under its starting parameters (see ``tiedmix.operators.trimming``).
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ from pyspark.sql import functions as F
 from tiedmix.functions import kernels
 from tiedmix.functions.vectors import is_usable
 from tiedmix.model import MixtureModel, SingularCovarianceError, is_singular
+from tiedmix.operators.trimming import density_cut
 
 POOLINGS = ("balanced", "weighted")
 FORMULAS = ("standard", "as_written")
@@ -54,7 +57,7 @@ class GroupStats:
 
 
 def check_args(max_iterations: int = 20, tolerance: float = 0.01, k: int = 1, reg: float = 0.0,
-               formula: str = "standard", pooling: str = "balanced") -> None:
+               formula: str = "standard", pooling: str = "balanced", share: float = 0.0) -> None:
     """Argument checks made before any job starts."""
     if max_iterations is None or max_iterations < 1:
         raise ValueError("max_iterations must be at least 1")
@@ -68,65 +71,32 @@ def check_args(max_iterations: int = 20, tolerance: float = 0.01, k: int = 1, re
         raise ValueError(f"formula must be one of {FORMULAS}")
     if pooling not in POOLINGS:
         raise ValueError(f"pooling must be one of {POOLINGS}")
+    if share is None or not 0 <= share < 1:
+        raise ValueError("share must be at least 0 and below 1")
 
 
-# Per-task partial vectors are added on the driver when (tasks x values per task) is at most
-# this many doubles; above it Spark adds them in a shuffle aggregate first.
-DIRECT_SUM_VALUES = 4_000_000
-
-
-def stat_cells(k: int, d: int, with_scatter: bool = True) -> int:
-    """Doubles one task emits for one group."""
-    return 4 + k * (1 + d + (d * (d + 1) // 2 if with_scatter else 0))
-
-
-def collect_stats(df: DataFrame, kernel, dims: dict, cells: int | None = None,
-                  partitions: int | None = None) -> dict[int, GroupStats]:
+def collect_stats(df: DataFrame, kernel, dims: dict) -> dict[int, GroupStats]:
     """Run a partial-sum kernel over (g, x[, z]) rows and gather the summed statistics per group.
 
-    ``cells`` bounds the doubles one task emits (all groups). When tasks x cells is at most
-    ``DIRECT_SUM_VALUES`` the per-task vectors are added on the driver (one stage, no shuffle);
-    otherwise Spark adds them per (group, component) in a shuffle aggregate and only the sums
-    are collected.
+    Each task emits one vector per (group, component). Spark adds them cell by cell, so the work
+    spreads over as many reducers as the models have numbers, and a reducer receives one number of a
+    cell from each task. Only the sums are collected, whose size is that of the models.
     """
-    partial = df.mapInArrow(kernel, kernels.STATS_SCHEMA)
-    sums: dict[tuple, np.ndarray] = {}
-    k_range: dict[int, tuple] = {}
-    tasks = None
-    if cells is not None:
-        tasks = partitions if partitions is not None else df.rdd.getNumPartitions()
-    if tasks is not None and tasks * cells <= DIRECT_SUM_VALUES:
-        table = partial.toArrow().combine_chunks()
-        gs = table.column("g").to_numpy()
-        js = table.column("j").to_numpy()
-        lists = table.column("v").chunk(0) if table.num_rows else None
-        offsets = lists.offsets.to_numpy() if lists is not None else np.zeros(1, dtype=np.int64)
-        flat = lists.values.to_numpy() if lists is not None else np.zeros(0)
-        for i, (g, j) in enumerate(zip(gs.tolist(), js.tolist())):
-            arr = flat[offsets[i]:offsets[i + 1]]
-            key = (g, j)
-            sums[key] = arr if key not in sums else sums[key] + arr
-            if j == -1:
-                lo, hi = k_range.get(g, (arr[2], arr[2]))
-                k_range[g] = (min(lo, arr[2]), max(hi, arr[2]))
-    else:
-        from pyspark.ml.functions import array_to_vector
-        from pyspark.ml.stat import Summarizer
-
-        clusters = F.when(F.col("j") == -1, F.get("v", F.lit(2)))
-        rows = partial.groupBy("g", "j").agg(
-            Summarizer.sum(array_to_vector("v")).alias("v"),
-            F.min(clusters).alias("lo"), F.max(clusters).alias("hi"),
-        ).collect()
-        for r in rows:
-            sums[(r["g"], r["j"])] = r["v"].toArray()
-            if r["j"] == -1:
-                k_range[r["g"]] = (r["lo"], r["hi"])
-    return _assemble(sums, k_range, dims)
+    cells = df.mapInArrow(kernel, kernels.STATS_SCHEMA).select("g", "j", F.posexplode("v").alias("pos", "v"))
+    table = cells.groupBy("g", "j", "pos").agg(F.sum("v").alias("v"), F.min("v").alias("lo"), F.max("v").alias("hi")).toArrow()
+    g, j, pos, v, lo, hi = (c.to_numpy() for c in table.columns)
+    order = np.lexsort((pos, j, g))
+    starts = order[pos[order] == 0]
+    vectors = np.split(v[order], np.flatnonzero(pos[order] == 0)[1:])
+    sums = dict(zip(zip(g[starts].tolist(), j[starts].tolist()), vectors))
+    clusters = np.flatnonzero((j == -1) & (pos == 2))
+    return _assemble(sums, {int(g[i]): (lo[i], hi[i]) for i in clusters}, dims)
 
 
 def _assemble(sums: dict, k_range: dict, dims: dict) -> dict[int, GroupStats]:
     by_group: dict[int, dict] = {}
+    if not k_range:
+        return {}
     for (g, j), v in sums.items():
         if j >= 0:
             by_group.setdefault(g, {})[j] = v
@@ -213,33 +183,36 @@ class TrainResult:
 
 
 def prepare_points(df: DataFrame, points: str, dim_of_group, group: str | None = None,
-                   codes: dict | None = None, row_hash: bool = False) -> DataFrame:
+                   codes: dict | None = None, row_hash: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project usable rows to (g, x) and cache them for the iterations.
 
     ``dim_of_group`` is an int (one group) or a Column giving each row's dim. With ``group``
-    and ``codes`` the group column is mapped to small integer codes; rows of other groups are
-    dropped. With ``row_hash`` a hash ``h`` of every input column is kept for seeded draws.
+    and ``codes`` the group column is joined with small integer codes; rows of other groups are
+    dropped. With ``row_hash`` a hash ``h`` of every input column is kept for seeded draws; columns named in ``keep`` stay as they are.
     Inputs with fewer partitions than the cluster's cores are spread once first.
     """
-    if group is None:
-        g = F.lit(0)
-    else:
-        g = code_lookup(codes, group)
     extra = [F.xxhash64(*[F.col(c) for c in df.columns]).alias("h")] if row_hash else []
-    rows = df.select(g.cast("int").alias("g"), F.col(points).cast("array<double>").alias("x"),
+    extra += [F.col(c) for c in keep]
+    g = F.lit(0) if group is None else F.col(group)
+    rows = df.select(g.alias("g"), F.col(points).cast("array<double>").alias("x"),
                      (F.lit(dim_of_group) if isinstance(dim_of_group, int) else dim_of_group).alias("_d"), *extra)
-    rows = rows.where(F.col("g").isNotNull() & is_usable("x", "_d")).select("g", "x", *(["h"] if row_hash else []))
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    tasks = rows.rdd.getNumPartitions()
-    if codes is not None and len(codes) > CLUSTER_GROUPS_ABOVE:
-        rows = cluster_by_group(rows, max(tasks, parallelism))
-    elif tasks < parallelism:
-        rows = rows.repartition(parallelism)
+    rows = rows.where(F.col("g").isNotNull() & is_usable("x", "_d")).drop("_d")
+    tasks = max(rows.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+    if group is not None:
+        rows = cluster_by_group(with_codes(rows, codes), tasks)
+    elif rows.rdd.getNumPartitions() < tasks:
+        rows = rows.repartition(tasks)
     return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-# With more groups than this, cached rows are clustered by group before iterating.
-CLUSTER_GROUPS_ABOVE = 32
+def with_codes(rows: DataFrame, codes: dict, group: str = "g") -> DataFrame:
+    """Replace the group column by its code ``g``; rows of groups without a code are dropped.
+
+    The codes are sent to every task: there is one per model, and the driver holds all models.
+    """
+    table = rows.sparkSession.createDataFrame(list(codes.items()), f"_name {rows.schema[group].dataType.simpleString()}, _code int")
+    others = [c for c in rows.columns if c != group]
+    return rows.join(F.broadcast(table), F.col(group) == F.col("_name")).select(F.col("_code").alias("g"), *others)
 
 
 def cluster_by_group(rows: DataFrame, tasks: int) -> DataFrame:
@@ -247,20 +220,19 @@ def cluster_by_group(rows: DataFrame, tasks: int) -> DataFrame:
 
     Each group is cut into salt buckets in proportion to its share of the rows (a group with a
     third of the rows gets about a third of the buckets), and rows are hash-partitioned by
-    (group, bucket). Every task then emits statistics for one or two groups instead of all of
-    them, and no group, however large, lands in a single task. Costs one count by group and one
-    shuffle of the projected (g, x) rows.
+    (group, bucket), the bucket taken from the row's place in its file. Every task then emits
+    statistics for a few groups instead of all of them, and no group, nor a vector repeated in
+    it, lands in a single task. Costs one count by group and one shuffle of the projected rows.
     """
-    counts = {r["g"]: r["n"] for r in rows.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(counts.values())
-    if total == 0:
+    counts = rows.groupBy("g").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0]
+    if not total:
         return rows
-    per_task = max(1, math.ceil(total / tasks))
-    salts = {g: max(1, math.ceil(n / per_task)) for g, n in counts.items()}
-    entries = ", ".join(f"{int(g)}, {int(b)}" for g, b in salts.items())
-    buckets = F.expr(f"map({entries})")[F.col("g")]
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("x"), buckets))
-    return salted.repartition(tasks, "g", "_salt").drop("_salt")
+    buckets = counts.select("g", F.ceil(F.col("_n") * tasks / total).alias("_buckets"))
+    placed = rows.withColumn("_row", F.monotonically_increasing_id())
+    # One row per group, of which there are as many as models on the driver.
+    salted = placed.join(F.broadcast(buckets), "g").withColumn("_salt", F.pmod(F.xxhash64("_row"), F.col("_buckets")))
+    return salted.repartition(tasks, "g", "_salt").select(*rows.columns)
 
 
 class IterationStore:
@@ -300,18 +272,6 @@ class IterationStore:
          .parquet(f"{self.path}/iter-{t:06d}.{new_attempt()}"))
 
 
-def _sql_string(value: str) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def code_lookup(codes: dict, column: str) -> F.Column:
-    """Integer code of each row's group, from a map literal written as one expression."""
-    if not codes:
-        return F.lit(None).cast("int")
-    entries = ", ".join(f"{_sql_string(k)}, {int(v)}" for k, v in codes.items())
-    return F.expr(f"map({entries})")[F.col(column)]
-
-
 def _codes_in(codes) -> F.Column:
     """Filter on a set of group codes, built as one expression (one call however many codes)."""
     return F.expr(f"g IN ({', '.join(str(int(c)) for c in sorted(codes))})")
@@ -334,12 +294,13 @@ def fingerprint(df: DataFrame, model: MixtureModel, input_key: str | None = None
 def train_groups(points: DataFrame, models: dict, *, max_iterations: int = 20, tolerance: float = 0.01,
                  formula: str = "standard", pooling: str = "balanced", reg: float = 0.0,
                  record_history: bool = False, store: IterationStore | None = None,
-                 on_iteration=None) -> dict[int, TrainResult]:
+                 on_iteration=None, share: float = 0.0) -> dict[int, TrainResult]:
     """Train one model per group code over cached (g, x) rows; returns a result per group.
 
     A group whose covariance turns singular gets status 'singular' and one with no rows
     'no_rows'; the others are unaffected. ``on_iteration(t)`` is called after each stored
-    iteration (used to stop a run on purpose).
+    iteration (used to stop a run on purpose). ``share`` is the share of each group's points that
+    every iteration leaves out.
     """
     for m in models.values():
         check_args(max_iterations, tolerance, m.k, reg, formula, pooling)
@@ -366,14 +327,14 @@ def train_groups(points: DataFrame, models: dict, *, max_iterations: int = 20, t
         except SingularCovarianceError:
             results[g] = TrainResult(None, None, start_t, "singular")
     active = set(specs)
-    tasks = points.rdd.getNumPartitions()
+    sizes = {r["g"]: r["count"] for r in points.groupBy("g").count().collect()} if share else {}
     t = start_t
     while active and t < max_iterations:
         t += 1
         pass_rows = points if len(active) == len(dims) else points.where(_codes_in(active))
-        cells = sum(stat_cells(current[g].k, dims[g]) for g in active)
-        stats = collect_stats(pass_rows, kernels.em_stats_fn({g: specs[g] for g in active}, formula),
-                              {g: dims[g] for g in active}, cells, tasks)
+        cuts = {g: density_cut(points.where(F.col("g") == g), specs[g], share, sizes.get(g, 0)) for g in active} if share else None
+        stats = collect_stats(pass_rows, kernels.em_stats_fn({g: specs[g] for g in active}, formula, cuts=cuts),
+                              {g: dims[g] for g in active})
         for g in sorted(active):
             st = stats.get(g)
             if st is None or st.n == 0:
@@ -411,8 +372,7 @@ def train_groups(points: DataFrame, models: dict, *, max_iterations: int = 20, t
             final = collect_stats(points.where(_codes_in(pending)),
                                   kernels.em_stats_fn({g: r.model.spec() for g, r in pending.items()},
                                                       formula, with_scatter=False),
-                                  {g: dims[g] for g in pending},
-                                  sum(stat_cells(r.model.k, dims[g], False) for g, r in pending.items()), tasks)
+                                  {g: dims[g] for g in pending})
             for g, r in pending.items():
                 r.history[-1].observed_log_likelihood = final[g].obs
     return results
@@ -421,26 +381,27 @@ def train_groups(points: DataFrame, models: dict, *, max_iterations: int = 20, t
 def train(df: DataFrame, model: MixtureModel, points: str = "points", *, max_iterations: int = 20,
           tolerance: float = 0.01, formula: str = "standard", pooling: str = "balanced", reg: float = 0.0,
           record_history: bool = False, store_path: str | None = None, on_mismatch: str = "fail",
-          on_iteration=None, input_key: str | None = None) -> TrainResult:
+          on_iteration=None, input_key: str | None = None, share: float = 0.0) -> TrainResult:
     """Fit one model by EM from ``model`` over the usable rows of ``df[points]``.
 
     Arguments and the starting model are checked before any point is read. Rows that are not
     usable (NULL, NULL element, wrong length, NaN or infinity) are left out. No usable row or a
     singular covariance raises. With ``store_path`` every iteration is stored and a rerun with
-    the same inputs and arguments resumes from the last stored iteration.
+    the same inputs and arguments resumes from the last stored iteration. ``share`` is the share
+    of points, the least likely ones, that every iteration leaves out.
     """
-    check_args(max_iterations, tolerance, model.k, reg, formula, pooling)
+    check_args(max_iterations, tolerance, model.k, reg, formula, pooling, share)
     model.spec()
     store = None
     if store_path:
         fp = fingerprint(df, model, input_key, points=points, max_iterations=max_iterations, tolerance=tolerance,
-                         formula=formula, pooling=pooling, reg=reg)
+                         formula=formula, pooling=pooling, reg=reg, share=share)
         store = IterationStore(df.sparkSession, store_path, fp, on_mismatch)
     cached = prepare_points(df, points, model.d)
     try:
         res = train_groups(cached, {0: model}, max_iterations=max_iterations, tolerance=tolerance,
                            formula=formula, pooling=pooling, reg=reg, record_history=record_history,
-                           store=store, on_iteration=on_iteration)[0]
+                           store=store, on_iteration=on_iteration, share=share)[0]
     finally:
         cached.unpersist()
     if res.status == "no_rows":

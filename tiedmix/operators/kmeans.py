@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 
 from tiedmix.functions import kernels
 from tiedmix.functions.vectors import is_usable, usable_or_null
-from tiedmix.operators.em import collect_stats, prepare_points, stat_cells
+from tiedmix.operators.em import collect_stats, prepare_points
 
 _TWO53 = float(2 ** 53)
+CENTROIDS = ("mean", "normalized_mean")
+# A mean this short beside the centre it was summed about is 0 but for rounding: it has no direction.
+NO_LENGTH = 1e-12
 
 
 @dataclass
@@ -73,25 +76,34 @@ def squared_distances(df: DataFrame, centroids: np.ndarray, points: str = "point
     )
 
 
-def _round(cached: DataFrame, current: np.ndarray, previous: np.ndarray | None):
+def _round(cached: DataFrame, current: np.ndarray, previous: np.ndarray | None, distance: str = "squared_euclidean",
+           centroid: str = "mean"):
     d = current.shape[1]
-    st = collect_stats(cached, kernels.lloyd_stats_fn({0: current}, None if previous is None else {0: previous}),
-                       {0: d}, stat_cells(current.shape[0], d, with_scatter=False)).get(0)
+    st = collect_stats(cached, kernels.lloyd_stats_fn({0: current}, None if previous is None else {0: previous}, distance),
+                       {0: d}).get(0)
     if st is None:
         return None
     counts = st.N
     moved = current.copy()
     live = counts > 0
     moved[live] = current[live] + st.s[live] / counts[live, None]
+    if distance == "angle" or centroid == "normalized_mean":
+        lengths = np.linalg.norm(moved, axis=1)
+        pointless = live & (lengths <= NO_LENGTH * np.linalg.norm(current, axis=1))
+        moved[pointless] = current[pointless]
+        if centroid == "normalized_mean":
+            scaled = live & ~pointless
+            moved[scaled] /= lengths[scaled, None]
     return moved, counts, st
 
 
-def _lloyd_cached(cached: DataFrame, centroids: np.ndarray, max_rounds: int, threshold: float) -> KMeansResult:
+def _lloyd_cached(cached: DataFrame, centroids: np.ndarray, max_rounds: int, threshold: float,
+                  distance: str = "squared_euclidean", centroid: str = "mean") -> KMeansResult:
     if max_rounds < 1:
         raise ValueError("max_rounds must be at least 1")
     current, previous = centroids, None
     for r in range(1, max_rounds + 1):
-        out = _round(cached, current, previous)
+        out = _round(cached, current, previous, distance, centroid)
         if out is None:
             raise ValueError("no usable rows")
         moved, counts, st = out
@@ -133,13 +145,13 @@ def _uniform(h, seed: int, draw: int):
     return (F.pmod(F.xxhash64(h, F.lit(seed), F.lit(draw)), F.lit(2 ** 53)).cast("double") + 0.5) / F.lit(_TWO53)
 
 
-def _seeds_cached(rows: DataFrame, k: int, seed: int) -> np.ndarray:
+def _seeds_cached(rows: DataFrame, k: int, seed: int, distance: str = "squared_euclidean") -> np.ndarray:
     first = rows.agg(F.min_by("x", _uniform(F.col("h"), seed, 0)).alias("x")).collect()[0]["x"]
     if first is None:
         raise ValueError("no usable rows")
     chosen = [np.asarray(first, dtype=float)]
     for r in range(1, k):
-        fn = F.arrow_udf(kernels.min_sq_distance_fn(np.vstack(chosen)), "double")
+        fn = F.arrow_udf(kernels.min_distance_fn(np.vstack(chosen), distance), "double")
         weighted = rows.select("h", "x", fn(F.col("x")).alias("w")).where(F.col("w") > 0)
         pick = weighted.agg(F.min_by("x", -F.log(_uniform(F.col("h"), seed, r)) / F.col("w")).alias("x")).collect()
         if pick[0]["x"] is None:
@@ -161,29 +173,48 @@ def kmeanspp_seeds(df: DataFrame, k: int, points: str = "points", dim: int | Non
         rows.unpersist()
 
 
+def check_functions(distance: str, centroid: str) -> None:
+    if distance not in kernels.DISTANCES:
+        raise ValueError(f"distance must be one of {tuple(kernels.DISTANCES)}")
+    if centroid not in CENTROIDS:
+        raise ValueError(f"centroid must be one of {CENTROIDS}")
+
+
 def kmeans_pp(df: DataFrame, k: int, points: str = "points", dim: int | None = None, seed: int = 0,
-              max_rounds: int = 20, threshold: float = 0.001, with_label_means: bool = False) -> KMeansResult:
+              max_rounds: int = 20, threshold: float = 0.001, with_label_means: bool = False,
+              distance: str = "squared_euclidean", centroid: str = "mean") -> KMeansResult:
     """k-means++ seeding followed by Lloyd rounds, over one cached projection of the usable rows.
 
+    ``distance`` is a name of ``kernels.DISTANCES`` and ``centroid`` one of ``CENTROIDS``: the mean,
+    or the mean scaled to length 1. With angles, rows of length 0 must be filtered out before.
+
     With ``with_label_means`` one more pass labels every row by the final centres and returns
     the mean and count of each label (an empty label keeps its centre) as ``label_means`` and
     ``label_counts``.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    check_functions(distance, centroid)
     dim = dim if dim is not None else len(df.where(F.col(points).isNotNull()).select(points).first()[0])
     cached = prepare_points(df, points, dim, row_hash=True)
     try:
-        seeds = _seeds_cached(cached, k, seed)
-        res = _lloyd_cached(cached, seeds, max_rounds, threshold)
+        seeds = _seeds_cached(cached, k, seed, distance)
+        res = _lloyd_cached(cached, seeds, max_rounds, threshold, distance, centroid)
         if with_label_means:
-            means, counts, st = _round(cached, res.centroids, None)
+            means, counts, st = _round(cached, res.centroids, None, distance, centroid)
             res.label_means, res.label_counts, res.cost = means, counts, st.obs
         return res
     finally:
         cached.unpersist()
 
 
+def distance_totals(df: DataFrame, centroids: np.ndarray, distance: str, points: str = "points") -> DataFrame:
+    """Per centroid that is nearest to any row: ``cluster_id``, ``n_points`` and ``distance_sum``."""
+    fn = F.arrow_udf(kernels.nearest_with_distance_fn(centroids, distance), "struct<cluster_id:int,distance:double>")
+    return df.select(fn(F.col(points)).alias("c")).groupBy("c.cluster_id").agg(
+        F.count(F.lit(1)).alias("n_points"), F.sum("c.distance").alias("distance_sum"))
+
+
 def label_means(df: DataFrame, centroids: np.ndarray, points: str = "points"):
     """Means and counts of the rows nearest to each centroid (one pass); an empty label keeps the centroid."""
     cached = prepare_points(df, points, centroids.shape[1])

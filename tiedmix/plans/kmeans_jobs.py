@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tiedmix.functions.vectors import is_usable
 from tiedmix.operators import kmeans
-from tiedmix.plans.common import layout, named_centroids, space_points
+from tiedmix.plans.common import layout, named_centroids, read, space_points
 
 DEFAULT_SPACE = "probe2"
 DEFAULT_SET = "probe2-a"
@@ -85,3 +87,25 @@ def kmeans_cost_by_k(spark: SparkSession, root: str, space: str = DEFAULT_SPACE,
     rows = [(k, None, None, None) if res is None else (k, float(res.cost), res.rounds, int(sum(res.label_counts)))
             for k, res in zip(ks, results)]
     return spark.createDataFrame(rows, "k int, cost double, rounds int, n_points bigint")
+
+
+def kmeans_named_functions(spark: SparkSession, root: str, distance: str = "angle", centroid: str = "normalized_mean",
+                           k: int = 10, seed: int = 0, max_rounds: int = 20, threshold: float = 0.001,
+                           dim: int = 64) -> DataFrame:
+    """k-means of the embeddings with the distance and the centroid rule chosen by name.
+
+    One row per centre with the points nearest to it and their summed distance. Embeddings of another
+    length than ``dim`` or with missing or infinite values are left out; so are zero vectors when
+    angles are measured.
+    """
+    kmeans.check_functions(distance, centroid)
+    rows = read(spark, root, "embeddings").select(F.col("vec_id"), F.col("embedding").cast("array<double>").alias("points"))
+    rows = rows.where(is_usable("points", dim))
+    if distance == "angle":
+        rows = rows.where(F.exists("points", lambda v: v != 0))
+    centres = kmeans.kmeans_pp(rows, k, dim=dim, seed=seed, max_rounds=max_rounds, threshold=threshold,
+                               distance=distance, centroid=centroid).centroids
+    found = {r["cluster_id"]: r for r in kmeans.distance_totals(rows, centres, distance).collect()}
+    out = [(j, [float(v) for v in c], found[j]["n_points"] if j in found else 0, found[j]["distance_sum"] if j in found else 0.0)
+           for j, c in enumerate(centres)]
+    return spark.createDataFrame(out, "cluster_id int, centroid array<double>, n_points bigint, distance_sum double")
