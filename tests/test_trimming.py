@@ -121,6 +121,15 @@ def test_standard_errors(spark, folder):
     assert np.allclose([r["mean_error"] for r in rows], errors.ravel())
 
 
+def test_contradicted_labels(spark, folder):
+    near, far = [-3.0, -3.0], [3.0, 3.0]
+    labelled = [(1, near, 7), (2, near, 7), (3, near, 5), (4, near, None), (5, far, 4), (6, far, 2), (7, far, None), (8, None, 7), (9, [1.0], 7)]
+    spark.createDataFrame([(p, "a", x, c) for p, x, c in labelled], "pid bigint, space string, points array<double>, cluster_id int").write.parquet(
+        f"{folder}/labelled_samples.parquet")
+    found = {(r["pid"], r["cluster_id"], r["suggested_id"]) for r in trimmed_jobs.relabel_points(spark, folder, "a").collect()}
+    assert found == {(3, 5, 7), (4, None, 7), (5, 4, 2), (7, None, 2)}
+
+
 @pytest.mark.parametrize("distance", list(kernels.DISTANCES))
 def test_named_distances(distance):
     rng = np.random.default_rng(1)
