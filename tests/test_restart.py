@@ -69,3 +69,19 @@ def test_replaced_input_file_does_not_reuse_state(spark, data, scratch):
     assert table_state(spark.read.parquet(f"{scratch}/samples")) == before
     pts.limit(5).write.mode("overwrite").parquet(f"{scratch}/samples")
     assert table_state(spark.read.parquet(f"{scratch}/samples")) != before
+
+
+def test_finished_restart_after_a_mismatch_never_iterates_again(spark, scratch):
+    df = spark.createDataFrame([([float(v), float(v * v % 7)],) for v in range(40)], "points array<double>")
+    model = MixtureModel(np.array([0.5, 0.5]), np.array([[5.0, 2.0], [30.0, 4.0]]), np.eye(2) * 9)
+    rounds = []
+
+    def run(iterations: int, on_mismatch: str):
+        return em.train(df, model, max_iterations=iterations, store_path=f"{scratch}/state", on_mismatch=on_mismatch,
+                        input_key="rows", on_iteration=rounds.append)
+
+    with_two = run(2, "fail")
+    run(3, "restart")
+    assert rounds == [1, 2, 1, 2, 3]
+    assert run(3, "restart").num_iterations == 3 and run(2, "fail").log_likelihood == with_two.log_likelihood
+    assert rounds == [1, 2, 1, 2, 3]

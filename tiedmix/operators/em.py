@@ -238,7 +238,7 @@ def cluster_by_group(rows: DataFrame, tasks: int) -> DataFrame:
 class IterationStore:
     """Per-iteration training state in a folder on shared storage, so a stopped run can resume.
 
-    Each completed iteration is one small parquet folder ``iter-<t>.<attempt>``, written once;
+    Each completed iteration is one small parquet folder ``iter-<t>-<run>.<attempt>``, written once;
     an iteration stored twice (a replay after a failure) is read once. A fingerprint of the
     inputs and arguments guards against resuming someone else's run. Nothing is deleted.
     """
@@ -254,12 +254,10 @@ class IterationStore:
             return []
         paths = [f"{self.path}/{name}" for name in done.values()]
         rows = [r.asDict(recursive=True) for r in self.spark.read.parquet(*paths).collect()]
-        if any(r["fingerprint"] != self.fingerprint for r in rows):
-            if self.on_mismatch == "restart":
-                rows = [r for r in rows if r["fingerprint"] == self.fingerprint]
-            else:
-                raise ValueError("stored training state belongs to other inputs or arguments")
-        return sorted(rows, key=lambda r: r["t"])
+        own = [r for r in rows if r["fingerprint"] == self.fingerprint]
+        if not own and self.on_mismatch != "restart":
+            raise ValueError("stored training state belongs to other inputs or arguments")
+        return sorted(own, key=lambda r: r["t"])
 
     def save(self, t: int, model: MixtureModel, q: float, finished: bool) -> None:
         from tiedmix.sources.tables import new_attempt
@@ -269,7 +267,7 @@ class IterationStore:
         schema = ("weight_vector array<double>, mean_matrix array<array<double>>, covariance_matrix "
                   "array<array<double>>, t int, log_likelihood double, finished boolean, fingerprint string")
         (self.spark.createDataFrame([row], schema).coalesce(1).write.mode("errorifexists")
-         .parquet(f"{self.path}/iter-{t:06d}.{new_attempt()}"))
+         .parquet(f"{self.path}/iter-{t:06d}-{self.fingerprint[:16]}.{new_attempt()}"))
 
 
 def _codes_in(codes) -> F.Column:
