@@ -22,6 +22,15 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontaminate.without_benchmark(frame(spark, rows), benchmark).count() == len(rows) - 3
 
 
+def test_short_benchmark_items_anywhere_in_a_text(spark):
+    item = [f"q{i}" for i in range(10)]
+    rows = [(10 * before + i, " ".join([*["other"] * before, *item[:i], "replaced", *item[i + 1 :]])) for before in range(4) for i in range(10)]
+    rows += [(100 + before, " ".join(["other"] * before + item)) for before in range(4)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    found = decontaminate.benchmark_overlaps(frame(spark, rows), benchmark).collect()
+    assert {r.doc: r.matched_words for r in found} == {doc: 10 if doc >= 100 else 9 for doc, _ in rows}
+
+
 def test_tokens_equal_those_of_the_whole_text(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(file, encoding="utf-8") as f:

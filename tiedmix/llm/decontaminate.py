@@ -1,12 +1,12 @@
 """Find passages of benchmark items in a corpus, tolerating replaced words.
 
 Spaced seeds do the search: a mask compares some words of a window and ignores the others, so a replaced
-word at an ignored place leaves the hash as it is. Benchmark items are hashed at every position, texts at
-every fourth, and equal hashes are joined. Each hit aligns an item with a text; the words of both are then
+word at an ignored place leaves the hash as it is. Every place is ignored by some mask, so no single replaced
+word hides a window. Items and texts are hashed at every position, and equal hashes are joined. Each hit aligns an item with a text; the words of both are then
 compared over the whole alignment, and the text counts as contaminated by the item if at least
 ``min_share`` of the item's words stand in their places.
 
-Words are compared in lower case. A copied run of 13 words always meets a whole window. Items of fewer words
+Words are compared in lower case. A copied run of ten words is always a hit. Items of fewer words
 than a window, and null or empty texts, match nothing. Repeated rows are judged alike.
 """
 
@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from tiedmix.llm.common import small, stored, table, word_array
 
 #: Places of a ten-word window that each mask compares.
-MASKS = ((0, 1, 2, 4, 7, 9), (0, 2, 3, 5, 6, 9), (0, 1, 4, 5, 8, 9))
+MASKS = ((0, 1, 4, 6, 8, 9), (0, 2, 3, 5, 6, 7), (0, 2, 6, 7, 8, 9), (1, 2, 3, 5, 8, 9))
 SPAN = 10
-STRIDE = 4
 MIN_SHARE = 0.5
 
 
@@ -28,15 +27,14 @@ def _words(text: Column) -> Column:
     return word_array(F.lower(text))
 
 
-def _seeds(df: DataFrame, hashes: str, stride: int) -> DataFrame:
+def _seeds(df: DataFrame, hashes: str) -> DataFrame:
     """Replace an array of word hashes by its masked windows: rows of ``seed`` and ``start``."""
     words = F.col(hashes)
-    starts = F.sequence(F.lit(0), F.size(words) - SPAN, F.lit(stride))
-    slices = F.when(F.size(words) >= SPAN, F.transform(starts, lambda s: F.slice(words, s + 1, SPAN)))
+    starts = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN))
     # The outer form: Spark would otherwise compute the array once more to filter out empty ones.
-    windows = df.select(*[c for c in df.columns if c != hashes], F.posexplode_outer(slices).alias("no", "window"))
-    masked = [F.xxhash64(F.lit(no), *[F.get("window", F.lit(p)) for p in places]) for no, places in enumerate(MASKS)]
-    return windows.withColumn("start", F.col("no") * stride).withColumn("seed", F.explode_outer(F.when(F.col("window").isNotNull(), F.array(*masked)))).drop("no", "window")
+    windows = df.select("*", F.explode_outer(starts).alias("start"))
+    masked = [F.xxhash64(F.lit(no), *[F.get(words, F.col("start") + p) for p in places]) for no, places in enumerate(MASKS)]
+    return windows.withColumn("seed", F.explode_outer(F.when(F.col("start").isNotNull(), F.array(*masked)))).drop(hashes)
 
 
 def _hashed(words: Column) -> Column:
@@ -52,9 +50,9 @@ def benchmark_overlaps(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
     texts = df.select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text).alias("content"), text.alias("text"))
     items = benchmark.select("item_id", _hashed(_words(F.col("text"))).alias("item")).distinct()
 
-    seeds = _seeds(items, "item", 1).withColumnRenamed("start", "item_start")
+    seeds = _seeds(items, "item").withColumnRenamed("start", "item_start")
     seeds = small(seeds)
-    hits = _seeds(texts.select("doc", "content", _hashed(_words(F.col("text"))).alias("w")), "w", STRIDE).join(seeds, "seed")
+    hits = _seeds(texts.select("doc", "content", _hashed(_words(F.col("text"))).alias("w")), "w").join(seeds, "seed")
     aligned = hits.select(F.col("doc").alias("hit_doc"), F.col("content").alias("hit_content"), "item_id", (F.col("start") - F.col("item_start")).alias("shift")).distinct()
     aligned = small(stored(aligned, "benchmark-hits"))
 
