@@ -31,6 +31,15 @@ def test_short_benchmark_items_anywhere_in_a_text(spark):
     assert {r.doc: r.matched_words for r in found} == {doc: 10 if doc >= 100 else 9 for doc, _ in rows}
 
 
+def test_passages_of_long_benchmark_items(spark):
+    item = [f"q{i}" for i in range(300)]
+    quotes = {1: item[100:200], 2: item[40:53], 3: [*item[:6], "x", *item[7:11], "y", *item[12:15]], 4: item[40:52], 5: [w for i in range(0, 60, 12) for w in (*item[i : i + 10], "x", "y")]}
+    rows = [(doc, " ".join(["before", *words, "after"])) for doc, words in quotes.items()]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id int, text string")
+    found = decontaminate.benchmark_overlaps(frame(spark, rows), benchmark).collect()
+    assert {(r.doc, r.matched_words, r.first_word, r.last_word) for r in found} == {(1, 100, 1, 100), (2, 13, 1, 13), (3, 13, 1, 15), (5, 50, 1, 58)}
+
+
 def test_tokens_equal_those_of_the_whole_text(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(file, encoding="utf-8") as f:

@@ -3,8 +3,9 @@
 Spaced seeds do the search: a mask compares some words of a window and ignores the others, so a replaced
 word at an ignored place leaves the hash as it is. Every place is ignored by some mask, so no single replaced
 word hides a window. Items and texts are hashed at every position, and equal hashes are joined. Each hit aligns an item with a text; the words of both are then
-compared over the whole alignment, and the text counts as contaminated by the item if at least
-``min_share`` of the item's words stand in their places.
+compared over the whole alignment. The text counts as contaminated by the item if at least ``min_share`` of
+the item's words stand in their places, or if it quotes a passage of the item: 13 words with at most two replaced
+ones between them, however long the item is.
 
 Words are compared in lower case. A copied run of ten words is always a hit. Items of fewer words
 than a window, and null or empty texts, match nothing. Repeated rows are judged alike.
@@ -21,6 +22,9 @@ from tiedmix.llm.common import small, stored, table, word_array
 MASKS = ((0, 1, 4, 6, 8, 9), (0, 2, 3, 5, 6, 7), (0, 2, 6, 7, 8, 9), (1, 2, 3, 5, 8, 9))
 SPAN = 10
 MIN_SHARE = 0.5
+#: A quoted passage has so many words in their places, and at most so many others between them.
+PASSAGE_WORDS = 13
+PASSAGE_REPLACED = 2
 
 
 def _words(text: Column) -> Column:
@@ -41,8 +45,14 @@ def _hashed(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
+def _has_passage(places: Column) -> Column:
+    """Whether ascending places hold ``PASSAGE_WORDS`` that lie close enough together."""
+    later = F.slice(places, PASSAGE_WORDS, F.greatest(F.size(places), F.lit(1)))
+    return F.exists(F.zip_with(later, places, lambda last, first: last - first), lambda d: d < PASSAGE_WORDS + PASSAGE_REPLACED)
+
+
 def benchmark_overlaps(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_share: float = MIN_SHARE) -> DataFrame:
-    """One row per text and item it contains: ``doc``, ``content`` (hash of the text), ``item_id``, item length, matched words and place.
+    """One row per text and item it contains or quotes: ``doc``, ``content`` (hash of the text), ``item_id``, item length, matched words and place.
 
     ``benchmark`` has ``item_id`` and ``text``.
     """
@@ -69,12 +79,13 @@ def benchmark_overlaps(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched_words"),
         F.min(F.col("shift") + F.array_min("places")).alias("first_word"),
         F.max(F.col("shift") + F.array_max("places")).alias("last_word"),
+        F.max(_has_passage(F.col("places"))).alias("quoted"),
     )
-    return found.filter(F.col("matched_words") >= min_share * F.col("item_words"))
+    return found.filter((F.col("matched_words") >= min_share * F.col("item_words")) | F.col("quoted")).drop("quoted")
 
 
 def without_benchmark(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The input's rows, less those whose text contains a benchmark item."""
+    """The input's rows, less those whose text contains or quotes a benchmark item."""
     found = benchmark_overlaps(df, benchmark, id_col, text_col).select(F.col("doc").alias("_doc"), F.col("content").alias("_content")).distinct()
     found = small(stored(found, "benchmark-found"))
     same_text = F.col("_doc").eqNullSafe(F.col(id_col).cast("long")) & (F.col("_content") == F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
@@ -82,7 +93,7 @@ def without_benchmark(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
 
 
 def document_benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents that contain benchmark items, with the matched share and place."""
+    """Documents that contain or quote benchmark items, with the matched share and place."""
     found = benchmark_overlaps(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
     return found.select(
         F.col("doc").alias("doc_id"), "item_id", "item_words", "matched_words", F.round(F.col("matched_words") / F.col("item_words"), 4).alias("share"), "first_word", "last_word"
