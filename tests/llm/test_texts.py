@@ -105,6 +105,17 @@ def test_pages(spark):
     assert found == {i: f"Own {i} & word" for i in range(12)} | {20: "", 21: "T ab c d"}
 
 
+def test_template_is_what_differing_articles_share(spark):
+    story = "<p>The first part of a story that many pages copy in full.</p><p>Its second part, which is as long as the first one.</p>"
+    copied = "<div>{0} offer</div><div>" + story + "</div>"
+    marked = "<article><p>Report number {0} tells of something else, at some length.</p><div>Follow us</div></article>"
+    rows = [(i, "http://a.example/", copied.format(i)) for i in range(12)] + [(100 + i, "http://a.example/", marked.format(i)) for i in range(12)]
+    found = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    text = re.sub("<.*?>", " ", story).split()
+    assert all(found[i].split() == [str(i), "offer", *text] for i in range(12))
+    assert all(found[100 + i] == f"Report number {i} tells of something else, at some length." for i in range(12))
+
+
 def test_licenses(spark):
     changed = licenses.TEMPLATES["MIT"].replace("free of charge, ", "").replace("Software", "SOFTWARE")
     rows = [(1, f"é {changed} end"), (2, "the License of the work"), (3, None), (4, "Licensed under CC BY-NC 4.0.")]
