@@ -116,6 +116,19 @@ def test_template_is_what_differing_articles_share(spark):
     assert all(found[100 + i] == f"Report number {i} tells of something else, at some length." for i in range(12))
 
 
+def test_class_names_do_not_remove_articles():
+    for name in ("post comments-open", "content has-sidebar", "content no-sidebar", "hentry category-social", "sidebar"):
+        assert html_text.main_text(f"<div class='{name}'><p>x</p><article class='{name}'>Text</article></div>") == "Text"
+        assert html_text.main_text(f"<main><div class='{name}'><article>Text</article></div></main>") == "Text"
+        assert html_text.main_text(f"<div id=a class='{name}'><div>Text</div></div>") == ("" if name == "sidebar" else "Text")
+    for name in ("site-footer", "ad", "col main-nav", "comments-area", "cookie-notice", "related_posts"):
+        assert html_text.main_text(f"<p>Text<div class='{name}'>no <b>no</div>end") == "Text end"
+        assert html_text.main_text(f"<article>Text<div class='{name}'><article>no</article></div>end</article>") == "Text end"
+        assert html_text.main_text(f"<main><article>Text</article><div class='{name}'><article>no</article></div></main>") == "Text"
+        assert html_text.main_text(f"<article>Text</article><div class='{name}'><article>no</article></div>") == "Text"
+    assert html_text.main_text(f"<p class='{'nav_' * 5000}$'>Text") == "Text"
+
+
 def test_licenses(spark):
     changed = licenses.TEMPLATES["MIT"].replace("free of charge, ", "").replace("Software", "SOFTWARE")
     rows = [(1, f"é {changed} end"), (2, "the License of the work"), (3, None), (4, "Licensed under CC BY-NC 4.0.")]

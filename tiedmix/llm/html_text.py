@@ -6,6 +6,9 @@ its longest block of text, where blocks that few pages of the host have weigh mo
 one story, so they do not turn it into template, even if menus and adverts around them differ. If a page marks
 its article with ``article`` or ``main``, the text is what is left inside, otherwise what is left of the body. Menus, headers, footers, side bars, notices, adverts, forms, scripts, styles and reader comments
 go on every page, by their tags, roles or class names.
+A class name counts as a whole: ``site-footer`` names a footer, ``no-sidebar`` and ``comments-open`` describe a page. No
+class name removes ``main``, the first article, or what contains them. Later parts and those inside an article may hold
+articles of their own, such as reader comments, and go by their class name.
 
 White space inside a block becomes one space, and blocks are joined in page order by one space. Null and
 empty pages have an empty text. Cut-off and badly nested markup is read as far as it goes. Repeated rows
@@ -36,20 +39,29 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 REMOVED = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg dialog menu".split())
 REMOVED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
-REMOVED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|footer|cookies?|consent|notice|"
-    r"newsletter|subscribe|popup|modal|comments?|replies|respond|disqus\w*|share|social|related|login)(?:$|[\s_-])",
-    re.I,
+_PARTS = (
+    r"(?:ads?|advert[^\W_]*|sponsor[^\W_]*|promo[^\W_]*|banner|nav[^\W_]*|menu|breadcrumbs?|sidebar|side|footer|cookies?|consent|notice|"
+    r"newsletter|subscribe|popup|modal|comments?|replies|respond|disqus[^\W_]*|share|social|related|login)"
 )
+_BESIDE = (
+    r"(?:site|page|main|top|bottom|left|right|primary|secondary|global|mobile|desktop|sticky|container|wrapper|wrap|inner|outer|box|bar|area|"
+    r"block|section|slot|unit|widgets?|lists?|items?|links?|buttons?|icons?|form|header|title|text|body|posts?|articles?|stories|signup|policy|thread|\d+)"
+)
+#: Whole class names of template: a listed part, alone or with words that tell its place or shape.
+REMOVED_NAMES = re.compile(rf"(?:{_BESIDE}[_-]+)*{_PARTS}(?:[_-]+(?:{_PARTS}|{_BESIDE}))*", re.I)
 
 
 class _Open(NamedTuple):
-    """An element whose end has not been read, with the first piece and block inside it."""
+    """An element whose end has not been read, with the first piece, block, element and range of the main text inside it."""
 
     tag: str
     piece: int
     block: int
+    element: int
+    main: int
+    seen: tuple[int, int]  # article and main elements before it
     removed: bool
+    named: bool  # removed at its end, unless the page's article is in it
     inside: bool  # is or stands in an article
 
 
@@ -64,17 +76,26 @@ class _Page(HTMLParser):
         self.main: list[tuple[int, int]] = []
         self.elements: list[tuple[int, int, int]] = []
         self.open: list[_Open] = []
+        self.articles = self.mains = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._end_block()
         if tag in VOID:
             return
+        named = False
         removed, inside = (self.open[-1].removed, self.open[-1].inside) if self.open else (False, False)
         if not removed and tag not in ("html", "body"):
-            named = " ".join(v for k, v in attrs if k in ("class", "id") and v)
-            removed = tag in REMOVED or (tag == "header" and not inside) or dict(attrs).get("role") in REMOVED_ROLES or bool(named and REMOVED_NAMES.search(named))
-        self.open.append(_Open(tag, len(self.pieces), len(self.blocks), removed, inside or (tag in ("article", "main") and not removed)))
+            removed = tag in REMOVED or (tag == "header" and not inside) or dict(attrs).get("role") in REMOVED_ROLES
+            names = " ".join(v for k, v in attrs if k in ("class", "id") and v).split()
+            named = not removed and any(REMOVED_NAMES.fullmatch(n) for n in names)
+            if named and any(o.tag == "article" for o in self.open):
+                removed, named = True, False
+        article = tag in ("article", "main") and not removed
+        seen = self.articles, self.mains
+        self.open.append(_Open(tag, len(self.pieces), len(self.blocks), len(self.elements), len(self.main), seen, removed, named and not article, inside or article))
+        self.articles += article and tag == "article"
+        self.mains += article and tag == "main"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -101,6 +122,11 @@ class _Page(HTMLParser):
         left = self.open.pop()
         if left.tag not in INLINE and self.block_start < len(self.pieces):
             self._end_block()
+        if left.named and self.mains == left.seen[1] and (left.seen[0] or not self.articles):
+            del self.blocks[left.block :], self.elements[left.element :], self.main[left.main :]
+            self.pieces[left.piece :] = [" "]
+            self.block_start = len(self.pieces)
+            return left.tag
         if left.inside and not (self.open and self.open[-1].inside):
             self.main.append((left.piece, len(self.pieces)))
         if not left.removed and left.tag not in INLINE and left.tag not in ("html", "body") and len(self.blocks) > left.block:
