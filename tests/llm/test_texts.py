@@ -137,6 +137,21 @@ def test_licenses(spark):
     assert all(r.coverage > 0.9 for r in found)
 
 
+def test_license_passages_and_relatives():
+    index = licenses.Index(licenses.TEMPLATES)
+    found = lambda text: [(m[0], round(m[1], 1)) for m in index.matches(text.encode(), licenses.MIN_COVERAGE)]
+    for name in licenses.LICENSE_TEXTS:
+        assert found(f"before {licenses.TEMPLATES[name]} after") == [(name, 1.0)]
+    for name in ("MIT", "Apache-2.0", "GPL-3", "BSD-3-Clause"):
+        words = licenses.TEMPLATES[name].split()
+        later = found(" ".join(words[len(words) // 2 :]))
+        assert len(later) == 1 and 0.4 <= later[0][1] <= 0.6
+    assert [(n, c < 0.5) for n, c in found(licenses.TEMPLATES["MIT"].split(":")[0])] == [("MIT", True)]
+    assert found("licensed under the GNU Lesser General Public License, version 3") == [("LGPL-3.0 notice", 1.0)]
+    for name in ("BY-SA 4.0", "BY 3.0", "BY-NC-ND 2.5", "BY 4.0"):
+        assert found(f"Licensed under CC {name}.") == [(f"CC-{name.replace(' ', '-')} notice", 1.0)]
+
+
 def test_stand_ins(spark):
     # People, numbers and addresses are made up for the test.
     rows = [(1, "Write to Ann.Lee7@mail.example.com or +1 (555) 010-9999, Mrs Ada Byron."), (2, "ann.lee7@mail.example.com from 10.1.2.3"), (3, None), (4, "No data.")]
