@@ -160,3 +160,16 @@ def test_stand_ins(spark):
     assert address != "Ann.Lee7@mail.example.com" and address.lower() == found[2].safe_text.split()[0].lower()
     assert re.fullmatch(r"Write to \S+ or \+1 \(\d{3}\) \d{3}-\d{4}, Mrs \w+ \w+\.", found[1].safe_text) and "Ada" not in found[1].safe_text
     assert [found[i].n_replaced for i in (1, 2, 3, 4)] == [3, 2, 0, 0] and found[3].safe_text is None and found[4].safe_text == "No data."
+
+
+def test_mentions_of_one_person_match(spark):
+    # People and numbers are made up for the test.
+    rows = [(1, "Mr John Smith came. John Smith said: Smith's car. Mr Smith left, Smithson stayed."), (2, "Dr Jane Roe, (017) 555-7713 or 555-010-7713."), (3, "Smith (2019) 45 123-130, 01/02/2020 10:30.")]
+    result = surrogates.with_surrogates(frame(spark, rows), "k").collect()
+    found = {r.row.doc_id: r.safe_text for r in result}
+    assert {r.row.doc_id: r.n_replaced for r in result} == {1: 5, 2: 3, 3: 0}
+    given, family = re.match(r"Mr (\w+) (\w+) came", found[1]).groups()
+    assert given != "John" and family != "Smith"
+    assert found[1] == f"Mr {given} {family} came. {given} {family} said: {family}'s car. Mr {family} left, Smithson stayed."
+    assert re.fullmatch(r"Dr \w+ \w+, \(\d{3}\) \d{3}-\d{4} or \d{3}-\d{3}-\d{4}\.", found[2])
+    assert not re.search("Jane|Roe|7713", found[2]) and found[3] == rows[2][1]

@@ -4,8 +4,10 @@ Found are e-mail addresses, phone numbers, IP addresses, card numbers, hexadecim
 form of address. A stand-in is drawn from a keyed hash of what it replaces and looks alike: digits
 stay digits, letters keep their case and script (Latin, Greek, Cyrillic), punctuation, country codes and
 domain endings stay, and names keep the gender that the form of address tells. Letter case aside, the same
-value gets the same stand-in everywhere, so mentions of one person still match. Two values never share a
-stand-in, and no stand-in is a value of the corpus: such draws are repeated.
+value gets the same stand-in everywhere. Given and family names have their own, and once a text has a name
+after a form of address, its parts are replaced wherever they stand in that text, so mentions of one person
+still match. Given names are drawn from short lists and may share a stand-in, as people share given names. Of all
+other values no two share one, and no stand-in is a value of the corpus: such draws are repeated.
 
 Null and empty texts stay as they are. Every input row gives one result row. Without the key the values
 cannot be recomputed; keep it apart from the result.
@@ -24,15 +26,20 @@ from tiedmix.llm.common import small, stored, table
 PATTERNS: dict[str, str] = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "phone": r"(?<![\p{N}+])\+\p{N}{1,3}[ .-]?\(?\p{N}{1,4}\)?(?:[ .-]?\p{N}{2,4}){2,4}(?!\p{N})",
+    # Without + and country code: not a year in brackets, and not a date.
+    "national": r"(?<![\p{L}\p{N}+(.-])(?:(?!\((?:19|20)\p{N}{2}\))\(\p{N}{2,5}\)[ .-]?\p{N}{2,4}(?:[ .-]\p{N}{2,4}){1,3}|\p{N}{3}[ .-]\p{N}{3}[ .-]\p{N}{4}|"
+    r"(?!\p{N}{2}[/-]\p{N}{2}[/-]\p{N}{4})(?=(?:[ /-]?\p{N}){9})0\p{N}{1,4}(?:[ /-]\p{N}{2,8}){1,4})(?!\p{N}|[.-]\p{N})",
     "ip": r"(?<![\p{N}.])\p{N}{1,3}(?:\.\p{N}{1,3}){3}(?![\p{N}]|\.\p{N})",
     "card": r"(?<!\p{N})\p{N}{4}(?:[ -]?\p{N}{4}){2}[ -]?\p{N}{1,7}(?!\p{N})",
     "secret": r"(?<![0-9a-zA-Z])(?=[a-fA-F]*[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9a-zA-Z])",
-    "man": r"(?<=\b(?:Mr|Mr\.|Herr|Señor|Monsieur|Господин|Κύριος) )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
-    "woman": r"(?<=\b(?:Mrs|Mrs\.|Ms|Ms\.|Frau|Señora|Madame|Госпожа|Κυρία) )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "man": r"(?<=\b(?:Mr|Mr\.|Sir|Herr|Herr Dr\.|Herr Prof\.|Señor|Monsieur|Господин|Κύριος) )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "woman": r"(?<=\b(?:Mrs|Mrs\.|Ms|Ms\.|Miss|Frau|Frau Dr\.|Frau Prof\.|Señora|Madame|Госпожа|Κυρία) )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "person": r"(?<=\b(?:Dr|Dr\.|Prof|Prof\.|Professor|Doctor|Доктор|Профессор) )\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
+NAMES = ("man", "woman", "person")
 ANY = "|".join(PATTERNS.values())
 #: Every pattern needs a digit, an at sign or one of these words.
-TITLES = ("Mr", "Ms", "Herr", "Frau", "Señor", "Monsieur", "Madame", "Господин", "Госпожа", "Κύριος", "Κυρία")
+TITLES = ("Mr", "Ms", "Miss", "Sir", "Dr", "Prof", "Doctor", "Доктор", "Профессор", "Herr", "Frau", "Señor", "Monsieur", "Madame", "Господин", "Госпожа", "Κύριος", "Κυρία")
 
 GIVEN_NAMES = {
     ("man", "latin"): "Adam Boris Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leon Martin Noah Oscar Paul",
@@ -66,13 +73,14 @@ def _alike(value: Column, digest: Column, hexadecimal: bool = False) -> Column:
     return F.array_join(F.transform(F.split(value, ""), character), "")
 
 
-def _name(value: Column, kind: str, digest: Column) -> Column:
-    """A given name of the same gender and script, if there was one, and a family name alike."""
+def _given(value: Column, kind: Column, key: str) -> Column:
+    """Another given name of the same gender, if it is known, and script."""
+    digest = F.sha2(F.concat_ws("\x00", F.lit(key), F.lit("given"), F.lower(value)), 512)
     script = F.when(value.rlike(r"\p{IsCyrillic}"), "cyrillic").when(value.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
-    names = [F.when(script == s, F.array(*map(F.lit, n.split()))) for (k, s), n in GIVEN_NAMES.items() if k == kind]
-    given = F.coalesce(*names)
-    family = F.initcap(_alike(F.substring_index(value, " ", -1), digest))
-    return F.when(value.contains(" "), F.concat(F.get(given, _draw(digest, F.lit(30), F.size(given))), F.lit(" "), family)).otherwise(family)
+    lists = [F.when((script == s) & (kind == k), F.array(*map(F.lit, n.split()))) for (k, s), n in GIVEN_NAMES.items()]
+    either = [F.when(script == s, F.array(*map(F.lit, f"{n} {GIVEN_NAMES['woman', s]}".split()))) for (k, s), n in GIVEN_NAMES.items() if k == "man"]
+    names = F.filter(F.coalesce(*lists, *either), lambda n: F.lower(n) != F.lower(value))
+    return F.get(names, _draw(digest, F.lit(30), F.size(names)))
 
 
 def stand_in(value: Column, kind: Column, key: str, attempt: int) -> Column:
@@ -83,18 +91,17 @@ def stand_in(value: Column, kind: Column, key: str, attempt: int) -> Column:
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(digest, i, 254) + 1).cast("string")), ".")
     return (
         F.when(kind == "email", F.concat(_alike(F.substr(value, F.lit(1), F.length(value) - F.length(ending)), digest), ending))
-        .when(kind == "phone", F.concat(country, _alike(F.substr(value, F.length(country) + 1), digest)))
+        .when(kind.isin("phone", "national"), F.concat(country, _alike(F.substr(value, F.length(country) + 1), digest)))
         .when(kind == "ip", octets)
         .when(kind == "secret", _alike(value, digest, hexadecimal=True))
-        .when(kind == "man", _name(value, "man", digest))
-        .when(kind == "woman", _name(value, "woman", digest))
+        .when(kind == "family", F.initcap(_alike(value, digest)))
         .otherwise(_alike(value, digest))
     )
 
 
 def assign_stand_ins(values: DataFrame, key: str) -> DataFrame:
     """``value`` and its ``surrogate`` for distinct values; draws that are taken or occur in the corpus are repeated."""
-    kind = F.coalesce(*[F.when(F.col("value").rlike(f"^(?:{p})$"), k) for k, p in PATTERNS.items() if k not in ("man", "woman")], F.col("title"))
+    kind = F.coalesce(*[F.when(F.col("value").rlike(f"^(?:{p})$"), k) for k, p in PATTERNS.items() if k not in NAMES], F.lit("family"))
     pending = stored(values.withColumn("kind", kind).withColumn("person", F.lower("value")), "surrogate-values")
     known, assigned, attempt = pending.select(F.col("person").alias("drawn")), [], 0
     while pending.take(1):
@@ -114,20 +121,39 @@ def with_surrogates(df: DataFrame, key: str, text_col: str = "text") -> DataFram
     suspected = reduce(Column.__or__, [F.col("text").contains(t) for t in TITLES], F.col("text").rlike(r"[\p{N}@]"))
     suspected = F.coalesce(suspected, F.lit(False))
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    titled = F.array_distinct(F.regexp_extract_all("text", F.lit(PATTERNS["woman"]), F.lit(0)))
     # The outer form: Spark would otherwise search every text once more to filter out empty lists.
-    hits = rows.filter(suspected).select("content", titled.alias("women"), F.explode_outer(F.array_distinct(found)).alias("value"))
-    title = F.when(F.array_contains("women", F.col("value")), "woman").otherwise("man")
-    hits = stored(hits.select("content", "value", title.alias("title")), "personal-data").filter("value is not null")
-    surrogates = assign_stand_ins(hits.groupBy("value").agg(F.max("title").alias("title")), key)
-
-    pairs = stored(hits.select("content", "value").distinct().join(surrogates, "value"), "surrogate-pairs")
-    maps = pairs.groupBy("content").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("surrogates"))
+    titled = [F.array_distinct(F.regexp_extract_all("text", F.lit(PATTERNS[k]), F.lit(0))).alias(k) for k in ("man", "woman")]
+    hits = rows.filter(suspected).select("content", *titled, F.explode_outer(F.array_distinct(found)).alias("value"))
+    kind = F.when(F.array_contains("woman", F.col("value")), "woman").when(F.array_contains("man", F.col("value")), "man")
+    # Only names consist of one or two words of letters.
+    named = F.col("value").rlike(r"^\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?$")
+    hits = stored(hits.select("content", "value", F.coalesce(kind, F.lit("person")).alias("title"), named.alias("named")), "personal-data").filter("value is not null")
+    family = F.when(F.col("named"), F.substring_index("value", " ", -1)).otherwise(F.col("value"))
+    unique = hits.select("content", family.alias("value"), "named")
+    surrogates = assign_stand_ins(unique.select("value").distinct(), key)
+    given = hits.filter("named and value like '% %'").select("content", F.substring_index("value", " ", 1).alias("value"), "title")
+    genders = given.groupBy("value").agg(F.coalesce(F.max(F.when(F.col("title") != "person", F.col("title"))), F.lit("person")).alias("title"))  # one stand-in for a name everywhere
+    given = given.select("content", "value").distinct().join(genders.select("value", _given(F.col("value"), F.col("title"), key).alias("surrogate")), "value")
+
+    pairs = unique.groupBy("content", "value").agg(F.max("named").alias("named")).join(surrogates, "value").select("content", "value", "surrogate", "named")
+    given = given.join(pairs.select("content", "value"), ["content", "value"], "left_anti")
+    pairs = stored(pairs.unionByName(given.withColumn("named", F.lit(True))), "surrogate-pairs")
+    maps = pairs.groupBy("content").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("surrogates"), F.max("named").alias("named"))
     if small(pairs) is not pairs:
         maps = F.broadcast(maps)
     held = rows.filter(suspected).join(maps, "content", "left").withColumns({"values": found, "between": F.split("text", ANY, -1)})
-    joined = F.zip_with("between", "values", lambda b, v: F.concat(b, F.coalesce(F.col("surrogates")[v], F.lit(""))))
-    changed = held.select("row", F.array_join(joined, "").alias("safe_text"), F.size("values").cast("long").alias("n_replaced"))
+
+    def mapped(words: Column) -> Column:
+        return F.array_join(F.transform(words, lambda w: F.coalesce(F.col("surrogates")[w], w)), "")
+
+    def by_word(text: Column) -> Column:
+        return F.split(text, r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})", -1)
+
+    others = F.when(F.col("named"), F.transform("between", lambda b: mapped(by_word(b)))).otherwise(F.col("between"))
+    mentions = F.aggregate("between", F.lit(0), lambda n, b: n + F.size(F.filter(by_word(b), lambda w: F.col("surrogates")[w].isNotNull())))
+    n_replaced = F.size("values") + F.when(F.col("named"), mentions).otherwise(0)
+    joined = F.zip_with(others, "values", lambda b, v: F.concat(b, F.coalesce(F.col("surrogates")[v], F.when(v.isNotNull(), mapped(by_word(v))), F.lit(""))))
+    changed = held.select("row", F.array_join(joined, "").alias("safe_text"), n_replaced.cast("long").alias("n_replaced"))
     return changed.unionByName(rows.filter(~suspected).select("row", F.col("text").alias("safe_text"), F.lit(0).cast("long").alias("n_replaced")))
 
 
