@@ -26,6 +26,10 @@ def invented(seed: int) -> list[tuple[str | None, str | None]]:
     return [*rows, ("en", None), ("en", ""), (None, " \n "), ("en", long_piece), ("en", long_piece), ("fr", "z" * 5000)]
 
 
+def frame(spark, rows):
+    return spark.createDataFrame([(i % 250 or None, *row) for i, row in enumerate(rows)], "doc_id long, lang string, text string")
+
+
 def expected(rows, min_count: int, size: int) -> list[tuple]:
     counts, n = defaultdict(Counter), Counter()
     for lang, text in rows:
@@ -53,14 +57,15 @@ def test_phrases_equal_counts_of_all_runs(spark, chunk, size, monkeypatch):
     monkeypatch.setattr(phrases, "CHUNK", chunk)
     counts = phrases.frequent_phrases
     monkeypatch.setattr(phrases, "frequent_phrases", lambda *args: counts(*args, chunk=chunk))
-    found = phrases.best_phrases(spark.createDataFrame(rows, "lang string, text string"), size, min_count=20)
+    found = phrases.best_phrases(frame(spark, rows), size, min_count=20)
     assert sorted(map(tuple, found.collect())) == expected(rows, 20, size)
 
 
 def test_phrases_that_share_a_fingerprint(spark, monkeypatch):
     rows = invented(3)
-    monkeypatch.setattr(phrases, "_mixed", lambda values: values % np.uint64(7))
-    found = phrases.best_phrases(spark.createDataFrame(rows, "lang string, text string"), min_count=20)
+    keys = phrases.Words.keys
+    monkeypatch.setattr(phrases.Words, "keys", lambda words, n: keys(words, n) % np.uint64(50))
+    found = phrases.best_phrases(frame(spark, rows), min_count=20)
     assert sorted(map(tuple, found.collect())) == expected(rows, 20, 2000)
 
 
@@ -72,4 +77,4 @@ def test_scores_beyond_64_bits(spark):
 
 def test_tables_without_phrases(spark):
     for rows in ([], [(None, None)], [("en", "one")]):
-        assert phrases.best_phrases(spark.createDataFrame(rows, "lang string, text string")).count() == 0
+        assert phrases.best_phrases(frame(spark, rows)).count() == 0

@@ -3,13 +3,13 @@
 Texts become pieces at punctuation and line ends, and pieces become words; A-Z counts as a-z. Every run of
 words has a fingerprint, the difference of two prefix polynomials that numpy computes for a whole chunk of
 text at once. Runs are counted by fingerprint, one length after the other: a run can only be frequent if
-both runs one word shorter are, so all others stay out of the shuffle. A last pass finds the runs with
-frequent fingerprints again, checks every one against the text at the first place where its fingerprint
-occurs in the chunk, and counts the phrases by their text. Only frequent phrases are ever written out, and
-phrases that share a fingerprint are told apart.
+both runs one word shorter are, so all others stay out of the shuffle. With its count, each fingerprint
+carries a pointer to a document that holds it. Two more passes follow. The first reads the text of frequent
+phrases at their pointers, once each. The second compares every occurrence with that text by a checksum of
+its own; runs that share a phrase's fingerprint but not its text are counted apart.
 
-Frequent fingerprints travel to the tasks as a bit map of fixed size. When a corpus outgrows it, more runs
-are counted in vain and the result stays the same.
+What is frequent, and where to read it, travels to the tasks as bit maps of fixed size. When a corpus
+outgrows them, more runs are counted or read in vain and the counts stay the same.
 
 Counts are kept per language; a null language is ``und``. Null and empty texts have no words. Repeated rows
 count as often as they occur. Phrases do not cross pieces or texts. An empty table has no phrases.
@@ -18,7 +18,10 @@ count as often as they occur. Phrases do not cross pieces or texts. An empty tab
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tiedmix.llm.common import batches, per_process, stored, table
+from tiedmix.llm.common import batches, per_process, small, stored, table
 
 LONGEST = 4  # words
 MIN_COUNT = 30
@@ -38,11 +41,13 @@ CHUNK = 1 << 21  # bytes of text handled at once
 HELD = 1 << 21  # different fingerprints or phrases that a task holds before it passes them on
 HOT_PARTS = 100_000
 
-_BASE = 0x9E3779B97F4A7C15
+_BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
+PLACES = 1 << 24  # values of the pointers to documents
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes(range(256)).lower().replace(b"\t", b" ")
-_COUNTS = pa.schema([("key", pa.int64()), ("n", pa.int64())])
-_PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("words", pa.int32()), ("n", pa.int64())])
+_COUNTS = pa.schema([("key", pa.int64()), ("n", pa.int64()), ("place", pa.int32())])
+_PHRASES = pa.schema([("key", pa.int64()), ("checksum", pa.int64()), ("lang", pa.string()), ("phrase", pa.binary()), ("words", pa.int32()), ("n", pa.int64())])
+_PHRASE_COLUMNS = "key long, checksum long, lang string, phrase binary, words int, n long"
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -66,57 +71,70 @@ def _powers(base: int, size: int) -> np.ndarray:
 class Polynomials:
     """Prefix polynomials of a row of numbers, which give the fingerprint of any run in two steps."""
 
-    def __init__(self, values: np.ndarray):
-        self.up = _powers(_BASE, len(values) + 1)
+    def __init__(self, values: np.ndarray, base: int):
+        self.up = _powers(base, len(values) + 1)
         self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * _powers(pow(_BASE, -1, 1 << 64), len(values) + 1)[:-1], out=self.sums[1:])
+        np.cumsum(values * _powers(pow(base, -1, 1 << 64), len(values) + 1)[:-1], out=self.sums[1:])
 
     def runs(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return _mixed((self.sums[ends] - self.sums[starts]) * self.up[starts])
 
 
+class Chunk(NamedTuple):
+    """Texts of one language with line ends between them."""
+
+    lang: str
+    text: bytes
+    ends: list[int]  # where each text ends
+    places: list[int]  # the pointer of each text
+    seen: int = 0  # first words, which an earlier chunk has counted
+
+
 class Words:
-    """The words of a chunk of text, where runs of them stand and the fingerprints of those runs."""
+    """The words of a chunk, where runs of them stand and the fingerprints of those runs."""
 
-    def __init__(self, text: bytes, lang: str, seen: int):
-        data = np.frombuffer(text, np.uint8)
+    def __init__(self, chunk: Chunk):
+        data = np.frombuffer(chunk.text, np.uint8)
         breaks = np.isin(data, np.frombuffer(_ENDS, np.uint8))
-        inside = ~(breaks | (data == 32))
-        edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=0, append=0))
-        self.text, self.inside, self.seen = text, inside, seen
+        edges = np.flatnonzero(np.diff((~(breaks | (data == 32))).view(np.int8), prepend=0, append=0))
+        self.chunk, self.data = chunk, data.astype(np.uint64) + np.uint64(1)
         self.starts, self.ends = edges[::2], edges[1::2]
         self.piece = np.cumsum(breaks, dtype=np.int32)[self.starts]
-        self.salt = xxhash.xxh3_64_intdigest(lang.encode())
-        self.words = Polynomials(Polynomials(data.astype(np.uint64) + np.uint64(1)).runs(self.starts, self.ends))
+        self.salt = xxhash.xxh3_64_intdigest(chunk.lang.encode())
+        self.words = self._polynomials(_BASES[0])
 
     def __len__(self) -> int:
         return len(self.starts)
 
+    def _polynomials(self, base: int) -> Polynomials:
+        return Polynomials(Polynomials(self.data, base).runs(self.starts, self.ends), base)
+
     def keys(self, n: int) -> np.ndarray:
         """Fingerprints of the runs of ``n`` words at every word; those across pieces mean nothing."""
         at = np.arange(max(0, len(self) - n + 1))
         return _mixed(self.words.runs(at, at + n) + np.uint64((self.salt + n) % (1 << 64)))
 
+    @cached_property
+    def others(self) -> Polynomials:
+        return self._polynomials(_BASES[1])
+
+    def checksums(self, at: np.ndarray, n: int) -> np.ndarray:
+        """Fingerprints of runs under another base, which tell apart runs that share the first one."""
+        return self.others.runs(at, at + n) ^ np.uint64(self.salt)
+
+    def places(self, at: np.ndarray) -> np.ndarray:
+        """The pointers of the texts that hold the given words."""
+        return np.array(self.chunk.places, np.int64)[np.searchsorted(self.chunk.ends, self.starts[at], side="right")]
+
     def whole(self, n: int) -> np.ndarray:
         """Whether a run of ``n`` words lies in one piece and ends after the words that an earlier chunk has counted."""
         last = self.piece[n - 1 :]
-        return (self.piece[: len(last)] == last) & (np.arange(n - 1, n - 1 + len(last)) >= self.seen)
+        return (self.piece[: len(last)] == last) & (np.arange(n - 1, n - 1 + len(last)) >= self.chunk.seen)
 
     def phrases(self, at: np.ndarray, n: int) -> list[bytes]:
         """The text of runs of ``n`` words, with one space between words."""
-        starts, ends = self.starts[at], self.ends[at + n - 1]
-        letters = sum((self.ends[at + k] - self.starts[at + k] for k in range(n)), np.zeros(len(at), np.int64))
-        found = [self.text[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        for i in np.flatnonzero(ends - starts != letters + n - 1).tolist():
-            found[i] = b" ".join(found[i].split())
-        return found
-
-    def numbers(self) -> np.ndarray:
-        """A number for each word, equal for equal words only."""
-        letters = np.frombuffer(self.text, np.uint8)[self.inside]
-        offsets = np.concatenate([[0], np.cumsum(self.ends - self.starts)]).astype(np.int64)
-        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(self), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
-        return words.dictionary_encode().indices.to_numpy(zero_copy_only=False)
+        starts, ends = self.starts[at].tolist(), self.ends[at + n - 1].tolist()
+        return [re.sub(b"  +", b" ", self.chunk.text[a:b]) for a, b in zip(starts, ends, strict=True)]
 
 
 def _cuts(text: bytes, size: int) -> Iterator[tuple[bytes, int]]:
@@ -144,52 +162,76 @@ def _cuts(text: bytes, size: int) -> Iterator[tuple[bytes, int]]:
     yield text[start:], seen
 
 
-def _chunks(parts: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[str, bytes, int]]:
-    """Texts of one language joined to chunks of about ``size`` bytes; a line end keeps them apart."""
+def _chunks(parts: Iterator[pa.RecordBatch], size: int) -> Iterator[Chunk]:
+    """The texts of all batches in chunks of about ``size`` bytes, in the order of their pointers within a chunk."""
+
+    def joined(held: dict[str, list[tuple[int, bytes]]]) -> Iterator[Chunk]:
+        for lang, texts in held.items():
+            texts.sort(key=lambda t: t[0])
+            ends = np.cumsum([len(text) + 1 for _, text in texts])
+            yield Chunk(lang, b"\n".join(text for _, text in texts), ends, [place for place, _ in texts])
+
     for batch in parts:
-        held: dict[str, list[bytes]] = {}
+        held: dict[str, list[tuple[int, bytes]]] = {}
         weight = 0
-        for lang, text in zip(batch.column("lang"), batch.column("text").cast(pa.binary()), strict=True):
+        for lang, place, text in zip(batch.column("lang").to_pylist(), batch.column("place").to_pylist(), batch.column("text").cast(pa.binary()), strict=True):
             text = text.as_py().translate(_PLAIN)
-            lang = lang.as_py()
             if len(text) > size:
-                yield from ((lang, part, seen) for part, seen in _cuts(text, size))
+                yield from (Chunk(lang, part, [len(part) + 1], [place], seen) for part, seen in _cuts(text, size))
                 continue
-            held.setdefault(lang, []).append(text)
+            held.setdefault(lang, []).append((place, text))
             weight += len(text)
             if weight > size:
-                yield from ((lang, b"\n".join(texts), 0) for lang, texts in held.items())
+                yield from joined(held)
                 held, weight = {}, 0
-        yield from ((lang, b"\n".join(texts), 0) for lang, texts in held.items())
+        yield from joined(held)
+
 
+def _beside(keys, small):
+    """Combine fingerprints with a number below 2^27, so that both bits of the result depend on it; for arrays and columns."""
+    if isinstance(keys, Column):
+        return keys.bitwiseXOR(small * ((1 << 32) + 1))
+    return keys ^ np.asarray(small * ((1 << 32) + 1)).astype(np.uint64)
 
-def _marked(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slots = (keys % np.uint64(SLOTS)).astype(np.int64)
-    return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+
+def _marked(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether both bits of each value are set."""
+
+    def is_set(slots: np.ndarray) -> np.ndarray:
+        slots = (slots % np.uint64(SLOTS)).astype(np.int64)
+        return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+
+    return is_set(values) & is_set(values >> np.uint64(32))
 
 
 def _count_runs(n: int, frequent, size: int):
-    """Task that counts runs of ``n`` words by fingerprint, those with rare parts left out."""
+    """Task that counts runs of ``n`` words by fingerprint, with their least pointer; runs with rare parts are left out."""
 
-    def totals(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, group = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
-        return keys, np.bincount(group, np.concatenate([c for _, c in held])).astype(np.int64)
+    def totals(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        keys, counts, places = (np.concatenate(column) for column in zip(*held, strict=True))
+        order = np.argsort(keys)
+        keys, counts, places = keys[order], counts[order], places[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+        return (keys[first], np.add.reduceat(counts, first), np.minimum.reduceat(places, first)) if len(keys) else (keys, counts, places)
 
-    def rows(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for i in range(0, len(keys), 1 << 16):
-            yield pa.RecordBatch.from_arrays([pa.array(keys[i : i + (1 << 16)].view(np.int64)), pa.array(counts[i : i + (1 << 16)])], schema=_COUNTS)
+    def rows(*columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(columns[0]), 1 << 16):
+            keys, counts, places = (column[i : i + (1 << 16)] for column in columns)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts), pa.array(places.astype(np.int32))], schema=_COUNTS)
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(frequent.value, np.uint8) if n > 1 else None
         held, weight = [], 0
-        for lang, text, seen in _chunks(parts, size):
-            words = Words(text, lang, seen)
+        for chunk in _chunks(parts, size):
+            words = Words(chunk)
             usable = words.whole(n)
             if n > 1:
-                known = _marked(bits, words.keys(n - 1))
+                known = _marked(bits, _beside(words.keys(n - 1), (n - 1) * PLACES))
                 usable &= known[:-1] & known[1:]
-            held.append(np.unique(words.keys(n)[usable], return_counts=True))
-            weight += len(held[-1][0])
+            at = np.flatnonzero(usable)
+            keys, first, counts = np.unique(words.keys(n)[at], return_index=True, return_counts=True)
+            held.append((keys, counts, words.places(at[first])))
+            weight += len(keys)
             if weight > HELD:
                 held = [totals(held)]
                 weight = len(held[0][0])
@@ -202,69 +244,96 @@ def _count_runs(n: int, frequent, size: int):
     return count
 
 
-def _spell_out(frequent, size: int):
-    """Task that counts the phrases with frequent fingerprints by their text, and all words as the empty phrase."""
+def _read_phrases(frequent, pointers, size: int):
+    """Task that reads the text of frequent phrases in the documents that their pointers name."""
 
-    def counted(words: Words, bits: np.ndarray, numbers: np.ndarray, n: int) -> Iterator[tuple[bytes, int]]:
-        keys = words.keys(n)
-        at = np.flatnonzero(words.whole(n) & _marked(bits, keys))
-        _, first, group = np.unique(keys[at], return_index=True, return_inverse=True)
-        same = np.ones(len(at), bool)
-        for k in range(n):
-            same &= numbers[at + k] == numbers[at[first][group] + k]
-        yield from zip(words.phrases(at[first], n), np.bincount(group[same], minlength=len(first)).tolist(), strict=True)
-        yield from ((phrase, 1) for phrase in words.phrases(at[~same], n))
+    def read(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, named = np.frombuffer(frequent.value, np.uint8), np.frombuffer(pointers.value, np.uint8)
 
-    def spell(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(frequent.value, np.uint8)
-        held: dict[tuple[str, int], dict[bytes, int]] = {}
+        def rows() -> Iterator[tuple]:
+            for chunk in _chunks(parts, size):
+                words = Words(chunk)
+                for n in range(1, LONGEST + 1):
+                    keys = words.keys(n)
+                    at = np.flatnonzero(words.whole(n) & _marked(known, _beside(keys, n * PLACES)))
+                    at = at[_marked(named, _beside(keys[at], n * PLACES + words.places(at)))]
+                    checks = words.checksums(at, n)
+                    _, first = np.unique(keys[at] ^ checks, return_index=True)
+                    found = zip(keys[at[first]].view(np.int64).tolist(), checks[first].view(np.int64).tolist(), words.phrases(at[first], n), strict=True)
+                    yield from ((key, check, chunk.lang, phrase, n, 0) for key, check, phrase in found)
+
+        yield from batches(rows(), _PHRASES, 1 << 16)
+
+    return read
+
+
+def _find_strays(frequent, texts, size: int):
+    """Task that finds runs with the fingerprint of a frequent phrase and another text, and counts all words as the empty phrase."""
+
+    def find(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, same = np.frombuffer(frequent.value, np.uint8), np.frombuffer(texts.value, np.uint8)
+        total = Counter()
 
         def rows() -> Iterator[tuple]:
-            yield from ((lang, phrase, n, c) for (lang, n), phrases in held.items() for phrase, c in phrases.items())
-
-        for lang, text, seen in _chunks(parts, size):
-            words = Words(text, lang, seen)
-            numbers = words.numbers()
-            for n in range(1, LONGEST + 1):
-                total = held.setdefault((lang, n), {})
-                for phrase, c in counted(words, bits, numbers, n):
-                    total[phrase] = total.get(phrase, 0) + c
-            total = held.setdefault((lang, 0), {})
-            total[b""] = total.get(b"", 0) + len(words) - min(seen, len(words))
-            if sum(map(len, held.values())) > HELD:
-                yield from batches(rows(), _PHRASES, 1 << 16)
-                held.clear()
+            for chunk in _chunks(parts, size):
+                words = Words(chunk)
+                total[chunk.lang] += max(0, len(words) - chunk.seen)
+                for n in range(1, LONGEST + 1):
+                    keys = words.keys(n)
+                    at = np.flatnonzero(words.whole(n) & _marked(known, _beside(keys, n * PLACES)))
+                    checks = words.checksums(at, n)
+                    stray = ~_marked(same, keys[at] ^ checks)
+                    found = zip(keys[at[stray]].view(np.int64).tolist(), checks[stray].view(np.int64).tolist(), words.phrases(at[stray], n), strict=True)
+                    yield from ((key, check, chunk.lang, phrase, n, 1) for key, check, phrase in found)
+            yield from ((0, 0, lang, b"", 0, n) for lang, n in total.items())
+
         yield from batches(rows(), _PHRASES, 1 << 16)
 
-    return spell
+    return find
 
 
-def _bit_map(keys: DataFrame) -> np.ndarray:
-    """A bit for every fingerprint, packed on the executors; ``SLOTS`` / 8 bytes at any number of them."""
-    slot = F.pmod(F.col("key"), F.lit(SLOTS))
-    packed = keys.select((slot / BITMAP).cast("int").alias("part"), (slot % BITMAP).alias("bit")).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+def _bit_map(df: DataFrame, value: Column) -> np.ndarray:
+    """Two bits for every value, packed on the executors; ``SLOTS`` / 8 bytes at any number of them."""
+    slots = df.select(F.explode(F.array(F.pmod(value, F.lit(SLOTS)), F.pmod(F.shiftrightunsigned(value, 32), F.lit(SLOTS)))).alias("slot"))
+    slots = slots.select(F.expr(f"cast(slot div {BITMAP} as int)").alias("part"), (F.col("slot") % BITMAP).alias("bit"))
     out = np.zeros(SLOTS // 8, np.uint8)
-    for part, bits in packed.toLocalIterator():
+    for part, bits in slots.groupBy("part").agg(F.bitmap_construct_agg("bit")).toLocalIterator():
         out[part * (BITMAP // 8) : (part + 1) * (BITMAP // 8)] = np.frombuffer(bits, np.uint8)
     return out
 
 
-def frequent_phrases(df: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT, chunk: int = CHUNK) -> DataFrame:
+def frequent_phrases(
+    df: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", min_count: int = MIN_COUNT, chunk: int = CHUNK
+) -> DataFrame:
     """Exact counts ``n`` of all phrases of up to ``LONGEST`` words that occur at least ``min_count`` times.
 
-    One row per ``lang`` and ``phrase`` with its number of ``words``; the empty phrase counts all words.
+    One row per ``lang`` and ``phrase`` with its number of ``words``; the empty phrase counts all words. The
+    id only spreads the pointers, so rows may share one.
     """
-    texts = df.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).filter("text != ''")
-    context = df.sparkSession.sparkContext
-    known, last = np.zeros(SLOTS // 8, np.uint8), None
+    place = F.pmod(F.xxhash64(id_col, text_col), F.lit(PLACES)).cast("int")
+    texts = df.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), place.alias("place"), F.col(text_col).alias("text")).filter("text != ''")
+    share = df.sparkSession.sparkContext.broadcast
+    known, shorter, found = np.zeros(SLOTS // 8, np.uint8), None, []
     for n in range(1, LONGEST + 1):
-        counts = texts.mapInArrow(_count_runs(n, last, chunk), "key long, n long")
-        found = _bit_map(counts.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count))
-        known |= found
-        last = context.broadcast(found.tobytes())
-    spelled = texts.mapInArrow(_spell_out(context.broadcast(known.tobytes()), chunk), "lang string, phrase binary, words int, n long")
-    totals = spelled.groupBy("lang", "words", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
-    return stored(totals.filter((F.col("words") == 0) | (F.col("n") >= min_count)), "phrase-counts")
+        counts = texts.mapInArrow(_count_runs(n, shorter, chunk), "key long, n long, place int")
+        counts = counts.groupBy("key").agg(F.sum("n").alias("n"), F.min("place").cast("long").alias("place")).filter(F.col("n") >= min_count)
+        found.append(stored(counts.withColumn("words", F.lit(n)), f"runs-of-{n}"))
+        bits = _bit_map(found[-1], _beside(F.col("key"), F.lit(n * PLACES)))
+        known |= bits
+        shorter = share(bits.tobytes())
+    frequent, found = share(known.tobytes()), reduce(DataFrame.unionByName, found)
+
+    pointers = share(_bit_map(found, _beside(F.col("key"), F.col("words") * PLACES + F.col("place"))).tobytes())
+    spelled = texts.mapInArrow(_read_phrases(frequent, pointers, chunk), _PHRASE_COLUMNS)
+    spelled = spelled.groupBy("key", "words").agg(F.min(F.struct("checksum", "lang", "phrase")).alias("at")).select("key", "words", "at.*")
+    spelled = stored(found.drop("place").join(spelled, ["key", "words"]), "phrases")
+    checksums = share(_bit_map(spelled, F.col("key").bitwiseXOR(F.col("checksum"))).tobytes())
+    strays = stored(texts.mapInArrow(_find_strays(frequent, checksums, chunk), _PHRASE_COLUMNS), "stray-phrases")
+
+    taken = strays.filter("words > 0").groupBy("key", "words").agg(F.sum("n").alias("taken"))
+    spelled = spelled.join(small(taken), ["key", "words"], "left").withColumn("n", F.col("n") - F.coalesce("taken", F.lit(0)))
+    phrases = spelled.select("lang", "phrase", "words", "n").unionByName(strays.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")))
+    return stored(phrases.filter((F.col("words") == 0) | (F.col("n") >= min_count)).withColumn("phrase", F.col("phrase").cast("string")), "phrase-counts")
 
 
 def _wide(column: str) -> Column:
@@ -318,9 +387,11 @@ def scored_phrases(counts: DataFrame) -> DataFrame:
     return scored.join(longer, ["lang", "phrase"], "left").filter(F.col("longer").isNull() | ~replaced).drop("longer")
 
 
-def best_phrases(df: DataFrame, size: int = 2000, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT) -> DataFrame:
+def best_phrases(
+    df: DataFrame, size: int = 2000, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", min_count: int = MIN_COUNT
+) -> DataFrame:
     """The ``size`` phrases of each language that score highest, with ``rank`` and the language's word count ``n``."""
-    counts = frequent_phrases(df, text_col, lang_col, min_count)
+    counts = frequent_phrases(df, text_col, lang_col, id_col, min_count)
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     scored = scored_phrases(counts).withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(64)))
     scored = scored.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).filter(F.col("rank") <= size)
