@@ -37,7 +37,7 @@ MIN_COUNT = 30
 KEEP_SHARE = 80  # percent of a phrase's occurrences that a longer one must hold to replace it
 SLOTS = 1 << 27  # bits of the map of frequent fingerprints
 BITMAP = 1 << 15  # bits that Spark's bitmap aggregate packs into one value
-CHUNK = 1 << 21  # bytes of text handled at once
+CHUNK = 1 << 20  # bytes of text handled at once
 HELD = 1 << 21  # different fingerprints or phrases that a task holds before it passes them on
 HOT_PARTS = 100_000
 
@@ -226,7 +226,7 @@ def _count_runs(n: int, frequent, size: int):
             words = Words(chunk)
             usable = words.whole(n)
             if n > 1:
-                known = _marked(bits, _beside(words.keys(n - 1), (n - 1) * PLACES))
+                known = _marked(bits, words.keys(n - 1))
                 usable &= known[:-1] & known[1:]
             at = np.flatnonzero(usable)
             keys, first, counts = np.unique(words.keys(n)[at], return_index=True, return_counts=True)
@@ -244,18 +244,27 @@ def _count_runs(n: int, frequent, size: int):
     return count
 
 
-def _read_phrases(frequent, pointers, size: int):
+def _frequent_runs(words: Words, frequent: list) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per length, all fingerprints and the places of the runs that were counted and found frequent."""
+    known = None
+    for n, shared in enumerate(frequent, 1):
+        keys, usable = words.keys(n), words.whole(n)
+        if known is not None:
+            usable &= known[:-1] & known[1:]
+        known = _marked(np.frombuffer(shared.value, np.uint8), keys)
+        yield n, keys, np.flatnonzero(usable & known)
+
+
+def _read_phrases(frequent: list, pointers, size: int):
     """Task that reads the text of frequent phrases in the documents that their pointers name."""
 
     def read(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, named = np.frombuffer(frequent.value, np.uint8), np.frombuffer(pointers.value, np.uint8)
+        named = np.frombuffer(pointers.value, np.uint8)
 
         def rows() -> Iterator[tuple]:
             for chunk in _chunks(parts, size):
                 words = Words(chunk)
-                for n in range(1, LONGEST + 1):
-                    keys = words.keys(n)
-                    at = np.flatnonzero(words.whole(n) & _marked(known, _beside(keys, n * PLACES)))
+                for n, keys, at in _frequent_runs(words, frequent):
                     at = at[_marked(named, _beside(keys[at], n * PLACES + words.places(at)))]
                     checks = words.checksums(at, n)
                     _, first = np.unique(keys[at] ^ checks, return_index=True)
@@ -267,20 +276,18 @@ def _read_phrases(frequent, pointers, size: int):
     return read
 
 
-def _find_strays(frequent, texts, size: int):
+def _find_strays(frequent: list, texts, size: int):
     """Task that finds runs with the fingerprint of a frequent phrase and another text, and counts all words as the empty phrase."""
 
     def find(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, same = np.frombuffer(frequent.value, np.uint8), np.frombuffer(texts.value, np.uint8)
+        same = np.frombuffer(texts.value, np.uint8)
         total = Counter()
 
         def rows() -> Iterator[tuple]:
             for chunk in _chunks(parts, size):
                 words = Words(chunk)
                 total[chunk.lang] += max(0, len(words) - chunk.seen)
-                for n in range(1, LONGEST + 1):
-                    keys = words.keys(n)
-                    at = np.flatnonzero(words.whole(n) & _marked(known, _beside(keys, n * PLACES)))
+                for n, keys, at in _frequent_runs(words, frequent):
                     checks = words.checksums(at, n)
                     stray = ~_marked(same, keys[at] ^ checks)
                     found = zip(keys[at[stray]].view(np.int64).tolist(), checks[stray].view(np.int64).tolist(), words.phrases(at[stray], n), strict=True)
@@ -313,15 +320,13 @@ def frequent_phrases(
     place = F.pmod(F.xxhash64(id_col, text_col), F.lit(PLACES)).cast("int")
     texts = df.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), place.alias("place"), F.col(text_col).alias("text")).filter("text != ''")
     share = df.sparkSession.sparkContext.broadcast
-    known, shorter, found = np.zeros(SLOTS // 8, np.uint8), None, []
+    frequent, found = [], []
     for n in range(1, LONGEST + 1):
-        counts = texts.mapInArrow(_count_runs(n, shorter, chunk), "key long, n long, place int")
+        counts = texts.mapInArrow(_count_runs(n, frequent[-1] if frequent else None, chunk), "key long, n long, place int")
         counts = counts.groupBy("key").agg(F.sum("n").alias("n"), F.min("place").cast("long").alias("place")).filter(F.col("n") >= min_count)
         found.append(stored(counts.withColumn("words", F.lit(n)), f"runs-of-{n}"))
-        bits = _bit_map(found[-1], _beside(F.col("key"), F.lit(n * PLACES)))
-        known |= bits
-        shorter = share(bits.tobytes())
-    frequent, found = share(known.tobytes()), reduce(DataFrame.unionByName, found)
+        frequent.append(share(_bit_map(found[-1], F.col("key")).tobytes()))
+    found = reduce(DataFrame.unionByName, found)
 
     pointers = share(_bit_map(found, _beside(F.col("key"), F.col("words") * PLACES + F.col("place"))).tobytes())
     spelled = texts.mapInArrow(_read_phrases(frequent, pointers, chunk), _PHRASE_COLUMNS)
