@@ -422,6 +422,25 @@ def _group_slices(g: np.ndarray):
         yield int(g[part[0]]), part
 
 
+def add_under_model(acc: _Acc, X: np.ndarray, spec: dict, formula: str) -> None:
+    """Add rows to the sums, with their memberships under a model and its observed-data log-likelihood."""
+    m = mahalanobis(X, spec)
+    z = softmax_rows(component_logits(m, spec, formula))
+    with np.errstate(divide="ignore"):
+        dens = spec["logw"][None, :] - 0.5 * m
+    acc.obs += float(logsumexp_rows(dens).sum()) + X.shape[0] * log_norm_const(spec)
+    acc.add(X, z, spec["means"])
+
+
+def model_sums(X: np.ndarray, spec: dict, formula: str = "standard") -> _Acc:
+    """The sums of one iteration over all rows of a small group."""
+    acc = _Acc(spec["k"], spec["d"], True)
+    step = max(1, _BLOCK_CELLS // (spec["k"] * spec["d"]))
+    for i in range(0, len(X), step):
+        add_under_model(acc, X[i:i + step], spec, formula)
+    return acc
+
+
 def em_stats_fn(specs: dict, formula: str = "standard", with_scatter: bool = True, cuts: dict | None = None):
     """E-step plus sufficient statistics for every group's current model.
 
@@ -451,13 +470,7 @@ def em_stats_fn(specs: dict, formula: str = "standard", with_scatter: bool = Tru
                 acc = accs.get(code)
                 if acc is None:
                     acc = accs[code] = _Acc(spec["k"], spec["d"], with_scatter)
-                m = mahalanobis(X, spec)
-                logits = component_logits(m, spec, formula)
-                z = softmax_rows(logits)
-                with np.errstate(divide="ignore"):
-                    dens = spec["logw"][None, :] - 0.5 * m
-                acc.obs += float(logsumexp_rows(dens).sum()) + X.shape[0] * log_norm_const(spec)
-                acc.add(X, z, spec["means"])
+                add_under_model(acc, X, spec, formula)
         if accs:
             yield _emit(accs)
 

@@ -155,6 +155,18 @@ def m_step(st: GroupStats, old: MixtureModel, pooling: str, reg: float):
     return MixtureModel(weights, means, cov), N, C
 
 
+def next_model(st: GroupStats, old: MixtureModel, previous_q: float | None, t: int, *, max_iterations: int, tolerance: float,
+               formula: str, pooling: str, reg: float):
+    """What iteration ``t`` makes of one group's sums: (model, Q, its change, whether training ends), or None if singular."""
+    new, N, C = m_step(st, old, pooling, reg)
+    # Up to d points lie in a plane; rounding can hide that from the eigenvalues.
+    if (reg == 0 and st.n <= old.d) or is_singular(new.covariance):
+        return None
+    q = objective(N, new.weights, C, new.covariance, formula)
+    change = None if previous_q is None else abs(q - previous_q)
+    return new, q, change, t >= max_iterations or (t >= 2 and change is not None and change < tolerance)
+
+
 @dataclass
 class IterationRecord:
     iteration: int
@@ -341,15 +353,13 @@ def train_groups(points: DataFrame, models: dict, *, max_iterations: int = 20, t
                 continue
             if record_history and history[g]:
                 history[g][-1].observed_log_likelihood = st.obs
-            new, N, C = m_step(st, current[g], pooling, reg)
-            # Up to d points lie in a plane; rounding can hide that from the eigenvalues.
-            if (reg == 0 and st.n <= dims[g]) or is_singular(new.covariance):
+            found = next_model(st, current[g], prev_q[g], t, max_iterations=max_iterations, tolerance=tolerance,
+                               formula=formula, pooling=pooling, reg=reg)
+            if found is None:
                 results[g] = TrainResult(None, None, t, "singular")
                 active.discard(g)
                 continue
-            q = objective(N, new.weights, C, new.covariance, formula)
-            change = None if prev_q[g] is None else abs(q - prev_q[g])
-            done = t >= max_iterations or (t >= 2 and change is not None and change < tolerance)
+            new, q, change, done = found
             if record_history:
                 history[g].append(IterationRecord(t, q, change, new))
             if store is not None:

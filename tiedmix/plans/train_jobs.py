@@ -13,6 +13,7 @@ from tiedmix import __version__
 from tiedmix.functions.vectors import all_finite, has_no_null, is_usable, layout_dims
 from tiedmix.model import MixtureModel, ModelError, uniform_start
 from tiedmix.operators import em, scoring
+from tiedmix.operators.grouped import train_each
 from tiedmix.plans.common import (TRAIN_SCHEMA, START_SCHEMA, layout, named_model, read, run_dir,
                                   space_points, write_rows)
 from tiedmix.plans.model_jobs import init_models_from_labels, kmeans_start
@@ -167,29 +168,13 @@ def _group_rows(key: str, names: dict, results: dict, extra: dict | None = None)
 
 def gmm_train_per_group(spark: SparkSession, root: str, space: str = DEFAULT_SPACE, model_name: str = DEFAULT_MODEL,
                         max_iterations: int = 20, tolerance: float = 0.01, reg: float = 0.0) -> DataFrame:
-    """One mixture per sending source of the layout, all from the same saved model, in shared passes.
-
-    Every pass sums each source's statistics per task. With many sources the cached rows are
-    spread once by (source, salt bucket), buckets in proportion to each source's rows, so the
-    source holding a large share of rows is split over many tasks and never gathered in one.
-    """
+    """One mixture per sending source of the layout, all from the same saved model."""
     em.check_args(max_iterations, tolerance, 1, reg)
     model = named_model(spark, root, model_name)
     model.spec()
-    dim = layout(spark, root, space)["dim"]
-    rows = space_points(spark, root, space).where(F.col("source").isNotNull())
-    from tiedmix.functions.vectors import is_usable
-
-    sources = [r["source"] for r in rows.where(is_usable("points", dim)).select("source").distinct().collect()]
-    codes = {s: i for i, s in enumerate(sorted(sources))}
-    cached = em.prepare_points(rows, "points", dim, group="source", codes=codes)
-    try:
-        results = em.train_groups(cached, {i: model for i in codes.values()}, max_iterations=max_iterations,
-                                  tolerance=tolerance, reg=reg)
-    finally:
-        cached.unpersist()
-    names = {i: s for s, i in codes.items()}
-    return spark.createDataFrame(_group_rows("source", names, results), GROUP_SCHEMA.format(key="source"))
+    if model.d != layout(spark, root, space)["dim"]:
+        raise ModelError(f"model {model_name!r} does not fit layout {space!r}")
+    return train_each(space_points(spark, root, space), "source", model, max_iterations=max_iterations, tolerance=tolerance, reg=reg)
 
 
 def gmm_train_all_spaces(spark: SparkSession, root: str, max_iterations: int = 20, tolerance: float = 0.01,
