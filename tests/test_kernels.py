@@ -96,3 +96,18 @@ def test_model_status_order():
     assert kernels.model_status([0.6, 0.5], [[0, 0], [1, 1]], [[1, 0], [0, 1]], 2) == "weights"
     assert kernels.model_status([0.5, 0.5], [[0, 0], [1, 1]], [[1, 0.1], [0, 1]], 2) == "asymmetric"
     assert kernels.model_status([0.5, 0.5], [[0, 0], [1, 1]], [[1, 1], [1, 1]], 2) == "not_positive_definite"
+
+
+def test_points_far_beyond_the_range_of_their_squares():
+    model = MixtureModel(np.array([0.2, 0.3, 0.5]), np.array([[-1.0, 0.0], [1.0, 0.0], [1.0, 0.0]]), np.array([[2.0, 0.3], [0.3, 1.0]]))
+    spec = model.spec()
+    far = pa.array([[1e200, 0.0], [-1e200, 0.0], [-1e307, 1e307], None], pa.list_(pa.float64()))
+    z = kernels.membership_fn(spec)(far).to_pylist()
+    assert np.allclose(z[0], [0, 0.375, 0.625]) and z[1] == [1.0, 0.0, 0.0] and z[3] is None
+    assert all(abs(sum(row) - 1) < 1e-12 for row in z[:3])
+    assert kernels.membership_fn(spec, "as_written")(far).to_pylist()[0] == [1.0, 0.0, 0.0]
+    density = kernels.log_density_fn(spec)(far).to_pylist()
+    assert density[3] is None and all(np.isfinite(d) and d < -1e300 for d in density[:3])
+    # Where squares still fit, both ways agree.
+    X = np.random.default_rng(0).normal(0, 50, (40, 2))
+    assert np.allclose(kernels.softmax_rows(kernels._far_logits(X, spec, "standard")), kernels.softmax_rows(kernels.row_logits(X, spec, "standard")))

@@ -121,3 +121,38 @@ def test_cost_by_k_matches_brute_force(spark):
     assert results[0].cost > results[1].cost > results[2].cost
     few = kmeans.cost_by_k(frame(spark, np.array([[1.0, 1.0]] * 4 + [[2.0, 2.0]] * 4)), [2, 3])
     assert few[0] is not None and few[1] is None
+
+
+def test_equal_rows_are_drawn_as_often_as_they_occur(spark):
+    rows = [([0.0, 0.0],)] * 99 + [([float(i), 1.0],) for i in range(1, 100)]
+    df = spark.createDataFrame(rows, "points array<double>").repartition(3)
+    first = [kmeans.kmeanspp_seeds(df, 1, seed=seed)[0].tolist() for seed in range(60)]
+    assert 18 <= first.count([0.0, 0.0]) <= 42
+
+
+def test_many_centres_take_a_fixed_number_of_passes(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    true = rng.uniform(-100, 100, (40, 3))
+    X = np.vstack([c + rng.normal(0, 0.5, (40, 3)) for c in true])
+    df = frame(spark, X)
+    passes = []
+    draw = kmeans.kernels.min_distance_fn
+    monkeypatch.setattr(kmeans.kernels, "min_distance_fn", lambda *args: passes.append(1) or draw(*args))
+
+    def cost(C):
+        return ((X[:, None, :] - C[None]) ** 2).sum(-1).min(1).sum()
+
+    many = kmeans.kmeanspp_seeds(df, 40, seed=1)
+    assert len(passes) == kmeans.PASSES and len(np.unique(many, axis=0)) == 40
+    assert all(any((x == c).all() for x in X) for c in many)
+    monkeypatch.setattr(kmeans, "DRAWN_ONE_BY_ONE", 40)
+    assert cost(many) < 2 * cost(kmeans.kmeanspp_seeds(df, 40, seed=1))
+    with pytest.raises(ValueError, match="distinct"):
+        kmeans.kmeanspp_seeds(frame(spark, X[:30]), 40)
+
+
+def test_too_few_distinct_points_for_many_centres(spark):
+    df = frame(spark, np.repeat(np.arange(60.0).reshape(30, 2), 4, axis=0))
+    assert len(np.unique(kmeans.kmeanspp_seeds(df, 30), axis=0)) == 30
+    with pytest.raises(ValueError, match="distinct"):
+        kmeans.kmeanspp_seeds(df, 31)

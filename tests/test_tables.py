@@ -8,7 +8,7 @@ import pytest
 from tiedmix.model import MixtureModel, SingularCovarianceError
 from tiedmix.operators import em
 from tiedmix.plans.train_jobs import gmm_train_tables
-from tiedmix.sources.tables import open_table
+from tiedmix.sources.tables import open_table, write_table
 
 
 @pytest.fixture
@@ -69,3 +69,21 @@ def test_argument_errors_in_order(spark, tables, args, message):
             f"{tables}/{args.get('model', 'model')}",
             args["output"] if "output" in args else f"{tables}/out",
             args.get("k", 2), max_iterations=args.get("max_iterations", 20), tolerance=args.get("tolerance", 0.01))
+
+
+def test_catalog_tables_are_replaced_in_one_step(spark, scratch):
+    name = f"models_{scratch[-8:].lower().replace('-', '_')}"
+    old = write_table(spark.createDataFrame([(1, "a"), (2, "b")], "i int, s string"), name)
+    before = old.inputFiles()
+    with pytest.raises(ValueError, match="exists"):
+        write_table(spark.createDataFrame([(3, "c")], "i int, s string"), name)
+    write_table(spark.createDataFrame([(3, "c")], "i int, s string"), name, overwrite=True)
+    write_table(spark.table(name).selectExpr("i + 1 as i", "s"), name, overwrite=True)
+    assert [tuple(r) for r in spark.table(name).collect()] == [(4, "c")]
+    assert spark.read.parquet(*before).count() == 2
+    with pytest.raises(ValueError, match="columns"):
+        write_table(spark.createDataFrame([(3,)], "i int"), name, overwrite=True)
+    assert spark.table(name).count() == 1
+    spark.sql(f"CREATE TABLE {name}_parts (i int, s string) USING parquet PARTITIONED BY (s)")
+    with pytest.raises(ValueError, match="unpartitioned"):
+        write_table(old, f"{name}_parts", overwrite=True)

@@ -114,3 +114,16 @@ def test_longer_second_delivery_adds_nothing(spark, scratch):
     for batches in (1, 2):
         loaded = text.load_point_files(lines, f"{scratch}/{batches}", batches=batches).points()
         assert sorted((r.pid, r.points) for r in loaded.collect()) == [(1, [1.0]), (2, [1.0])]
+
+
+def test_lines_of_clean_files_are_not_shuffled(spark, scratch):
+    clean = [(f"f{i % 3}", i, f"{i} | {{1.0}}", T0) for i in range(1, 400)]
+    again = [("f1", n, line, T1) for f, n, line, _ in clean if f == "f1"]
+    for name, rows in (("clean", clean), ("again", again + clean)):
+        frame(spark, rows).write.parquet(f"{scratch}/{name}")
+        lines = text.first_delivery(spark.read.parquet(f"{scratch}/{name}"))
+        plan = lines._jdf.queryExecution().optimizedPlan().toString()
+        with_text = [step for step in plan.splitlines() if "Aggregate" in step and "line#" in step]
+        assert not with_text and lines.count() == len(clean)
+    repeated = text.first_delivery(frame(spark, [*clean, ("f2", 2, "other", T0), *again]))
+    assert sorted(r.line_id for r in repeated.collect()) == list(range(len(clean)))

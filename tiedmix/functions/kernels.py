@@ -126,6 +126,38 @@ def component_logits(m: np.ndarray, spec: dict, formula: str) -> np.ndarray:
         return spec["logw"][None, :] - 0.5 * m
 
 
+def _far_logits(X: np.ndarray, spec: dict, formula: str) -> np.ndarray:
+    """Log memberships, up to a constant per row, of rows so far away that their squared distances overflow.
+
+    |W x - W mu_j|^2 is |W x|^2, equal for all j, plus |W mu_j|^2 - 2 (W x)(W mu_j)', which is linear in x.
+    With the weight inside the exponent, |W x|^2 leaves only the components of the least weight.
+    """
+    V = spec["means"] @ spec["W"].T
+    scale = np.abs(X).max(axis=1, keepdims=True)
+    towards = (X / scale) @ spec["W"].T @ V.T
+    own = -0.5 * (V * V).sum(axis=1)
+    factor = 1.0
+    if formula == "as_written":
+        factor = spec["w"].min()
+        own = np.where(spec["w"] == factor, own * factor, -np.inf)
+    else:
+        own = own + spec["logw"]
+    towards = np.where(np.isfinite(own), towards, -np.inf)
+    with np.errstate(all="ignore"):
+        return own + factor * (towards - towards.max(axis=1, keepdims=True)) * scale
+
+
+def row_logits(X: np.ndarray, spec: dict, formula: str) -> np.ndarray:
+    """``component_logits`` of points, however far away they are."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        m = mahalanobis(X, spec)
+        out = component_logits(m, spec, formula)
+    far = ~np.isfinite(m).all(axis=1)
+    if far.any():
+        out[far] = _far_logits(X[far], spec, formula)
+    return out
+
+
 def softmax_rows(a: np.ndarray) -> np.ndarray:
     top = a.max(axis=1, keepdims=True)
     e = np.exp(a - top)
@@ -180,7 +212,7 @@ def membership_fn(spec: dict, formula: str = "standard"):
 
     def run(points: pa.Array) -> pa.Array:
         valid, X = list_matrix(points, spec["d"])
-        z = softmax_rows(component_logits(mahalanobis(X, spec), spec, formula)) if len(X) else np.zeros((0, spec["k"]))
+        z = softmax_rows(row_logits(X, spec, formula)) if len(X) else np.zeros((0, spec["k"]))
         return _to_list_array(z, valid)
 
     return run
@@ -191,7 +223,7 @@ def hard_assign_fn(spec: dict, formula: str = "standard"):
 
     def run(points: pa.Array) -> pa.Array:
         valid, X = list_matrix(points, spec["d"])
-        z = softmax_rows(component_logits(mahalanobis(X, spec), spec, formula)) if len(X) else np.zeros((0, spec["k"]))
+        z = softmax_rows(row_logits(X, spec, formula)) if len(X) else np.zeros((0, spec["k"]))
         best = z.argmax(axis=1) if len(X) else np.zeros(0, dtype=np.int64)
         top = z[np.arange(len(best)), best] if len(X) else np.zeros(0)
         return pa.StructArray.from_arrays(
@@ -204,15 +236,17 @@ def hard_assign_fn(spec: dict, formula: str = "standard"):
 
 
 def log_density_fn(spec: dict):
-    """ln sum_j w_j phi(x; mu_j, S) per row, evaluated in log space so it never underflows."""
+    """ln sum_j w_j phi(x; mu_j, S) per row, in log space so it never underflows; at worst the lowest finite number."""
 
     def run(points: pa.Array) -> pa.Array:
         valid, X = list_matrix(points, spec["d"])
         if not len(X):
             return _scatter(np.zeros(0), valid, np.float64)
-        with np.errstate(divide="ignore"):
+        with np.errstate(all="ignore"):
             a = spec["logw"][None, :] - 0.5 * mahalanobis(X, spec)
-        return _scatter(logsumexp_rows(a) + log_norm_const(spec), valid, np.float64)
+            density = logsumexp_rows(a) + log_norm_const(spec)
+        lowest = np.finfo(float).min
+        return _scatter(np.nan_to_num(density, nan=lowest, neginf=lowest), valid, np.float64)
 
     return run
 

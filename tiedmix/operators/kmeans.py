@@ -8,8 +8,13 @@ centroids, so no per-row label is ever stored.
 
 Seeding draws rows with probability proportional to a weight by an exponential race: each row
 gets key -ln(u) / weight, with u a uniform derived from a hash of the row and the seed, and the
-smallest key wins (a global min_by, aggregated per task first). Draws are therefore
+smallest key wins (a global min_by, aggregated per task first). Fully equal rows share a hash, so
+they race as one row with their number as a factor of the weight. Draws are therefore
 reproducible and independent of partitioning.
+
+Drawing centres one by one takes a pass for each. Beyond ``DRAWN_ONE_BY_ONE`` centres, a few passes
+draw many candidates each (Bahmani et al., 2012), one more counts the rows nearest to each candidate,
+and the centres are drawn among the candidates by those counts.
 """
 
 from __future__ import annotations
@@ -23,8 +28,11 @@ from pyspark.sql import functions as F
 from tiedmix.functions import kernels
 from tiedmix.functions.vectors import is_usable, usable_or_null
 from tiedmix.operators.em import collect_stats, prepare_points
+from tiedmix.sources.tables import small
 
 _TWO53 = float(2 ** 53)
+DRAWN_ONE_BY_ONE = 24
+PASSES = 5  # passes that draw candidates
 CENTROIDS = ("mean", "normalized_mean")
 # A mean this short beside the centre it was summed about is 0 but for rounding: it has no direction.
 NO_LENGTH = 1e-12
@@ -145,14 +153,61 @@ def _uniform(h, seed: int, draw: int):
     return (F.pmod(F.xxhash64(h, F.lit(seed), F.lit(draw)), F.lit(2 ** 53)).cast("double") + 0.5) / F.lit(_TWO53)
 
 
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copies``, how many fully equal rows there are; only hashes are shuffled to count them."""
+    repeated = rows.groupBy("h").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    if repeated.isEmpty():
+        return rows.withColumn("copies", F.lit(1))
+    return rows.join(small(repeated), "h", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+
+
+def _candidates(rows: DataFrame, first: np.ndarray, k: int, seed: int, distance: str) -> np.ndarray:
+    """``first`` and rows drawn in a few passes, about 2k in each, likelier the farther they are from those drawn before."""
+    chosen, draw = first[None, :], 0
+    while draw < PASSES or len(chosen) < k:
+        draw += 1
+        fn = F.arrow_udf(kernels.min_distance_fn(chosen, distance), "double")
+        weighted = rows.select("h", "x", (fn(F.col("x")) * F.col("copies")).alias("w")).where(F.col("w") > 0)
+        total = weighted.agg(F.sum("w")).first()[0]
+        if not total:
+            break
+        drawn = weighted.where(_uniform(F.col("h"), seed, draw) * total < F.col("w") * (2 * k)).select("h", "x").dropDuplicates(["h"]).orderBy("h")
+        found = [r.x for r in drawn.collect()]
+        if found:
+            chosen = np.unique(np.vstack([chosen, np.array(found, dtype=float)]), axis=0)
+    return chosen
+
+
+def _seeds_from_candidates(rows: DataFrame, first: np.ndarray, k: int, seed: int, distance: str) -> np.ndarray:
+    chosen = _candidates(rows, first, k, seed, distance)
+    if len(chosen) < k:
+        raise ValueError(f"fewer than k={k} distinct usable points")
+    weights = _round(rows.select(F.lit(0).alias("g"), "x"), chosen, None, distance)[1]
+    rng = np.random.default_rng(seed)
+    measure = kernels.DISTANCES[distance]
+    picked = [int(rng.choice(len(chosen), p=weights / weights.sum()))]
+    nearest = measure(chosen, chosen[picked])[:, 0]
+    while len(picked) < k:
+        # Candidates without rows of their own still serve once all others are taken.
+        share = weights * nearest if (weights * nearest).any() else nearest
+        if not share.any():
+            raise ValueError(f"fewer than k={k} distinct usable points")
+        picked.append(int(rng.choice(len(chosen), p=share / share.sum())))
+        nearest = np.minimum(nearest, measure(chosen, chosen[picked[-1:]])[:, 0])
+    return chosen[picked]
+
+
 def _seeds_cached(rows: DataFrame, k: int, seed: int, distance: str = "squared_euclidean") -> np.ndarray:
-    first = rows.agg(F.min_by("x", _uniform(F.col("h"), seed, 0)).alias("x")).collect()[0]["x"]
+    rows = _with_copies(rows)
+    first = rows.agg(F.min_by("x", -F.log1p(-_uniform(F.col("h"), seed, 0)) / F.col("copies")).alias("x")).collect()[0]["x"]
     if first is None:
         raise ValueError("no usable rows")
     chosen = [np.asarray(first, dtype=float)]
+    if k > DRAWN_ONE_BY_ONE:
+        return _seeds_from_candidates(rows, chosen[0], k, seed, distance)
     for r in range(1, k):
         fn = F.arrow_udf(kernels.min_distance_fn(np.vstack(chosen), distance), "double")
-        weighted = rows.select("h", "x", fn(F.col("x")).alias("w")).where(F.col("w") > 0)
+        weighted = rows.select("h", "x", (fn(F.col("x")) * F.col("copies")).alias("w")).where(F.col("w") > 0)
         pick = weighted.agg(F.min_by("x", -F.log(_uniform(F.col("h"), seed, r)) / F.col("w")).alias("x")).collect()
         if pick[0]["x"] is None:
             raise ValueError(f"fewer than k={k} distinct usable points")

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+SMALL_ROWS = 1_000_000
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -53,25 +56,57 @@ def require_free(spark: SparkSession, name: str, overwrite: bool = False) -> Non
     if not overwrite:
         raise ValueError(f"table {name!r} exists; pass overwrite=True to replace it")
     if not is_path(name):
-        raise ValueError(f"catalog table {name!r} exists; drop or rename it first")
+        _catalog_details(spark, name)
+
+
+def _catalog_details(spark: SparkSession, name: str) -> dict[str, str]:
+    """Where a catalog table's files are; fails for tables whose files another folder cannot replace."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    details = {r.col_name: r.data_type for r in rows}
+    if details.get("Provider", "").lower() != "parquet" or "# Partition Information" in details:
+        raise ValueError(f"catalog table {name!r} is not an unpartitioned parquet table; drop or rename it first")
+    return details
+
+
+def _replace_catalog_table(df: DataFrame, name: str) -> None:
+    """Write the new content beside the old and point the table to it in one step.
+
+    Readers see the old or the new content, and a failed write leaves the table as it was. The old
+    files stay where they are.
+    """
+    spark = df.sparkSession
+    current = spark.table(name)
+    if [(f.name, f.dataType) for f in current.schema] != [(f.name, f.dataType) for f in df.schema]:
+        raise ValueError(f"the new content does not have the columns of table {name!r}")
+    folder = f"{_catalog_details(spark, name)['Location'].rstrip('/')}.{new_attempt()}"
+    df.write.mode("errorifexists").parquet(folder)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
 
 
 def write_table(df: DataFrame, name: str, overwrite: bool = False) -> DataFrame:
-    """Write ``df`` under a path or catalog name; an existing folder is replaced only on request.
+    """Write ``df`` under a path or catalog name; an existing table is replaced only on request.
 
-    Nothing is deleted: a replacement is written as a new version inside the folder, and
-    ``open_table`` reads the newest complete one.
+    Nothing is deleted. A folder gets its replacement as a new version inside it, and ``open_table``
+    reads the newest complete one. A catalog table is pointed to a new folder.
     """
     spark = df.sparkSession
     require_free(spark, name, overwrite)
     writer = df.write.mode("errorifexists")
     if is_path(name):
         writer.parquet(f"{name}/v={next_version(spark, name):06d}" if table_exists(spark, name) else name)
+    elif table_exists(spark, name):
+        _replace_catalog_table(df, name)
     else:
-        writer.saveAsTable(name)
+        writer.format("parquet").saveAsTable(name)
     return open_table(spark, name)
 
 
+def small(df: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
+    """A table of a few short columns, marked for broadcast while it has at most ``rows`` rows."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def versions(spark: SparkSession, table_path: str, committed_only: bool = True) -> list[int]:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -21,7 +21,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiedmix.sources.tables import committed_children, new_attempt
+from tiedmix.sources.tables import SMALL_ROWS, committed_children, new_attempt
 
 # Regular expressions of the line format.
 LINE_PATTERN = r"^(-?[0-9]+)[ \t]*\|[ \t]*\{(.*)\}\z"
@@ -29,6 +29,8 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 WORD_PATTERN = r"(?i)^(null|nan|-?infinity)\z"
 BLANKS = r"^[ \t]+|[ \t]+\z"
 
+LINES_PER_MAP = 1 << 15  # bits of one of Spark's bit maps
+
 REJECT_REASONS = ("non_ascii", "bad_layout", "bad_id", "bad_token")
 
 POINT_SCHEMA = "file_name string, line_no int, pid bigint, points array<double>"
@@ -73,16 +75,41 @@ def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
+def _unclean_files(lines: DataFrame) -> DataFrame:
+    """Files that came more than once or repeat line numbers: their first delivery, and whether that one repeats any.
+
+    Line numbers are counted as bits, so only a bit map per ``LINES_PER_MAP`` lines of a delivery is shuffled.
+    """
+    number = F.col("line_no").cast("long")
+    part = F.floor(number / LINES_PER_MAP)
+    maps = lines.groupBy("file_name", "received_at", part.alias("_part")).agg(
+        F.count(F.lit(1)).alias("_n"), F.coalesce(F.bitmap_count(F.bitmap_construct_agg(F.pmod(number, F.lit(LINES_PER_MAP)))), F.lit(0)).alias("_different"))
+    deliveries = maps.groupBy("file_name", "received_at").agg((F.sum("_n") > F.sum("_different")).alias("_repeats"))
+    files = deliveries.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("_deliveries"), F.min(F.struct(F.col("received_at").isNull().alias("late"), "received_at", "_repeats")).alias("_at"))
+    return files.where((F.col("_deliveries") > 1) | F.col("_at._repeats")).select(
+        F.col("file_name").alias("_file"), F.col("_at.received_at").alias("_first"), F.col("_at._repeats").alias("_repeats"))
+
+
 def first_delivery(lines: DataFrame) -> DataFrame:
     """Keep only each file's earliest delivery, and of a line repeated within it the lowest line_id.
 
     Lines that only a later delivery of the file has are left out, whether or not both are in ``lines``.
+    One pass finds the files concerned. The lines of all others stay where they are; only those of files
+    that repeat line numbers are shuffled.
     """
-    firsts = lines.groupBy("file_name").agg(F.min("received_at").alias("_first")).withColumnRenamed("file_name", "_file")
-    same = F.col("file_name").eqNullSafe(F.col("_file")) & F.col("received_at").eqNullSafe(F.col("_first"))
-    lines = lines.join(firsts, same, "left_semi")
-    best = F.min_by(F.struct(*[F.col(c) for c in lines.columns]), F.struct("received_at", "line_id"))
-    return lines.groupBy("file_name", "line_no").agg(best.alias("_r")).select("_r.*")
+    unclean = _unclean_files(lines)
+    files, repeats = unclean.agg(F.count(F.lit(1)), F.bool_or("_repeats")).first()
+    if not files:
+        return lines
+    marked = lines.join(F.broadcast(unclean) if files <= SMALL_ROWS else unclean, F.col("file_name").eqNullSafe(F.col("_file")), "left")
+    marked = marked.where(F.col("_repeats").isNull() | F.col("received_at").eqNullSafe(F.col("_first")))
+    kept = marked.where(~F.coalesce("_repeats", F.lit(False))).select(*lines.columns)
+    if not repeats:
+        return kept
+    best = F.min_by(F.struct(*[F.col(c) for c in lines.columns]), F.col("line_id"))
+    repeated = marked.where("_repeats").groupBy("file_name", "line_no").agg(best.alias("_r")).select("_r.*")
+    return kept.unionByName(repeated)
 
 
 def good_points(parsed: DataFrame) -> DataFrame:
