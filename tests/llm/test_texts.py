@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import re
@@ -54,6 +55,23 @@ def test_tokens_equal_those_of_the_whole_text(spark):
         assert found[doc].decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_carried_columns_keep_their_types(spark):
+    df = frame(spark, [(1, "a b"), (2, "long " * 50), (3, None)]).selectExpr(
+        "doc_id", "text", "timestamp'2026-01-02 03:04:05.123456' as at", "map(7, 'x') as `by.number`", "cast(null as decimal(9,2)) as none", "'own' as row", "1 as ids")
+    found = bpe.encode_texts(df, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), piece=60)
+    assert found.columns == ["doc_id", "at", "by.number", "none", "row", "ids", "decoded"]
+    assert {(r[0], r[1], tuple(r[2].items()), r[3], r[4]) for r in found.collect()} == {
+        (i, dt.datetime(2026, 1, 2, 3, 4, 5, 123456), ((7, "x"),), None, "own") for i in (1, 2, 3)}
+    assert bpe.encode_texts(df.select("text"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 3
+
+
+def test_benchmark_items_in_long_repetitive_texts(spark):
+    item = " ".join(["same"] * 20)
+    rows = [(1, "same " * 20_000), (2, "same " * 9), (3, f"x {item} y"), (4, None)]
+    found = decontaminate.benchmark_overlaps(frame(spark, rows), spark.createDataFrame([(1, item)], "item_id int, text string")).collect()
+    assert {(r.doc, r.matched_words, r.first_word, r.last_word) for r in found} == {(1, 20, 0, 19_999), (3, 20, 1, 20)}
+
+
 def test_repeated_bytes(spark):
     rows = documents(5, 30)
     passage = " ".join(f"p{i}" for i in range(60))

@@ -20,14 +20,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from tiedmix.llm.common import batches, per_process, table
+from tiedmix.llm.common import per_process, table
 
 #: Code points of a piece; longer texts are cut.
 PIECE = 1 << 16
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
-_ENCODED = pa.schema([("row", pa.string()), ("ids", pa.binary()), ("decoded", pa.string())])
+_ENCODED = ["row", "ids", "decoded"]
 
 
 class Piece(NamedTuple):
@@ -116,15 +117,11 @@ def _encode_words(tokenizer, texts: list[bytes], cache: dict[bytes, tuple[bytes,
 def _encode(vocabulary):
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, cache = per_process(f"bpe {hash(vocabulary.value)}", lambda: (_load(vocabulary.value), {}))
-
-        def rows() -> Iterator[tuple]:
-            for batch in parts:
-                for at in range(0, len(batch), 500):
-                    part = batch.slice(at, 500)
-                    found = _encode_words(tokenizer, part.column("text").cast(pa.binary()).to_pylist(), cache)
-                    yield from ((row, *f) for row, f in zip(part.column("row").to_pylist(), found, strict=True))
-
-        yield from batches(rows(), _ENCODED, size=1000)
+        for batch in parts:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                ids, decoded = zip(*_encode_words(tokenizer, part.column("text").cast(pa.binary()).to_pylist(), cache), strict=True)
+                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], names=_ENCODED)
 
     return encode
 
@@ -143,11 +140,12 @@ def _encode_pieces(vocabulary):
 def _join(vocabulary):
     def join(group: pa.Table) -> pa.Table:
         tokenizer, _ = per_process(f"bpe {hash(vocabulary.value)}", lambda: (_load(vocabulary.value), {}))
-        rows = sorted(group.to_pylist(), key=lambda r: r["no"])
+        rows = sorted(group.drop_columns(["row"]).to_pylist(), key=lambda r: r["no"])
         pieces = [Piece(r["piece"], np.frombuffer(r["ids"], np.uint32), np.frombuffer(r["starts"], np.int64), np.frombuffer(r["ends"], np.int64)) for r in rows]
         ids = join_tree(tokenizer, pieces).ids
         decoded = tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-        return pa.Table.from_pylist([{"row": rows[0]["row"], "ids": ids.astype("<u4").tobytes(), "decoded": decoded}], _ENCODED)
+        columns = [group.column("row").slice(0, 1), pa.array([ids.astype("<u4").tobytes()], pa.binary()), pa.array([decoded], pa.string())]
+        return pa.Table.from_arrays(columns, names=_ENCODED)
 
     return join
 
@@ -160,10 +158,11 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text_col: str = "text", pie
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = df.sparkSession.sparkContext.broadcast(file.read())
     carried = [c for c in df.columns if c not in (text_col, "ids", "decoded")]
-    row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in carried]), {"ignoreNullFields": "false"})
-    row_type = df.select(*[F.col(f"`{c}`") for c in carried]).schema
+    row = F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(carried)], F.lit(None).cast("int").alias("none"))
     texts = df.select(row.alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    out = "row string, ids binary, decoded string"
+    out = StructType([texts.schema["row"], StructField("ids", BinaryType()), StructField("decoded", StringType())])
+    with_piece = StructType([StructField("key", LongType()), texts.schema["row"], StructField("no", IntegerType()), StructField("piece", StringType()),
+                             *(StructField(c, BinaryType()) for c in ("ids", "starts", "ends"))])
     short = texts.filter(F.length("text") <= piece).mapInArrow(_encode(vocabulary), out)
     cuts = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / piece).cast("int"))
     pieces = (
@@ -172,9 +171,9 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text_col: str = "text", pie
         .select("key", "row", "text", F.posexplode(cuts).alias("no", "_"))
         .select("key", "row", "no", F.substring("text", F.col("no") * piece + 1, F.lit(piece)).alias("piece"))
     )
-    pieces = pieces.repartition("key", "no").mapInArrow(_encode_pieces(vocabulary), "key long, row string, no int, piece string, ids binary, starts binary, ends binary")
+    pieces = pieces.repartition("key", "no").mapInArrow(_encode_pieces(vocabulary), with_piece)
     whole = short.unionByName(pieces.groupBy("key").applyInArrow(_join(vocabulary), out))
-    return whole.select(F.from_json("row", row_type).alias("row"), "ids", "decoded").select("row.*", "ids", "decoded")
+    return whole.select(*[F.col(f"row.c{i}").alias(c) for i, c in enumerate(carried)], "ids", "decoded")
 
 
 def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_file: str | None = None) -> DataFrame:

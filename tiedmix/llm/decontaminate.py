@@ -2,8 +2,9 @@
 
 Spaced seeds do the search: a mask compares some words of a window and ignores the others, so a replaced
 word at an ignored place leaves the hash as it is. Every place is ignored by some mask, so no single replaced
-word hides a window. Items and texts are hashed at every position, and equal hashes are joined. Each hit aligns an item with a text; the words of both are then
-compared over the whole alignment. The text counts as contaminated by the item if at least ``min_share`` of
+word hides a window. Items and texts are hashed at every position, and equal hashes are joined. Each hit
+aligns an item with a text; the item's words are then compared with those of the text around the hit, whose
+words are hashed once however many hits it has. The text counts as contaminated by the item if at least ``min_share`` of
 the item's words stand in their places, or if it quotes a passage of the item: 13 words with at most two replaced
 ones between them, however long the item is.
 
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiedmix.llm.common import small, stored, table, word_array
+from tiedmix.llm.common import BROADCAST_ROWS, small, stored, table, word_array
 
 #: Places of a ten-word window that each mask compares.
 MASKS = ((0, 1, 4, 6, 8, 9), (0, 2, 3, 5, 6, 7), (0, 2, 6, 7, 8, 9), (1, 2, 3, 5, 8, 9))
@@ -60,20 +61,30 @@ def benchmark_overlaps(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_i
     texts = df.select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text).alias("content"), text.alias("text"))
     items = benchmark.select("item_id", _hashed(_words(F.col("text"))).alias("item")).distinct()
 
-    seeds = _seeds(items, "item").withColumnRenamed("start", "item_start")
+    seeds = _seeds(items.withColumn("item_words", F.size("item")), "item").withColumnRenamed("start", "item_start")
     seeds = small(seeds)
     hits = _seeds(texts.select("doc", "content", _hashed(_words(F.col("text"))).alias("w")), "w").join(seeds, "seed")
-    aligned = hits.select(F.col("doc").alias("hit_doc"), F.col("content").alias("hit_content"), "item_id", (F.col("start") - F.col("item_start")).alias("shift")).distinct()
-    aligned = small(stored(aligned, "benchmark-hits"))
-
-    words = F.col("w")
-    places = F.filter(F.transform("item", lambda h, i: F.when(F.get(words, i + F.col("shift")) == h, i)), lambda i: i.isNotNull())
+    aligned = hits.select(F.col("doc").alias("hit_doc"), F.col("content").alias("hit_content"), "item_id", "item_words", (F.col("start") - F.col("item_start")).alias("shift")).distinct()
+    aligned = stored(aligned, "benchmark-hits")
+    by_text = aligned.groupBy("hit_doc", "hit_content").agg(F.collect_list(F.struct("item_id", "item_words", "shift")).alias("hits"))
+    by_text = F.broadcast(by_text) if aligned.count() <= BROADCAST_ROWS else by_text
+
+    def covered(hit: Column) -> Column:
+        """The part of the text that an aligned item covers; less than the item where that starts before the text."""
+        # Naming the words twice keeps Spark from hashing them anew for every hit.
+        length = F.least(hit["item_words"] + F.least(hit["shift"], F.lit(0)), F.size("w"))
+        return F.slice("w", F.greatest(hit["shift"], F.lit(0)) + 1, length)
+
+    with_words = F.transform("hits", lambda hit: F.struct(hit["item_id"].alias("item_id"), hit["item_words"].alias("item_words"), hit["shift"].alias("shift"), covered(hit).alias("around")))
+    around = F.col("around")
+    places = F.filter(F.transform("item", lambda h, i: F.when(F.get(around, i + F.least("shift", F.lit(0))) == h, i)), lambda i: i.isNotNull())
     same_text = F.col("doc").eqNullSafe(F.col("hit_doc")) & (F.col("content") == F.col("hit_content"))
     compared = (
-        texts.join(aligned, same_text)
-        .select("doc", "content", "item_id", "shift", _hashed(_words(F.col("text"))).alias("w"))
+        texts.join(by_text, same_text)
+        .select("doc", "content", "hits", _hashed(_words(F.col("text"))).alias("w"))
+        .select("doc", "content", F.inline(with_words))
         .join(items, "item_id")
-        .select("doc", "content", "item_id", F.size("item").alias("item_words"), "shift", places.alias("places"))
+        .select("doc", "content", "item_id", "item_words", "shift", places.alias("places"))
     )
     found = compared.groupBy("doc", "content", "item_id", "item_words").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched_words"),

@@ -49,22 +49,31 @@ def _slots_of(keys: list[bytes], slots: int) -> tuple[np.ndarray, np.ndarray, np
     return hashes, (hashes & mask).astype(np.int64), ((hashes >> np.uint64(32)) & mask).astype(np.int64)
 
 
+def _is_set(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
+
+def _set(bits: np.ndarray, *slots: np.ndarray) -> None:
+    for at in slots:
+        np.bitwise_or.at(bits, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
+
+
 def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
     return batch.column("text").cast(pa.binary()).to_pylist()
 
 
 def _fill_filters(min_chars: int, slots: int):
     def fill(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, again = np.zeros(slots, bool), np.zeros(slots, bool)
+        once, again = np.zeros(slots // 8, np.uint8), np.zeros(slots // 8, np.uint8)
         for batch in parts:
             keys = [k for text in _texts(batch) if text for k in line_keys(text, min_chars)]
             hashes, first, second = _slots_of(keys, slots)
             _, at, counts = np.unique(hashes, return_index=True, return_counts=True)
             first, second = first[at], second[at]
-            repeated = (once[first] & once[second]) | (counts > 1)
-            again[first[repeated]] = again[second[repeated]] = True
-            once[first] = once[second] = True
-        once, again = np.packbits(once).reshape(-1, min(CHUNK, slots // 8)), np.packbits(again).reshape(-1, min(CHUNK, slots // 8))
+            repeated = (_is_set(once, first) & _is_set(once, second)) | (counts > 1)
+            _set(again, first[repeated], second[repeated])
+            _set(once, first, second)
+        once, again = once.reshape(-1, min(CHUNK, slots // 8)), again.reshape(-1, min(CHUNK, slots // 8))
         rows = ((i, once[i].tobytes(), again[i].tobytes()) for i in range(len(once)) if once[i].any())
         yield from batches(rows, _FILTER_ROWS, size=32)
 
@@ -100,9 +109,6 @@ def _suspects(shared_filter, min_chars: int, slots: int):
     def probe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = np.frombuffer(shared_filter.value, np.uint8)
 
-        def is_set(at: np.ndarray) -> np.ndarray:
-            return (again[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1
-
         def rows() -> Iterator[tuple]:
             for batch in parts:
                 found = []
@@ -110,7 +116,7 @@ def _suspects(shared_filter, min_chars: int, slots: int):
                     if text:
                         found += [(k, doc, content, lines) for k, lines in line_keys(text, min_chars).items()]
                 _, first, second = _slots_of([f[0] for f in found], slots)
-                yield from (found[i] for i in np.flatnonzero(is_set(first) & is_set(second)))
+                yield from (found[i] for i in np.flatnonzero(_is_set(again, first) & _is_set(again, second)))
 
         yield from batches(rows(), _SUSPECTS)
 
