@@ -18,6 +18,7 @@ count as often as they occur. Phrases do not cross pieces or texts. An empty tab
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property, reduce
@@ -220,7 +221,7 @@ def _count_runs(n: int, frequent, size: int):
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts), pa.array(places.astype(np.int32))], schema=_COUNTS)
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(frequent.value, np.uint8) if n > 1 else None
+        bits = _unpacked(frequent) if n > 1 else None
         held, weight = [], 0
         for chunk in _chunks(parts, size):
             words = Words(chunk)
@@ -244,14 +245,14 @@ def _count_runs(n: int, frequent, size: int):
     return count
 
 
-def _frequent_runs(words: Words, frequent: list) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _frequent_runs(words: Words, frequent: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per length, all fingerprints and the places of the runs that were counted and found frequent."""
     known = None
-    for n, shared in enumerate(frequent, 1):
+    for n, bits in enumerate(frequent, 1):
         keys, usable = words.keys(n), words.whole(n)
         if known is not None:
             usable &= known[:-1] & known[1:]
-        known = _marked(np.frombuffer(shared.value, np.uint8), keys)
+        known = _marked(bits, keys)
         yield n, keys, np.flatnonzero(usable & known)
 
 
@@ -259,12 +260,12 @@ def _read_phrases(frequent: list, pointers, size: int):
     """Task that reads the text of frequent phrases in the documents that their pointers name."""
 
     def read(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        named = np.frombuffer(pointers.value, np.uint8)
+        known, named = [_unpacked(bits) for bits in frequent], _unpacked(pointers)
 
         def rows() -> Iterator[tuple]:
             for chunk in _chunks(parts, size):
                 words = Words(chunk)
-                for n, keys, at in _frequent_runs(words, frequent):
+                for n, keys, at in _frequent_runs(words, known):
                     at = at[_marked(named, _beside(keys[at], n * PLACES + words.places(at)))]
                     checks = words.checksums(at, n)
                     _, first = np.unique(keys[at] ^ checks, return_index=True)
@@ -280,14 +281,14 @@ def _find_strays(frequent: list, texts, size: int):
     """Task that finds runs with the fingerprint of a frequent phrase and another text, and counts all words as the empty phrase."""
 
     def find(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        same = np.frombuffer(texts.value, np.uint8)
+        known, same = [_unpacked(bits) for bits in frequent], _unpacked(texts)
         total = Counter()
 
         def rows() -> Iterator[tuple]:
             for chunk in _chunks(parts, size):
                 words = Words(chunk)
                 total[chunk.lang] += max(0, len(words) - chunk.seen)
-                for n, keys, at in _frequent_runs(words, frequent):
+                for n, keys, at in _frequent_runs(words, known):
                     checks = words.checksums(at, n)
                     stray = ~_marked(same, keys[at] ^ checks)
                     found = zip(keys[at[stray]].view(np.int64).tolist(), checks[stray].view(np.int64).tolist(), words.phrases(at[stray], n), strict=True)
@@ -299,14 +300,18 @@ def _find_strays(frequent: list, texts, size: int):
     return find
 
 
-def _bit_map(df: DataFrame, value: Column) -> np.ndarray:
-    """Two bits for every value, packed on the executors; ``SLOTS`` / 8 bytes at any number of them."""
+def _unpacked(shared) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(shared.value), np.uint8)
+
+
+def _bit_map(df: DataFrame, value: Column):
+    """Two bits for every value, packed on the executors and sent to all tasks; at most ``SLOTS`` / 8 bytes at any number of them."""
     slots = df.select(F.explode(F.array(F.pmod(value, F.lit(SLOTS)), F.pmod(F.shiftrightunsigned(value, 32), F.lit(SLOTS)))).alias("slot"))
     slots = slots.select(F.expr(f"cast(slot div {BITMAP} as int)").alias("part"), (F.col("slot") % BITMAP).alias("bit"))
     out = np.zeros(SLOTS // 8, np.uint8)
     for part, bits in slots.groupBy("part").agg(F.bitmap_construct_agg("bit")).toLocalIterator():
         out[part * (BITMAP // 8) : (part + 1) * (BITMAP // 8)] = np.frombuffer(bits, np.uint8)
-    return out
+    return df.sparkSession.sparkContext.broadcast(zlib.compress(out.tobytes(), 1))
 
 
 def frequent_phrases(
@@ -319,20 +324,19 @@ def frequent_phrases(
     """
     place = F.pmod(F.xxhash64(id_col, text_col), F.lit(PLACES)).cast("int")
     texts = df.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), place.alias("place"), F.col(text_col).alias("text")).filter("text != ''")
-    share = df.sparkSession.sparkContext.broadcast
     frequent, found = [], []
     for n in range(1, LONGEST + 1):
         counts = texts.mapInArrow(_count_runs(n, frequent[-1] if frequent else None, chunk), "key long, n long, place int")
         counts = counts.groupBy("key").agg(F.sum("n").alias("n"), F.min("place").cast("long").alias("place")).filter(F.col("n") >= min_count)
         found.append(stored(counts.withColumn("words", F.lit(n)), f"runs-of-{n}"))
-        frequent.append(share(_bit_map(found[-1], F.col("key")).tobytes()))
+        frequent.append(_bit_map(found[-1], F.col("key")))
     found = reduce(DataFrame.unionByName, found)
 
-    pointers = share(_bit_map(found, _beside(F.col("key"), F.col("words") * PLACES + F.col("place"))).tobytes())
+    pointers = _bit_map(found, _beside(F.col("key"), F.col("words") * PLACES + F.col("place")))
     spelled = texts.mapInArrow(_read_phrases(frequent, pointers, chunk), _PHRASE_COLUMNS)
     spelled = spelled.groupBy("key", "words").agg(F.min(F.struct("checksum", "lang", "phrase")).alias("at")).select("key", "words", "at.*")
     spelled = stored(found.drop("place").join(spelled, ["key", "words"]), "phrases")
-    checksums = share(_bit_map(spelled, F.col("key").bitwiseXOR(F.col("checksum"))).tobytes())
+    checksums = _bit_map(spelled, F.col("key").bitwiseXOR(F.col("checksum")))
     strays = stored(texts.mapInArrow(_find_strays(frequent, checksums, chunk), _PHRASE_COLUMNS), "stray-phrases")
 
     taken = strays.filter("words > 0").groupBy("key", "words").agg(F.sum("n").alias("taken"))
