@@ -72,12 +72,8 @@ def test_benchmark_items_in_long_repetitive_texts(spark):
     assert {(r.doc, r.matched_words, r.first_word, r.last_word) for r in found} == {(1, 20, 0, 19_999), (3, 20, 1, 20)}
 
 
-def test_repeated_bytes(spark):
-    rows = documents(5, 30)
-    passage = " ".join(f"p{i}" for i in range(60))
-    rows += [(100 + i, f"{i} {passage[i:]} {i}") for i in range(12)]
-    rows += [(120, "ab" * 200), (121, f"{passage}{passage}"), (122, "x" + "ab" * 60), (123, "é" * 70)]
-    seen, expected = set(), {}
+def _without_repeats(rows: list[tuple]) -> dict:
+    seen, kept = set(), {}
     for doc, text in rows:
         data = (text or "").encode()
         gone = set()
@@ -85,8 +81,29 @@ def test_repeated_bytes(spark):
             if data[i : i + 100] in seen:
                 gone.update(range(i, i + 100))
             seen.add(data[i : i + 100])
-        expected[doc] = bytes(b for i, b in enumerate(data) if i not in gone)
-    assert {r.id: bytes(r.kept) for r in repeats.remove_repeats(frame(spark, rows)).collect()} == expected
+        kept[doc] = bytes(b for i, b in enumerate(data) if i not in gone)
+    return kept
+
+
+def test_repeated_bytes_of_changed_copies(spark):
+    draw = random.Random(3)
+    sources = ["".join(draw.choice("ab c") for _ in range(400)) for _ in range(4)] + ["abc" * 120, "a" * 250]
+    rows = []
+    for doc in range(150):
+        parts = [draw.choice(sources)[draw.randrange(200) :][: draw.randint(20, 300)] for _ in range(draw.randint(1, 4))]
+        text = list("".join(parts))
+        for _ in range(draw.randint(0, 4)):
+            text[draw.randrange(len(text))] = draw.choice("xyz")
+        rows.append((doc, "".join(text)))
+    assert {r.id: bytes(r.kept) for r in repeats.remove_repeats(frame(spark, rows)).collect()} == _without_repeats(rows)
+
+
+def test_repeated_bytes(spark):
+    rows = documents(5, 30)
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows += [(100 + i, f"{i} {passage[i:]} {i}") for i in range(12)]
+    rows += [(120, "ab" * 200), (121, f"{passage}{passage}"), (122, "x" + "ab" * 60), (123, "é" * 70)]
+    assert {r.id: bytes(r.kept) for r in repeats.remove_repeats(frame(spark, rows)).collect()} == _without_repeats(rows)
     own = "".join(chr(200 + i) for i in range(150))
     again = repeats.remove_repeats(frame(spark, [(1, own), (1, own), (None, own)])).collect()
     assert [(r.id, r.n_removed) for r in sorted(again, key=lambda r: r.n_removed)] == [(1, 0), (1, 0), (None, 300)]

@@ -9,8 +9,12 @@ strings sample the same name. Neighbouring suffixes with the same sample form a
 occurs twice in the corpus are compared:
 
 1. A run that equals an earlier one in full is a repeat from end to end.
-2. Where a sample has different runs, as at the edges of a shared passage, the suffixes of the first run of each kind
-   are compared by name. Later runs of a kind are settled by step 1, so no repeat is missed.
+2. Where a sample has different runs, as at the edges of a shared passage, the first run of each kind is cut into pieces
+   of up to 8 suffixes, at places counted from the sample. Pieces that equal an earlier one are repeats too.
+3. All suffixes of a piece have 93 bytes in common. Only where different pieces agree in these bytes can one
+   suffix of them still repeat, and only there single suffixes are compared by name.
+
+Later runs and pieces of a kind are settled as a whole, so no repeat is missed.
 
 Each task settles the repeats among its own rows and shuffles only the earliest row of each name, so a passage that
 a third of all texts share puts no more rows into one task than there are tasks. Later copies of whole texts are settled before that.
@@ -21,7 +25,7 @@ equal id come in the order of a hash of their text, and rows equal in both count
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,7 @@ from tiedmix.llm.common import batches, small, stored, table
 
 LENGTH = 100
 SAMPLED = 54
+PIECE = 8
 #: Bits of each map of keys that every task holds; more keys than that cost time, not results.
 SLOTS = 1 << 27
 CHUNK = 1 << 19
@@ -39,6 +44,7 @@ CHUNK = 1 << 19
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 _ORDER = ("name", "doc", "content", "start")
 _PLACES = "doc long, content long, start int, length int"
+_STRETCHES = f"{_PLACES}, name long, sample long, inside boolean"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -46,8 +52,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def suffix_names(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Names of the 54 and of the 100 bytes that begin at each place of a text of at least 100 bytes."""
+def suffix_names(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names of the 54, of the 81 and of the 100 bytes that begin at each place of a text of at least 100 bytes."""
     names, width, sampled = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), 1, None
     while width < 81:
         size = len(names) - 2 * width
@@ -56,11 +62,11 @@ def suffix_names(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         if 2 * width == SAMPLED:
             sampled = _mixed(names[:-width] * _FACTORS[0] + names[width:] * _FACTORS[1])
     size = len(text) - LENGTH + 1
-    return sampled, _mixed(names[:size] * _FACTORS[0] + names[LENGTH - 81 :][:size])
+    return sampled, names, _mixed(names[:size] * _FACTORS[0] + names[LENGTH - 81 :][:size])
 
 
-def _sliding(values: np.ndarray, choose: np.ufunc, window: int = LENGTH - SAMPLED + 1) -> np.ndarray:
-    """The smallest or largest of each ``window`` neighbours."""
+def _sliding(values: np.ndarray, choose: Callable[[np.ndarray, np.ndarray], np.ndarray], window: int = LENGTH - SAMPLED + 1) -> np.ndarray:
+    """What ``choose`` prefers, such as the smallest, among each ``window`` neighbours."""
     width = 1
     while 2 * width <= window:
         values = choose(values[:-width], values[width:])
@@ -88,19 +94,33 @@ def _sample(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["sample"])
 
 
-def runs_of(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Names of all suffixes of a text, and the first suffix, length, sample and name of each run of them.
+def _joint_names(names: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Names of stretches of at most 100 suffixes: the first and the last suffix of one hold all its bytes."""
+    return _mixed(names[starts] * _FACTORS[0] + names[starts + lengths - 1] * _FACTORS[1] + lengths.astype(np.uint64))
 
-    A run has at most 100 suffixes, so the names of its first and last one stand for all its bytes.
-    """
-    sampled, names = suffix_names(text)
+
+def runs_of(sampled: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The first suffix, length, sample and name of each run of a text's suffixes, given their names."""
     smallest = _smallest_inside(sampled)
     changes = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
     since = np.arange(len(names)) - np.repeat(changes, np.diff(changes, append=len(names)))
     starts = np.flatnonzero(since % LENGTH == 0)
     lengths = np.diff(starts, append=len(names))
-    run_names = _mixed(names[starts] * _FACTORS[0] + names[starts + lengths - 1] * _FACTORS[1] + lengths.astype(np.uint64))
-    return names, starts, lengths, smallest[starts], run_names
+    return starts, lengths, smallest[starts], _joint_names(names, starts, lengths)
+
+
+def pieces_of(sampled: np.ndarray, wide: np.ndarray, names: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The first suffix, length, name of the common bytes and name of each piece of the suffixes ``at`` some places.
+
+    Equal suffixes have their sample at the same distance, so they stand at the same place of their pieces, and no two suffixes of
+    a piece are equal.
+    """
+    sample_at = _sliding(np.arange(len(sampled)), lambda a, b: np.where(sampled[a] <= sampled[b], a, b))[at]
+    last = sample_at - (sample_at - at) // PIECE * PIECE  # where the last suffix of a whole piece begins
+    begins = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (np.diff(sample_at) != 0) | (np.diff(last) != 0)]))
+    starts, lengths, last = at[begins], np.diff(begins, append=len(at)), last[begins]
+    common = _mixed(wide[last] * _FACTORS[0] + wide[last + LENGTH - PIECE + 1 - 81] * _FACTORS[1])
+    return starts, lengths, common, _joint_names(names, starts, lengths)
 
 
 def _repeats_inside(names: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -156,7 +176,8 @@ def _rows(doc: int, content: int, **columns: np.ndarray) -> pa.RecordBatch:
 def _runs(repeated_samples):
     def runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, content, text in _long_texts(parts):
-            names, starts, lengths, samples, run_names = runs_of(text)
+            sampled, _, names = suffix_names(text)
+            starts, lengths, samples, run_names = runs_of(sampled, names)
             at = _has(repeated_samples, samples)
             if at.any():
                 inside = _repeats_inside(names[np.repeat(at, lengths)], lengths[at])
@@ -165,15 +186,25 @@ def _runs(repeated_samples):
     return runs
 
 
-def _suffixes(open_runs):
-    def suffixes(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(open_runs, open_pieces=None):
+    """Lists the pieces of open runs or, given the open ones among them, the suffixes of these."""
+
+    def pieces(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, content, text in _long_texts(parts):
-            names, starts, lengths, _, run_names = runs_of(text)
+            sampled, wide, names = suffix_names(text)
+            starts, lengths, _, run_names = runs_of(sampled, names)
             at = np.flatnonzero(np.repeat(_has(open_runs, run_names, doc, starts), lengths))
+            if not len(at):
+                continue
+            starts, lengths, common, piece_names = pieces_of(sampled, wide, names, at)
+            if open_pieces is None:
+                yield _rows(doc, content, start=starts, length=lengths, name=piece_names, sample=common, inside=np.zeros(len(starts)))
+                continue
+            at = at[np.repeat(_has(open_pieces, piece_names, doc, starts), lengths)]
             if len(at):
                 yield _rows(doc, content, start=at, length=np.ones(len(at)), name=names[at])
 
-    return suffixes
+    return pieces
 
 
 def _mark_later(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,6 +234,13 @@ def _with_later(places: DataFrame, job: str) -> DataFrame:
     return own.filter("later").unionByName(marked(own.filter("not later").repartition("name")))
 
 
+def _open(stretches: DataFrame) -> DataFrame:
+    """The first stretch of each kind, if others differ from it around the same sample or if it repeats inside."""
+    kinds = stretches.filter("not later")
+    mixed = kinds.groupBy("sample").agg(F.count(F.lit(1)).alias("n"), F.max("inside").alias("inside")).filter("n > 1 or inside")
+    return kinds.join(mixed.select("sample"), "sample", "left_semi").select("name", "doc", F.col("start").cast("long").alias("start"))
+
+
 def _cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         for batch in parts:
@@ -233,15 +271,13 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     samples = singles.select("text").mapInArrow(_sample, "sample long").groupBy("sample").count().filter("count > 1").select("sample")
     located = singles.select("doc", "content", "text")
-    runs = located.mapInArrow(_runs(_shared_map(samples)), f"{_PLACES}, name long, sample long, inside boolean")
+    runs = located.mapInArrow(_runs(_shared_map(samples)), _STRETCHES)
     runs = stored(_with_later(runs, "repeated-runs"), "kinds-of-runs")
+    open_runs = _shared_map(_open(runs))
+    pieces = stored(_with_later(located.mapInArrow(_pieces(open_runs), _STRETCHES), "repeated-pieces"), "kinds-of-pieces")
+    suffixes = _with_later(located.mapInArrow(_pieces(open_runs, _shared_map(_open(pieces))), f"{_PLACES}, name long"), "suffixes")
 
-    kinds = runs.filter("not later")
-    mixed = kinds.groupBy("sample").agg(F.count(F.lit(1)).alias("n"), F.max("inside").alias("inside")).filter("n > 1 or inside")
-    open_runs = kinds.join(mixed.select("sample"), "sample", "left_semi").select("name", "doc", F.col("start").cast("long").alias("start"))
-    suffixes = _with_later(located.mapInArrow(_suffixes(_shared_map(open_runs)), f"{_PLACES}, name long"), "suffixes")
-
-    later = runs.select(suffixes.columns).unionByName(suffixes).filter("later")
+    later = runs.unionByName(pieces).select(suffixes.columns).unionByName(suffixes).filter("later")
     later = later.groupBy("doc", "content").agg(F.flatten(F.collect_list(F.array("start", "length"))).alias("runs"))
     return texts.join(later, ["doc", "content"], "left").select("id", "is_copy", "runs", "text").mapInArrow(
         _cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary"
