@@ -87,11 +87,20 @@ def _samples_of(text: bytes) -> np.ndarray:
     return sampled[_sliding(around, np.maximum) == sampled]
 
 
+def _slices(batch: pa.RecordBatch, size: int = 500) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, size) for at in range(0, batch.num_rows, size))
+
+
+def _bytes(batch: pa.RecordBatch) -> Iterator[bytes]:
+    """The texts one by one, so that a task holds them only once."""
+    return (text.as_buffer().to_pybytes() for text in batch.column("text"))
+
+
 def _sample(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in parts:
-        found = [np.empty(0, np.uint64)]
-        found += [_samples_of(text) for text in batch.column("text").cast(pa.binary()).to_pylist() if len(text) >= LENGTH]
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["sample"])
+        for texts in _slices(batch):
+            found = [np.empty(0, np.uint64), *(_samples_of(text) for text in _bytes(texts) if len(text) >= LENGTH)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["sample"])
 
 
 def _joint_names(names: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -160,8 +169,7 @@ def _has(shared, *key: np.ndarray | int) -> np.ndarray:
 
 def _long_texts(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
     for batch in parts:
-        for doc, content, text in zip(*(batch.column(c).to_pylist() for c in ("doc", "content")), batch.column("text").cast(pa.binary()), strict=True):
-            text = text.as_py()
+        for doc, content, text in zip(*(batch.column(c).to_pylist() for c in ("doc", "content")), _bytes(batch), strict=True):
             if len(text) >= LENGTH:
                 yield doc, content, text
 
@@ -245,7 +253,7 @@ def _cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         for batch in parts:
             columns = (batch.column(c).to_pylist() for c in ("id", "is_copy", "runs"))
-            for key, is_copy, runs, text in zip(*columns, batch.column("text").cast(pa.binary()).to_pylist(), strict=True):
+            for key, is_copy, runs, text in zip(*columns, _bytes(batch), strict=True):
                 steps = np.zeros(len(text) + 1, np.int32)
                 if is_copy and len(text) >= LENGTH:
                     runs = [0, len(text) - LENGTH + 1]
@@ -257,7 +265,7 @@ def _cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield key, len(text), int(removed.sum()), spans, np.frombuffer(text, np.uint8)[~removed].tobytes()
 
     schema = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
-    yield from batches(rows(), schema)
+    yield from batches(rows(), schema, max_bytes=2 << 20)
 
 
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
