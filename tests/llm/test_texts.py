@@ -151,6 +151,14 @@ def test_template_is_what_differing_articles_share(spark):
     assert all(found[100 + i] == f"Report number {i} tells of something else, at some length." for i in range(12))
 
 
+def test_what_several_hosts_print_is_no_template(spark):
+    page = "<div>Start Shop {1}</div><article><p>Report {0} of {1} tells of something else, at some length.</p><p>Prices may change.</p></article>"
+    bare = "<div>Start Shop {1}</div><p>Report {0} of {1} tells of something else, at some length.</p><p>Prices may change.</p>"
+    rows = [(100 * h + i, f"http://{host}.example/{i}", (page if i % 2 else bare).format(i, host)) for h, host in enumerate("abc") for i in range(12)]
+    found = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {100 * h + i: f"Report {i} of {host} tells of something else, at some length. Prices may change." for h, host in enumerate("abc") for i in range(12)}
+
+
 def test_class_names_do_not_remove_articles():
     for name in ("post comments-open", "content has-sidebar", "content no-sidebar", "hentry category-social", "sidebar"):
         assert html_text.main_text(f"<div class='{name}'><p>x</p><article class='{name}'>Text</article></div>") == "Text"
@@ -197,6 +205,14 @@ def test_stand_ins(spark):
     assert [found[i].n_replaced for i in (1, 2, 3, 4)] == [3, 2, 0, 0] and found[3].safe_text is None and found[4].safe_text == "No data."
 
 
+def test_more_short_names_than_stand_ins_of_their_length(spark):
+    # Names are made up for the test.
+    names = [a.upper() + b for a in "abcdefghijklmnop" for b in "abcdefghijklmnopqrstuvwxy"]
+    assigned = surrogates.assign_stand_ins(spark.createDataFrame([(n,) for n in names], "value string"), "k").collect()
+    drawn = {r.surrogate for r in assigned}
+    assert len(assigned) == len(drawn) == len(names) == 400 and not drawn & set(names)
+
+
 def test_mentions_of_one_person_match(spark):
     # People and numbers are made up for the test.
     rows = [(1, "Mr John Smith came. John Smith said: Smith's car. Mr Smith left, Smithson stayed."), (2, "Dr Jane Roe, (017) 555-7713 or 555-010-7713."), (3, "Smith (2019) 45 123-130, 01/02/2020 10:30.")]

@@ -1,7 +1,8 @@
 """The main text of web pages, without what the site repeats around it.
 
 Every element is hashed with all it contains, Spark counts beside how many different stories of each host a
-hash occurs, and elements that recur beside many are the site's template and deleted. The story of a page is
+hash occurs, and elements that recur beside many are the site's template and deleted. What other hosts have too, such as a
+paragraph that several sites print, is no site's template and stays. The story of a page is
 its longest block of text, where blocks that few pages of the host have weigh more. Copies of an article are
 one story, so they do not turn it into template, even if menus and adverts around them differ. If a page marks
 its article with ``article`` or ``main``, the text is what is left inside, otherwise what is left of the body. Menus, headers, footers, side bars, notices, adverts, forms, scripts, styles and reader comments
@@ -202,7 +203,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     beside = elements.join(stories.select("page", "story"), "page").select("host", "mark", "story").distinct()
     recurring = beside.groupBy("host", "mark").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= MIN_STORIES)
     recurring = recurring.join(sizes, "host").filter(F.col("n") >= MIN_SHARE * F.col("stories")).select("host", "mark")
-    recurring = small(stored(recurring, "site-templates"))
+    recurring = stored(recurring, "recurring-elements")
+    hosts = elements.join(small(recurring.select("mark").distinct()), "mark").groupBy("mark").agg(F.min("host").alias("first"), F.max("host").alias("last"))
+    recurring = small(stored(recurring.join(hosts.filter("first = last"), "mark").select("host", "mark"), "site-templates"))
     deleted = stored(elements.join(recurring, ["host", "mark"]).select("page", "mark"), "page-templates")
     grouped = deleted.groupBy("page").agg(F.collect_list("mark").alias("template"))
     if small(deleted) is not deleted:
