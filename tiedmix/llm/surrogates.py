@@ -49,6 +49,8 @@ GIVEN_NAMES = {
     ("man", "greek"): "Ανδρέας Γιώργος Δημήτρης Κώστας Λεωνίδας Μιχάλης Νίκος Πέτρος",
     ("woman", "greek"): "Άννα Βασιλική Γεωργία Δήμητρα Ελένη Κατερίνα Μαρία Σοφία",
 }
+#: Draws of a value's own length that are tried before longer ones.
+LONGER_AFTER = 4
 #: Letters that stand in for letters of the same script.
 ALPHABETS = {"a-z": "abcdefghijklmnopqrstuvwxyz", "α-ω": "αβγδεζηθικλμνξοπρστυφχψω", "а-я": "абвгдежзийклмнопрстуфхцчшщыэюя"}
 
@@ -84,13 +86,19 @@ def _given(value: Column, kind: Column, key: str) -> Column:
 
 
 def stand_in(value: Column, kind: Column, key: str, attempt: int) -> Column:
-    """The draw for a value: the same for the same key, kind, value and attempt."""
+    """The draw for a value: the same for the same key, kind, value and attempt.
+
+    Short values run out of free stand-ins of their length, so every ``LONGER_AFTER`` attempts the draw gets a character longer.
+    """
     digest = F.sha2(F.concat_ws("\x00", F.lit(key), kind, F.lower(value), F.lit(str(attempt))), 512)
     country = F.regexp_extract(value, r"^\+\p{N}{1,3}(?=[ .(-])", 0)
     ending = F.regexp_extract(value, r"(?:\.[^.@]+){1,2}$", 0)
+    local = F.substr(value, F.lit(1), F.length(value) - F.length(ending))
+    if attempt >= LONGER_AFTER:
+        value, local = (F.concat(v, F.repeat(F.right(v, F.lit(1)), F.lit(attempt // LONGER_AFTER))) for v in (value, local))
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(digest, i, 254) + 1).cast("string")), ".")
     return (
-        F.when(kind == "email", F.concat(_alike(F.substr(value, F.lit(1), F.length(value) - F.length(ending)), digest), ending))
+        F.when(kind == "email", F.concat(_alike(local, digest), ending))
         .when(kind.isin("phone", "national"), F.concat(country, _alike(F.substr(value, F.length(country) + 1), digest)))
         .when(kind == "ip", octets)
         .when(kind == "secret", _alike(value, digest, hexadecimal=True))
@@ -110,7 +118,7 @@ def assign_stand_ins(values: DataFrame, key: str) -> DataFrame:
         placed = stored(drawn.join(first, "drawn").filter("person = owner").select("value", "person", "drawn", "surrogate"), "surrogates")
         assigned.append(placed.select("value", "surrogate"))
         known = known.unionByName(placed.select("drawn"))
-        pending = pending.join(placed.select("value"), "value", "left_anti")
+        pending = drawn.drop("surrogate", "drawn").join(placed.select("value"), "value", "left_anti")
         attempt += 1
     return reduce(DataFrame.unionByName, assigned) if assigned else pending.select("value", F.col("value").alias("surrogate"))
 
