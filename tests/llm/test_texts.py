@@ -6,8 +6,10 @@ import datetime as dt
 import os
 import random
 import re
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from rows import documents, frame
 
 from tiedmix.llm import bpe, decontaminate, html_text, language_model, licenses, repeats, surrogates
@@ -109,6 +111,24 @@ def test_repeated_bytes(spark):
     assert [(r.id, r.n_removed) for r in sorted(again, key=lambda r: r.n_removed)] == [(1, 0), (1, 0), (None, 300)]
 
 
+def test_only_texts_with_open_runs_are_named_again(monkeypatch):
+    draw = random.Random(5)
+    texts = ["".join(draw.choice("abcd ") for _ in range(300)) for _ in range(20)]
+    batch = pa.RecordBatch.from_pydict({"doc": list(range(20)), "content": [0] * 20, "text": texts})
+    sampled = repeats.sampled_names(texts[7].encode())
+    starts, lengths, _, names = repeats.runs_of(sampled, repeats.suffix_names(sampled))
+    key = pa.RecordBatch.from_pydict({"doc": [7], "start": starts[1:2], "name": names[1:2]})
+    bits = bytearray(repeats.SLOTS // 8)
+    for chunk in repeats._bit_map(iter([key])):
+        for at, part in zip(chunk["chunk"].to_pylist(), chunk["bits"].to_pylist(), strict=True):
+            bits[at * repeats.CHUNK : (at + 1) * repeats.CHUNK] = part
+    named, name = [], repeats.sampled_names
+    monkeypatch.setattr(repeats, "sampled_names", lambda text: named.append(text.decode()) or name(text))
+    pieces = pa.Table.from_batches(repeats._pieces(SimpleNamespace(value=bytes(bits)))(iter([batch])))
+    assert named == [texts[7]]
+    assert set(pieces["doc"].to_pylist()) == {7} and sum(pieces["length"].to_pylist()) == lengths[1]
+
+
 def test_language_model_learns_word_order(spark):
     draw = random.Random(6)
     follows = {w: draw.sample("abcdefghij", 2) for w in "abcdefghij"}

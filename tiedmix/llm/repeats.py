@@ -1,7 +1,7 @@
 """Remove every byte run that repeats an earlier one of at least 100 bytes, within and across documents.
 
 Suffixes are ordered by names, as in the difference-cover construction of suffix arrays: a name stands for
-three bytes, then for three names, and so on, until two names cover 100 bytes. Names are 64-bit
+three bytes, then for three names, and so on, until two names that may overlap cover 100 bytes. Names are 64-bit
 fingerprints, so each task can recurse on its own texts and equal strings have equal names everywhere.
 
 Few suffixes are shuffled one by one. Of all names of 54 bytes inside 100 bytes the smallest is sampled; equal
@@ -48,21 +48,32 @@ _STRETCHES = f"{_PLACES}, name long, sample long, inside boolean"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * _FACTORS[1]
-    return x ^ (x >> np.uint64(29))
+    x = x ^ (x >> np.uint64(31))
+    x *= _FACTORS[1]
+    x ^= x >> np.uint64(29)
+    return x
 
 
-def suffix_names(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Names of the 54, of the 81 and of the 100 bytes that begin at each place of a text of at least 100 bytes."""
-    names, width, sampled = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), 1, None
-    while width < 81:
-        size = len(names) - 2 * width
-        names = _mixed(names[:size] * _FACTORS[0] + names[width : width + size] * _FACTORS[1] + names[2 * width :] * _FACTORS[2])
-        width *= 3
-        if 2 * width == SAMPLED:
-            sampled = _mixed(names[:-width] * _FACTORS[0] + names[width:] * _FACTORS[1])
-    size = len(text) - LENGTH + 1
-    return sampled, names, _mixed(names[:size] * _FACTORS[0] + names[LENGTH - 81 :][:size])
+def _three(names: np.ndarray, width: int) -> np.ndarray:
+    """What stands for three neighbouring names of ``width`` bytes each."""
+    size = len(names) - 2 * width
+    joined = names[:size] * _FACTORS[0]
+    joined += names[width : width + size] * _FACTORS[1]
+    joined += names[2 * width :] * _FACTORS[2]
+    return joined
+
+
+def sampled_names(text: bytes) -> np.ndarray:
+    """Names of the 54 bytes that begin at each place of a text of at least 100 bytes."""
+    values = np.frombuffer(text, np.uint8).astype(np.uint32)
+    triples = values[:-2] | values[1:-1] << np.uint32(8) | values[2:] << np.uint32(16)
+    names = _three(_mixed(_three(triples.astype(np.uint64), 3)), 9)
+    return _mixed(names[:-27] * _FACTORS[0] + names[27:])
+
+
+def suffix_names(sampled: np.ndarray) -> np.ndarray:
+    """Names of the 100 bytes that begin at each place, from those of 54 bytes."""
+    return sampled[: SAMPLED - LENGTH] * _FACTORS[0] + sampled[LENGTH - SAMPLED :]
 
 
 def _sliding(values: np.ndarray, choose: Callable[[np.ndarray, np.ndarray], np.ndarray], window: int = LENGTH - SAMPLED + 1) -> np.ndarray:
@@ -82,7 +93,7 @@ def _smallest_inside(sampled: np.ndarray) -> np.ndarray:
 
 def _samples_of(text: bytes) -> np.ndarray:
     """Every occurrence of a name that is the smallest inside some 100 bytes around it."""
-    sampled = suffix_names(text)[0]
+    sampled = sampled_names(text)
     around = np.pad(_smallest_inside(sampled), LENGTH - SAMPLED)
     return sampled[_sliding(around, np.maximum) == sampled]
 
@@ -111,24 +122,38 @@ def _joint_names(names: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
 def runs_of(sampled: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The first suffix, length, sample and name of each run of a text's suffixes, given their names."""
     smallest = _smallest_inside(sampled)
-    changes = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
-    since = np.arange(len(names)) - np.repeat(changes, np.diff(changes, append=len(names)))
-    starts = np.flatnonzero(since % LENGTH == 0)
+    starts = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
     lengths = np.diff(starts, append=len(names))
+    if lengths.max() > LENGTH:
+        since = np.arange(len(names)) - np.repeat(starts, lengths)
+        starts = np.flatnonzero(since % LENGTH == 0)
+        lengths = np.diff(starts, append=len(names))
     return starts, lengths, smallest[starts], _joint_names(names, starts, lengths)
 
 
-def pieces_of(sampled: np.ndarray, wide: np.ndarray, names: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _sample_places(sampled: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Where the smallest sampled name inside the 100 bytes from each of the places ``at`` begins, the first of equal ones."""
+    begins = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+    steps = np.zeros(len(sampled) + 1, np.int32)
+    steps[at[begins]] += 1
+    np.add.at(steps, at[np.append(begins[1:], len(at)) - 1] + LENGTH - SAMPLED + 1, -1)
+    near = np.flatnonzero(np.cumsum(steps[:-1]))
+    values = sampled[near]
+    first = _sliding(np.arange(len(near)), lambda a, b: np.where(values[a] <= values[b], a, b))
+    return near[first[np.searchsorted(near, at)]]
+
+
+def pieces_of(sampled: np.ndarray, names: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The first suffix, length, name of the common bytes and name of each piece of the suffixes ``at`` some places.
 
     Equal suffixes have their sample at the same distance, so they stand at the same place of their pieces, and no two suffixes of
     a piece are equal.
     """
-    sample_at = _sliding(np.arange(len(sampled)), lambda a, b: np.where(sampled[a] <= sampled[b], a, b))[at]
+    sample_at = _sample_places(sampled, at)
     last = sample_at - (sample_at - at) // PIECE * PIECE  # where the last suffix of a whole piece begins
     begins = np.flatnonzero(np.concatenate([[True], (np.diff(at) != 1) | (np.diff(sample_at) != 0) | (np.diff(last) != 0)]))
     starts, lengths, last = at[begins], np.diff(begins, append=len(at)), last[begins]
-    common = _mixed(wide[last] * _FACTORS[0] + wide[last + LENGTH - PIECE + 1 - 81] * _FACTORS[1])
+    common = _mixed(sampled[last] * _FACTORS[0] + sampled[last + LENGTH - PIECE + 1 - SAMPLED] * _FACTORS[1])
     return starts, lengths, common, _joint_names(names, starts, lengths)
 
 
@@ -147,14 +172,15 @@ def _slots(*key: np.ndarray | int) -> np.ndarray:
 def _bit_map(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bits = np.zeros(SLOTS // 8, np.uint8)
     for batch in parts:
-        at = _slots(*(column.to_numpy() for column in batch.columns))
-        np.bitwise_or.at(bits, at >> 3, (128 >> (at & 7)).astype(np.uint8))
+        key = [column.to_numpy() for column in batch.columns]
+        for at in (_slots(*key), _slots(key[0])) if len(key) > 1 else (_slots(*key),):
+            np.bitwise_or.at(bits, at >> 3, (128 >> (at & 7)).astype(np.uint8))
     chunks = bits.reshape(-1, CHUNK)
     yield from batches(((i, c.tobytes()) for i, c in enumerate(chunks) if c.any()), pa.schema([("chunk", pa.int32()), ("bits", pa.binary())]), size=8)
 
 
 def _shared_map(keys: DataFrame):
-    """A broadcast map of ``SLOTS`` bits that has every key, a row of up to three integers, and few others."""
+    """A broadcast map of ``SLOTS`` bits that has every key, a row of up to three integers, the first integer of each, and few others."""
     merged = bytearray(SLOTS // 8)
     for row in keys.coalesce(6).mapInArrow(_bit_map, "chunk int, bits binary").toLocalIterator():
         at = slice(row.chunk * CHUNK, (row.chunk + 1) * CHUNK)
@@ -167,52 +193,71 @@ def _has(shared, *key: np.ndarray | int) -> np.ndarray:
     return (np.frombuffer(shared.value, np.uint8)[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
 
 
-def _long_texts(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
+def _long_texts(parts: Iterator[pa.RecordBatch], documents=None) -> Iterator[tuple[int, int, bytes]]:
+    """Texts of at least 100 bytes, of all documents or of those that begin a key of a shared map."""
     for batch in parts:
+        if documents is not None:
+            batch = batch.filter(pa.array(_has(documents, batch.column("doc").to_numpy())))
         for doc, content, text in zip(*(batch.column(c).to_pylist() for c in ("doc", "content")), _bytes(batch), strict=True):
             if len(text) >= LENGTH:
                 yield doc, content, text
 
 
-def _rows(doc: int, content: int, **columns: np.ndarray) -> pa.RecordBatch:
-    size = len(columns["start"])
-    arrays = {"doc": np.full(size, doc, np.int64), "content": np.full(size, content, np.int64)} | columns
+def _packed(found: Iterator[tuple[int, int, dict[str, np.ndarray]]], size: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """Rows of many texts in one batch: the columns found in each text, with its ``doc`` and ``content``."""
     types = {"start": np.int32, "length": np.int32, "inside": bool}
-    return pa.RecordBatch.from_pydict({k: pa.array(v.astype(types.get(k, np.int64))) for k, v in arrays.items()})
+
+    def batch(held: list[tuple[int, int, dict[str, np.ndarray]]]) -> pa.RecordBatch:
+        counts = [len(columns["start"]) for _, _, columns in held]
+        arrays = {k: np.repeat(np.array([text[i] for text in held], np.int64), counts) for i, k in enumerate(("doc", "content"))}
+        arrays |= {k: np.concatenate([columns[k] for _, _, columns in held]).astype(types.get(k, np.int64)) for k in held[0][2]}
+        return pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in arrays.items()})
+
+    held, rows = [], 0
+    for text in found:
+        held.append(text)
+        rows += len(text[2]["start"])
+        if rows >= size:
+            yield batch(held)
+            held, rows = [], 0
+    if held:
+        yield batch(held)
 
 
 def _runs(repeated_samples):
-    def runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, dict[str, np.ndarray]]]:
         for doc, content, text in _long_texts(parts):
-            sampled, _, names = suffix_names(text)
+            sampled = sampled_names(text)
+            names = suffix_names(sampled)
             starts, lengths, samples, run_names = runs_of(sampled, names)
             at = _has(repeated_samples, samples)
             if at.any():
                 inside = _repeats_inside(names[np.repeat(at, lengths)], lengths[at])
-                yield _rows(doc, content, start=starts[at], length=lengths[at], name=run_names[at], sample=samples[at], inside=inside)
+                yield doc, content, {"start": starts[at], "length": lengths[at], "name": run_names[at], "sample": samples[at], "inside": inside}
 
-    return runs
+    return lambda parts: _packed(runs(parts))
 
 
 def _pieces(open_runs, open_pieces=None):
     """Lists the pieces of open runs or, given the open ones among them, the suffixes of these."""
 
-    def pieces(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, content, text in _long_texts(parts):
-            sampled, wide, names = suffix_names(text)
+    def pieces(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, dict[str, np.ndarray]]]:
+        for doc, content, text in _long_texts(parts, open_pieces or open_runs):
+            sampled = sampled_names(text)
+            names = suffix_names(sampled)
             starts, lengths, _, run_names = runs_of(sampled, names)
-            at = np.flatnonzero(np.repeat(_has(open_runs, run_names, doc, starts), lengths))
+            at = np.flatnonzero(np.repeat(_has(open_runs, doc, starts, run_names), lengths))
             if not len(at):
                 continue
-            starts, lengths, common, piece_names = pieces_of(sampled, wide, names, at)
+            starts, lengths, common, piece_names = pieces_of(sampled, names, at)
             if open_pieces is None:
-                yield _rows(doc, content, start=starts, length=lengths, name=piece_names, sample=common, inside=np.zeros(len(starts)))
+                yield doc, content, {"start": starts, "length": lengths, "name": piece_names, "sample": common, "inside": np.zeros(len(starts))}
                 continue
-            at = at[np.repeat(_has(open_pieces, piece_names, doc, starts), lengths)]
+            at = at[np.repeat(_has(open_pieces, doc, starts, piece_names), lengths)]
             if len(at):
-                yield _rows(doc, content, start=at, length=np.ones(len(at)), name=names[at])
+                yield doc, content, {"start": at, "length": np.ones(len(at)), "name": names[at]}
 
-    return pieces
+    return lambda parts: _packed(pieces(parts))
 
 
 def _mark_later(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,7 +291,7 @@ def _open(stretches: DataFrame) -> DataFrame:
     """The first stretch of each kind, if others differ from it around the same sample or if it repeats inside."""
     kinds = stretches.filter("not later")
     mixed = kinds.groupBy("sample").agg(F.count(F.lit(1)).alias("n"), F.max("inside").alias("inside")).filter("n > 1 or inside")
-    return kinds.join(mixed.select("sample"), "sample", "left_semi").select("name", "doc", F.col("start").cast("long").alias("start"))
+    return kinds.join(mixed.select("sample"), "sample", "left_semi").select("doc", F.col("start").cast("long").alias("start"), "name")
 
 
 def _cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
