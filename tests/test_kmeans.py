@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tiedmix.operators import kmeans
@@ -156,3 +157,21 @@ def test_too_few_distinct_points_for_many_centres(spark):
     assert len(np.unique(kmeans.kmeanspp_seeds(df, 30), axis=0)) == 30
     with pytest.raises(ValueError, match="distinct"):
         kmeans.kmeanspp_seeds(df, 31)
+
+
+def test_seeding_measures_each_distance_once(spark, monkeypatch):
+    measured, draw = spark.sparkContext.accumulator(0), kmeans.kernels.min_distance_fn
+
+    def counted(*args):
+        fn = draw(*args)
+
+        def run(points: pa.Array) -> pa.Array:
+            measured.add(len(points))
+            return fn(points)
+
+        return run
+
+    monkeypatch.setattr(kmeans.kernels, "min_distance_fn", counted)
+    df = spark.createDataFrame([([float(i), float(i % 7)],) for i in range(200)], "points array<double>")
+    assert len(kmeans.kmeanspp_seeds(df, 4, dim=2)) == 4
+    assert measured.value == 3 * 200

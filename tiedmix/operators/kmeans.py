@@ -167,7 +167,7 @@ def _candidates(rows: DataFrame, first: np.ndarray, k: int, seed: int, distance:
     while draw < PASSES or len(chosen) < k:
         draw += 1
         fn = F.arrow_udf(kernels.min_distance_fn(chosen, distance), "double")
-        weighted = rows.select("h", "x", (fn(F.col("x")) * F.col("copies")).alias("w")).where(F.col("w") > 0)
+        weighted = rows.select("h", "x", (fn(F.col("x")) * F.col("copies")).alias("w"))
         total = weighted.agg(F.sum("w")).first()[0]
         if not total:
             break
@@ -207,8 +207,10 @@ def _seeds_cached(rows: DataFrame, k: int, seed: int, distance: str = "squared_e
         return _seeds_from_candidates(rows, chosen[0], k, seed, distance)
     for r in range(1, k):
         fn = F.arrow_udf(kernels.min_distance_fn(np.vstack(chosen), distance), "double")
-        weighted = rows.select("h", "x", (fn(F.col("x")) * F.col("copies")).alias("w")).where(F.col("w") > 0)
-        pick = weighted.agg(F.min_by("x", -F.log(_uniform(F.col("h"), seed, r)) / F.col("w")).alias("x")).collect()
+        weighted = rows.select("h", "x", (fn(F.col("x")) * F.col("copies")).alias("w"))
+        # A filter on the weight would measure the distances a second time, in Python workers of its own; NULL keys never win.
+        key = F.when(F.col("w") > 0, -F.log(_uniform(F.col("h"), seed, r)) / F.col("w"))
+        pick = weighted.agg(F.min_by("x", key).alias("x")).collect()
         if pick[0]["x"] is None:
             raise ValueError(f"fewer than k={k} distinct usable points")
         chosen.append(np.asarray(pick[0]["x"], dtype=float))
