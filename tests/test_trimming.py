@@ -171,3 +171,26 @@ def test_customer_segments(spark, scratch):
     res = em.train(spark.createDataFrame([([float(v) for v in x],) for x in X], "points array<double>"), start)
     assert np.allclose(spark.read.parquet(f"{scratch}/out/learnt_model").first()["mean_matrix"], res.model.means)
     assert spark.read.parquet(f"{scratch}/out/segments").groupBy().sum("n_customers").first()[0] == len(buyers)
+
+
+def test_density_cuts_of_several_models_at_once(spark):
+    rng = np.random.default_rng(9)
+    X = np.vstack([rng.normal(0, 2, (500, 2)), [[4.0, 4.0]] * 60, [[1e200, 0.0]] * 2, [[3e9, 1.0]]])
+    part = np.arange(len(X)) % 3
+    rows = spark.createDataFrame([(int(g), [float(v) for v in x]) for g, x in zip(part, X)], "g int, x array<double>").repartition(5)
+    specs = {g: MixtureModel(START.weights, START.means + g, START.covariance).spec() for g in range(3)}
+    for share in (0.0, 0.002, 0.1, 0.5, 0.99):
+        for left_out in (False, True):
+            own = {g: X[(part != g) if left_out else (part == g)] for g in specs}
+            near = None if share == 0.1 else {0: -5.0, 1: 1e6, 2: -math.inf}
+            found = trimming.density_cuts(rows, specs, share, {g: len(x) for g, x in own.items()}, near, left_out)
+            for g, x in own.items():
+                place = math.floor(share * len(x))
+                assert found[g] == (np.sort(kernels.ranked_log_density(x, specs[g]))[place] if place else -math.inf)
+
+
+def test_trainings_without_a_group_share_their_passes(spark, folder, monkeypatch):
+    passes, collect = [], em.collect_stats
+    monkeypatch.setattr(em, "collect_stats", lambda *args: passes.append(1) or collect(*args))
+    trimmed_jobs.model_standard_errors(spark, folder, "a", groups=10)
+    assert len(passes) <= 2 * 20

@@ -5,8 +5,6 @@ Each iteration leaves out the ``share`` of points that are least likely under it
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +13,11 @@ from tiedmix.functions import kernels
 from tiedmix.functions.vectors import all_finite, is_usable
 from tiedmix.model import MixtureModel, ModelError, SingularCovarianceError
 from tiedmix.operators import em, scoring
-from tiedmix.operators.trimming import density_cut
+from tiedmix.operators.trimming import density_cuts
 from tiedmix.plans.common import TRAIN_SCHEMA, layout, named_model, read, run_dir, space_points, write_rows
 from tiedmix.plans.train_jobs import DEFAULT_SPACE
 from tiedmix.sources.tables import require_free, write_table
 
-PARALLEL_TRAININGS = 8
-
 
 def _start(spark: SparkSession, root: str, space: str, model_name: str | None, **args) -> MixtureModel:
     """The starting model, after all checks that need no points."""
@@ -49,7 +45,7 @@ def outlier_points(spark: SparkSession, root: str, space: str = DEFAULT_SPACE, m
     write_rows(spark, [res.as_row()], TRAIN_SCHEMA, path, overwrite)
     spec = res.model.spec()
     usable = rows.where(is_usable("points", model.d))
-    cut = density_cut(usable.select(F.col("points").alias("x")), spec, share, usable.count())
+    cut = density_cuts(usable.select(F.lit(0).alias("g"), F.col("points").alias("x")), {0: spec}, share, {0: usable.count()})[0]
     density = F.arrow_udf(kernels.ranked_log_density_fn(spec), "double")
     return usable.select("pid", "source", "loaded_at", "points", density(F.col("points")).alias("log_density")).where(
         F.col("log_density") < cut)
@@ -129,20 +125,20 @@ def model_standard_errors(spark: SparkSession, root: str, space: str = DEFAULT_S
     rows = space_points(spark, root, space).withColumn("part", F.pmod("pid", F.lit(groups)))
     cached = em.prepare_points(rows, "points", start.d, keep=("part",))
 
-    def trained(points: DataFrame, model: MixtureModel) -> MixtureModel:
-        res = em.train_groups(points, {0: model}, share=share)[0]
-        if res.status != "ok":
-            raise SingularCovarianceError(f"training ended with status {res.status}")
-        return res.model
+    def trained(points: DataFrame, models: dict, **how) -> list[MixtureModel]:
+        found = em.train_groups(points, models, share=share, **how)
+        for res in found.values():
+            if res.status != "ok":
+                raise SingularCovarianceError(f"training ended with status {res.status}")
+        return [found[g].model for g in models]
 
     try:
         parts = sorted(r["part"] for r in cached.select("part").distinct().collect())
         if len(parts) < 2:
             raise ValueError("the usable points fall into fewer than two groups")
-        full = trained(cached, start)
-        # The trainings are independent: several at a time keep the cluster busy between their short jobs.
-        with ThreadPoolExecutor(PARALLEL_TRAININGS) as pool:
-            without = list(pool.map(lambda p: trained(cached.where(F.col("part") != p), full), parts))
+        (full,) = trained(cached, {0: start})
+        # One pass over the points serves all trainings.
+        without = trained(cached.select(F.col("part").alias("g"), "x"), {p: full for p in parts}, left_out=True)
     finally:
         cached.unpersist()
 
