@@ -10,6 +10,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from rows import documents, frame
 
 from tiedmix.llm import bpe, decontaminate, html_text, language_model, licenses, repeats, surrogates
@@ -129,6 +130,23 @@ def test_only_texts_with_open_runs_are_named_again(monkeypatch):
     assert set(pieces["doc"].to_pylist()) == {7} and sum(pieces["length"].to_pylist()) == lengths[1]
 
 
+def test_maps_of_keys_are_built_where_the_keys_lie(spark):
+    def task(parts):
+        for batch in parts:
+            yield pa.RecordBatch.from_pydict({"key": [TaskContext.get().partitionId()] * batch.num_rows})
+
+    shared = repeats._shared_map(spark.range(0, 24, 1, 12).mapInArrow(task, "key long"))
+    assert repeats._has(shared, np.arange(12)).all() and not repeats._has(shared, np.arange(12, 99)).any()
+
+
+def test_repeats_are_settled_where_they_are_found():
+    everywhere = SimpleNamespace(value=b"\xff" * (repeats.SLOTS // 8))
+    text = "".join(random.Random(7).choices("abcd ", k=300))
+    batch = pa.RecordBatch.from_pydict({"doc": [9, 4, 6], "content": [0] * 3, "text": [text, text, text[::-1]]})
+    runs = pa.Table.from_batches(repeats._runs(everywhere)(iter([batch])))
+    assert {(doc, later) for doc, later in zip(runs["doc"].to_pylist(), runs["later"].to_pylist(), strict=True)} == {(9, True), (4, False), (6, False)}
+
+
 def test_language_model_learns_word_order(spark):
     draw = random.Random(6)
     follows = {w: draw.sample("abcdefghij", 2) for w in "abcdefghij"}

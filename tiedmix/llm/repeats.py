@@ -16,8 +16,8 @@ occurs twice in the corpus are compared:
 
 Later runs and pieces of a kind are settled as a whole, so no repeat is missed.
 
-Each task settles the repeats among its own rows and shuffles only the earliest row of each name, so a passage that
-a third of all texts share puts no more rows into one task than there are tasks. Later copies of whole texts are settled before that.
+Each task settles the repeats among 200,000 of its own rows at a time and shuffles only the earliest row of each name, so a passage that
+a third of all texts share puts only a few rows of each task into one. Later copies of whole texts are settled before that.
 
 Null and empty texts have no bytes. Documents come in the order of their ids, rows without an id last; rows of
 equal id come in the order of a hash of their text, and rows equal in both count as one document. Strings are judged on the input, not on what is left.
@@ -39,12 +39,13 @@ SAMPLED = 54
 PIECE = 8
 #: Bits of each map of keys that every task holds; more keys than that cost time, not results.
 SLOTS = 1 << 27
-CHUNK = 1 << 19
+CHUNK = 1 << 15
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 _ORDER = ("name", "doc", "content", "start")
+_CHUNKS = pa.schema([("chunk", pa.int32()), ("bits", pa.binary())])
 _PLACES = "doc long, content long, start int, length int"
-_STRETCHES = f"{_PLACES}, name long, sample long, inside boolean"
+_STRETCHES = f"{_PLACES}, name long, sample long, inside boolean, later boolean"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -98,8 +99,8 @@ def _samples_of(text: bytes) -> np.ndarray:
     return sampled[_sliding(around, np.maximum) == sampled]
 
 
-def _slices(batch: pa.RecordBatch, size: int = 500) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, size) for at in range(0, batch.num_rows, size))
+def _slices(parts: Iterator[pa.RecordBatch], size: int = 500) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, size) for batch in parts for at in range(0, batch.num_rows, size))
 
 
 def _bytes(batch: pa.RecordBatch) -> Iterator[bytes]:
@@ -108,10 +109,9 @@ def _bytes(batch: pa.RecordBatch) -> Iterator[bytes]:
 
 
 def _sample(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in parts:
-        for texts in _slices(batch):
-            found = [np.empty(0, np.uint64), *(_samples_of(text) for text in _bytes(texts) if len(text) >= LENGTH)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["sample"])
+    for batch in _slices(parts):
+        found = [np.empty(0, np.uint64), *(_samples_of(text) for text in _bytes(batch) if len(text) >= LENGTH)]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["sample"])
 
 
 def _joint_names(names: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -176,15 +176,23 @@ def _bit_map(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in (_slots(*key), _slots(key[0])) if len(key) > 1 else (_slots(*key),):
             np.bitwise_or.at(bits, at >> 3, (128 >> (at & 7)).astype(np.uint8))
     chunks = bits.reshape(-1, CHUNK)
-    yield from batches(((i, c.tobytes()) for i, c in enumerate(chunks) if c.any()), pa.schema([("chunk", pa.int32()), ("bits", pa.binary())]), size=8)
+    yield from batches(((i, c.tobytes()) for i, c in enumerate(chunks) if c.any()), _CHUNKS, max_bytes=1 << 20)
+
+
+def _merge_maps(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    merged: dict[int, np.ndarray] = {}
+    for batch in parts:
+        for chunk, bits in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            merged[chunk] = merged.get(chunk, np.uint8(0)) | np.frombuffer(bits, np.uint8)
+    yield from batches(((i, c.tobytes()) for i, c in merged.items()), _CHUNKS, max_bytes=1 << 20)
 
 
 def _shared_map(keys: DataFrame):
     """A broadcast map of ``SLOTS`` bits that has every key, a row of up to three integers, the first integer of each, and few others."""
+    schema = "chunk int, bits binary"
     merged = bytearray(SLOTS // 8)
-    for row in keys.coalesce(6).mapInArrow(_bit_map, "chunk int, bits binary").toLocalIterator():
-        at = slice(row.chunk * CHUNK, (row.chunk + 1) * CHUNK)
-        merged[at] = (np.frombuffer(merged[at], np.uint8) | np.frombuffer(row.bits, np.uint8)).tobytes()
+    for row in keys.mapInArrow(_bit_map, schema).repartition(16, "chunk").mapInArrow(_merge_maps, schema).collect():
+        merged[row.chunk * CHUNK : (row.chunk + 1) * CHUNK] = row.bits
     return keys.sparkSession.sparkContext.broadcast(bytes(merged))
 
 
@@ -195,7 +203,7 @@ def _has(shared, *key: np.ndarray | int) -> np.ndarray:
 
 def _long_texts(parts: Iterator[pa.RecordBatch], documents=None) -> Iterator[tuple[int, int, bytes]]:
     """Texts of at least 100 bytes, of all documents or of those that begin a key of a shared map."""
-    for batch in parts:
+    for batch in _slices(parts):
         if documents is not None:
             batch = batch.filter(pa.array(_has(documents, batch.column("doc").to_numpy())))
         for doc, content, text in zip(*(batch.column(c).to_pylist() for c in ("doc", "content")), _bytes(batch), strict=True):
@@ -203,14 +211,26 @@ def _long_texts(parts: Iterator[pa.RecordBatch], documents=None) -> Iterator[tup
                 yield doc, content, text
 
 
-def _packed(found: Iterator[tuple[int, int, dict[str, np.ndarray]]], size: int = 50_000) -> Iterator[pa.RecordBatch]:
-    """Rows of many texts in one batch: the columns found in each text, with its ``doc`` and ``content``."""
+def _later(keys: np.ndarray) -> np.ndarray:
+    """Which places, sorted by name and place, have an earlier one of the same name; the same place given twice is one."""
+    begins = np.concatenate([[True], keys[0, 1:] != keys[0, :-1]])
+    return (keys != keys[:, np.flatnonzero(begins)[np.cumsum(begins) - 1]]).any(axis=0)
+
+
+def _packed(found: Iterator[tuple[int, int, dict[str, np.ndarray]]], size: int = 200_000) -> Iterator[pa.RecordBatch]:
+    """Rows of many texts in one batch: the columns found in each text, with its ``doc`` and ``content``.
+
+    ``later`` is set where an earlier place in the batch has the same name.
+    """
     types = {"start": np.int32, "length": np.int32, "inside": bool}
 
     def batch(held: list[tuple[int, int, dict[str, np.ndarray]]]) -> pa.RecordBatch:
         counts = [len(columns["start"]) for _, _, columns in held]
         arrays = {k: np.repeat(np.array([text[i] for text in held], np.int64), counts) for i, k in enumerate(("doc", "content"))}
         arrays |= {k: np.concatenate([columns[k] for _, _, columns in held]).astype(types.get(k, np.int64)) for k in held[0][2]}
+        order = np.lexsort([arrays[k] for k in reversed(_ORDER)])
+        arrays["later"] = np.empty(len(order), bool)
+        arrays["later"][order] = _later(np.stack([arrays[k][order].astype(np.int64) for k in _ORDER]))
         return pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in arrays.items()})
 
     held, rows = [], 0
@@ -261,30 +281,22 @@ def _pieces(open_runs, open_pieces=None):
 
 
 def _mark_later(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mark rows, sorted by name and place, whose name an earlier place has; the same place given twice is one."""
-    first = None
+    """Mark rows, sorted by name and place, whose name an earlier place has."""
+    first = np.empty((len(_ORDER), 0), np.int64)
     for batch in parts:
         if not batch.num_rows:
             continue
-        keys = np.stack([batch.column(c).to_numpy().astype(np.int64) for c in _ORDER])
-        if first is not None:
-            keys = np.concatenate([first, keys], axis=1)
-        begins = np.concatenate([[True], keys[0, 1:] != keys[0, :-1]])
-        firsts = keys[:, np.flatnonzero(begins)[np.cumsum(begins) - 1]]
-        later = (keys != firsts).any(axis=0)[-batch.num_rows :]
-        first = firsts[:, -1:]
-        yield batch.set_column(batch.schema.get_field_index("later"), "later", pa.array(later))
-
-
-def _with_later(places: DataFrame, job: str) -> DataFrame:
-    """Places with ``later`` set where an earlier one has the same name."""
-    schema = places.withColumn("later", F.lit(False)).schema
+        keys = np.concatenate([first, np.stack([batch.column(c).to_numpy().astype(np.int64) for c in _ORDER])], axis=1)
+        later = _later(keys)
+        first = keys[:, np.flatnonzero(keys[0] == keys[0, -1])[:1]]
+        yield batch.set_column(batch.schema.get_field_index("later"), "later", pa.array(later[-batch.num_rows :]))
 
-    def marked(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("later", F.lit(False)).sortWithinPartitions(*_ORDER).mapInArrow(_mark_later, schema)
 
-    own = stored(marked(places), job)
-    return own.filter("later").unionByName(marked(own.filter("not later").repartition("name")))
+def _with_later(places: DataFrame, job: str, read_again: bool = True) -> DataFrame:
+    """Places with ``later`` set where any earlier one has the same name, given those marked within batches."""
+    own = stored(places, f"repeated-{job}")
+    firsts = own.filter("not later").repartition("name").sortWithinPartitions(*_ORDER).mapInArrow(_mark_later, own.schema)
+    return own.filter("later").unionByName(stored(firsts, f"kinds-of-{job}") if read_again else firsts)
 
 
 def _open(stretches: DataFrame) -> DataFrame:
@@ -296,7 +308,7 @@ def _open(stretches: DataFrame) -> DataFrame:
 
 def _cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
-        for batch in parts:
+        for batch in _slices(parts):
             columns = (batch.column(c).to_pylist() for c in ("id", "is_copy", "runs"))
             for key, is_copy, runs, text in zip(*columns, _bytes(batch), strict=True):
                 steps = np.zeros(len(text) + 1, np.int32)
@@ -324,11 +336,11 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     samples = singles.select("text").mapInArrow(_sample, "sample long").groupBy("sample").count().filter("count > 1").select("sample")
     located = singles.select("doc", "content", "text")
-    runs = located.mapInArrow(_runs(_shared_map(samples)), _STRETCHES)
-    runs = stored(_with_later(runs, "repeated-runs"), "kinds-of-runs")
+    runs = _with_later(located.mapInArrow(_runs(_shared_map(samples)), _STRETCHES), "runs")
     open_runs = _shared_map(_open(runs))
-    pieces = stored(_with_later(located.mapInArrow(_pieces(open_runs), _STRETCHES), "repeated-pieces"), "kinds-of-pieces")
-    suffixes = _with_later(located.mapInArrow(_pieces(open_runs, _shared_map(_open(pieces))), f"{_PLACES}, name long"), "suffixes")
+    pieces = _with_later(located.mapInArrow(_pieces(open_runs), _STRETCHES), "pieces")
+    suffixes = located.mapInArrow(_pieces(open_runs, _shared_map(_open(pieces))), f"{_PLACES}, name long, later boolean")
+    suffixes = _with_later(suffixes, "suffixes", read_again=False)
 
     later = runs.unionByName(pieces).select(suffixes.columns).unionByName(suffixes).filter("later")
     later = later.groupBy("doc", "content").agg(F.flatten(F.collect_list(F.array("start", "length"))).alias("runs"))
